@@ -17,6 +17,14 @@ from surfrank.operators import rank as R
 from surfrank.operators import walks as W
 from surfrank.plans import jobs
 from surfrank.plans.tables import link_edges
+from surfrank.plans.sql_text import (
+    EDGE_GRAPH_CTE,
+    edge_keep_ranks_sql,
+    edge_prune_ranks_sql,
+    keep_steps_sql,
+    prune_steps_sql,
+    report_positions_sql,
+)
 from surfrank.session import new_run_dir
 
 # Convergence test of rank_until_converged: relative change and step bound.
@@ -158,3 +166,118 @@ def rank_report_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge table written as adjacency text."""
     return jobs.export_adjacency_lines(link_edges(spark, tables_dir), new_run_dir(spark, "export"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+GRAPH_SUMMARY_SQL = """
+WITH e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL),
+names AS (SELECT src AS name FROM e UNION SELECT dst FROM e)
+SELECT (SELECT count(*) FROM e)::BIGINT AS edges,
+       (SELECT count(*) FROM names)::BIGINT AS pages,
+       (SELECT count(*) FROM names WHERE name NOT IN (SELECT dst FROM e))::BIGINT AS no_in_links,
+       (SELECT count(*) FROM names WHERE name NOT IN (SELECT src FROM e))::BIGINT AS no_out_links,
+       (SELECT count(*) FROM e WHERE src = dst)::BIGINT AS self_links
+"""
+
+IN_DEGREE_SQL = """
+SELECT dst AS page, count(*)::BIGINT AS in_links, count(DISTINCT src)::BIGINT AS sources
+FROM link_edges WHERE dst IS NOT NULL GROUP BY dst
+"""
+
+DANGLING_PAGES_SQL = """
+SELECT dst AS page, count(*)::BIGINT AS in_links FROM link_edges
+WHERE dst IS NOT NULL AND dst NOT IN (SELECT src FROM link_edges WHERE dst IS NOT NULL)
+GROUP BY dst
+"""
+
+SOURCE_PAGES_SQL = """
+SELECT src AS page, count(*)::BIGINT AS out_links FROM link_edges
+WHERE dst IS NOT NULL AND src NOT IN (SELECT dst FROM link_edges WHERE dst IS NOT NULL)
+GROUP BY src
+"""
+
+REPEATED_LINKS_SQL = """
+SELECT src, dst, count(*)::BIGINT AS times FROM link_edges WHERE dst IS NOT NULL
+GROUP BY src, dst HAVING count(*) >= 2
+"""
+
+HEAVY_HITTER_TARGETS_SQL = """
+SELECT dst AS page, count(*)::BIGINT AS in_links FROM link_edges WHERE dst IS NOT NULL
+GROUP BY dst HAVING count(*) >= 0.005 * (SELECT count(*) FROM link_edges WHERE dst IS NOT NULL)
+"""
+
+FROM_EDGES_SQL = """
+SELECT src AS page, list(dst) AS links, count(*)::INT AS out_degree
+FROM link_edges WHERE dst IS NOT NULL GROUP BY src
+"""
+
+TARGET_SPELLING_VARIANTS_SQL = """
+WITH d AS (
+  SELECT dst, count(*)::BIGINT AS rows,
+         nfc_normalize(regexp_replace(dst, '^\\s+|\\s+$', '', 'g')) AS s
+  FROM link_edges WHERE dst IS NOT NULL GROUP BY dst),
+c AS (
+  SELECT dst, rows,
+         CASE WHEN strpos(s, '://') > 0
+              THEN regexp_extract(s, '(?s)^(.*?://)', 1)
+                   || lower(regexp_extract(s, '(?s)^.*?://([^/]*)', 1))
+                   || regexp_extract(s, '(?s)^.*?://[^/]*(.*)$', 1)
+              ELSE s END AS canonical
+  FROM d)
+SELECT dst, canonical, rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""
+
+RANK_EDGES_KEEP_SQL = edge_keep_ranks_sql() + "SELECT page, rank FROM r10"
+
+RANK_EDGES_PRUNE_SQL = edge_prune_ranks_sql() + "SELECT page, rank FROM r10"
+
+MODE_COMPARISON_SQL = f"""
+WITH {EDGE_GRAPH_CTE},
+{keep_steps_sql(10, "k")},
+{prune_steps_sql(10, "p")}
+SELECT k10.page, k10.rank AS keep_rank, p10.rank AS prune_rank, p10.rank IS NULL AS pruned
+FROM k10 LEFT JOIN p10 USING (page)
+"""
+
+HOST_RANK_TOTALS_SQL = (
+    edge_keep_ranks_sql()
+    + """, h AS (
+  SELECT CASE WHEN strpos(page, '://') > 0 THEN lower(regexp_extract(page, '(?s)://([^/?]*)', 1)) END AS host,
+         page, rank
+  FROM r10)
+SELECT host, count(*)::BIGINT AS pages, sum(rank) AS total_rank,
+       first(page ORDER BY rank DESC, page) AS top_page
+FROM h GROUP BY host"""
+)
+
+TOP_RANKED_PAGES_SQL = (
+    edge_keep_ranks_sql()
+    + """SELECT row_number() OVER (ORDER BY rank DESC, page)::INT AS position, page, rank
+FROM r10 ORDER BY rank DESC, page LIMIT 100"""
+)
+
+RANK_REPORT_EDGES_SQL = edge_keep_ranks_sql() + report_positions_sql("r10")
+
+PRUNE_SURVIVORS_SQL = (
+    edge_prune_ranks_sql()
+    + "\nUNION ALL ".join(
+        [f"SELECT {k}::INT AS step, count(*)::BIGINT AS pages, coalesce(sum(rank), 0)::DOUBLE AS total_rank FROM r{k}" for k in range(11)]
+    )
+)
+
+RANK_CONVERGENCE_SQL = (
+    edge_keep_ranks_sql()
+    + "\nUNION ALL ".join(
+        [
+            f"""SELECT {k}::INT AS step,
+       (SELECT count(*) FROM r{k})::BIGINT AS pages,
+       (SELECT sum(rank) FROM r{k}) AS total_rank,
+       sum(abs(coalesce(a.rank, 0) - coalesce(b.rank, 0))) AS l1_change,
+       max(abs(coalesce(a.rank, 0) - coalesce(b.rank, 0))) AS max_change
+FROM r{k} a FULL OUTER JOIN r{k - 1} b USING (page)"""
+            for k in range(1, 11)
+        ]
+    )
+)

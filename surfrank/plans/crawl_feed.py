@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from surfrank.operators import feed as FD
 from surfrank.operators import rank as R
+from surfrank.plans.sql_text import keep_steps_sql
 from surfrank.plans.tables import adjacency_feed
 
 # The moment feed_snapshot_as_of reconstructs (UTC).
@@ -26,3 +27,41 @@ def rank_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten keep-mode steps over the current adjacency of the feed."""
     current = FD.current_adjacency(adjacency_feed(spark, tables_dir))
     return R.pagerank(current.select("page", "links"), "keep", 10, unique_pages=True).ranks
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_FEED_ROWS = """feed AS (
+  SELECT DISTINCT feed_id, page, links, (crawled_at AT TIME ZONE 'UTC') AS crawled_at
+  FROM adjacency_feed WHERE links IS NOT NULL)"""
+
+FEED_SNAPSHOT_AS_OF_SQL = f"""WITH {_FEED_ROWS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY crawled_at DESC, feed_id DESC) AS rn
+  FROM feed WHERE crawled_at <= TIMESTAMP '{SNAPSHOT_AS_OF}')
+SELECT page, links, crawled_at, feed_id FROM ranked WHERE rn = 1"""
+
+CURRENT_ADJACENCY_SQL = f"""WITH {_FEED_ROWS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY crawled_at DESC, feed_id DESC) AS rn FROM feed)
+SELECT page, links, crawled_at, feed_id FROM ranked WHERE rn = 1"""
+
+FEED_LINK_CHANGES_SQL = f"""WITH {_FEED_ROWS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY crawled_at DESC, feed_id DESC) AS rn FROM feed),
+a AS (SELECT * FROM ranked WHERE rn = 1),
+b AS (SELECT * FROM ranked WHERE rn = 2)
+SELECT a.page, b.crawled_at AS previous_at, a.crawled_at AS latest_at,
+       list_sort(list_distinct(list_filter(a.links, lambda x: NOT list_contains(b.links, x)))) AS added,
+       list_sort(list_distinct(list_filter(b.links, lambda x: NOT list_contains(a.links, x)))) AS removed
+FROM a JOIN b USING (page)"""
+
+RANK_FEED_CURRENT_SQL = f"""WITH {_FEED_ROWS},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY crawled_at DESC, feed_id DESC) AS rn FROM feed),
+cur AS MATERIALIZED (SELECT page, links FROM ranked WHERE rn = 1),
+ce AS MATERIALIZED (SELECT page AS src, unnest(links) AS dst, len(links)::DOUBLE AS n FROM cur),
+universe AS MATERIALIZED (SELECT page FROM cur UNION SELECT dst FROM ce),
+r0 AS (SELECT page, 1.0::DOUBLE AS rank FROM cur),
+{keep_steps_sql(10)}
+SELECT page, rank FROM r10"""

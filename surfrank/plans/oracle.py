@@ -2,9 +2,71 @@
 
 Each statement is a constant beside its query's code; this module only
 gathers them.  The statements run in DuckDB over the tables registered as
-views under their names.
+views under their names.  Queries that are approximate, random, or whose
+text output depends on an element order that SQL does not fix have none.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from surfrank.plans import adjacency_text as AT
+from surfrank.plans import crawl_edges as CE
+from surfrank.plans import crawl_feed as CF
+from surfrank.plans import saved_state as SS
+from surfrank.plans import streams as ST
+
+ORACLE_SQL: dict[str, str] = {
+    "graph_summary": CE.GRAPH_SUMMARY_SQL,
+    "in_degree": CE.IN_DEGREE_SQL,
+    "dangling_pages": CE.DANGLING_PAGES_SQL,
+    "source_pages": CE.SOURCE_PAGES_SQL,
+    "repeated_links": CE.REPEATED_LINKS_SQL,
+    "heavy_hitter_targets": CE.HEAVY_HITTER_TARGETS_SQL,
+    "from_edges": CE.FROM_EDGES_SQL,
+    "target_spelling_variants": CE.TARGET_SPELLING_VARIANTS_SQL,
+    "rank_edges_keep": CE.RANK_EDGES_KEEP_SQL,
+    "rank_edges_prune": CE.RANK_EDGES_PRUNE_SQL,
+    "mode_comparison": CE.MODE_COMPARISON_SQL,
+    "host_rank_totals": CE.HOST_RANK_TOTALS_SQL,
+    "top_ranked_pages": CE.TOP_RANKED_PAGES_SQL,
+    "rank_report_edges": CE.RANK_REPORT_EDGES_SQL,
+    "prune_survivors": CE.PRUNE_SURVIVORS_SQL,
+    "rank_convergence": CE.RANK_CONVERGENCE_SQL,
+    "parse_adjacency_lines": AT.PARSE_ADJACENCY_LINES_SQL,
+    "validate_adjacency_lines": AT.VALIDATE_ADJACENCY_LINES_SQL,
+    "adjacency_line_profile": AT.ADJACENCY_LINE_PROFILE_SQL,
+    "out_degree": AT.OUT_DEGREE_SQL,
+    "to_edges": AT.TO_EDGES_SQL,
+    "repeated_page_lines": AT.REPEATED_PAGE_LINES_SQL,
+    "pages_never_listed": AT.PAGES_NEVER_LISTED_SQL,
+    "build_graph": AT.BUILD_GRAPH_SQL,
+    "rank_keep": AT.RANK_KEEP_SQL,
+    "rank_prune": AT.RANK_PRUNE_SQL,
+    "rank_driver": AT.RANK_DRIVER_SQL,
+    "rank_history": AT.RANK_HISTORY_SQL,
+    "rank_files_prune": AT.RANK_FILES_PRUNE_SQL,
+    "parse_state_lines": SS.PARSE_STATE_LINES_SQL,
+    "validate_state_lines": SS.VALIDATE_STATE_LINES_SQL,
+    "linking_pages": SS.LINKING_PAGES_SQL,
+    "contributions": SS.CONTRIBUTIONS_SQL,
+    "sum_inbound": SS.SUM_INBOUND_SQL,
+    "damp_inbound": SS.DAMP_INBOUND_SQL,
+    "attach_ranks": SS.ATTACH_RANKS_SQL,
+    "attach_links": SS.ATTACH_LINKS_SQL,
+    "one_list_per_page": SS.ONE_LIST_PER_PAGE_SQL,
+    "step_prune": SS.STEP_PRUNE_SQL,
+    "state_summary": SS.STATE_SUMMARY_SQL,
+    "format_ranks": SS.FORMAT_RANKS_SQL,
+    "write_state_roundtrip": SS.WRITE_STATE_ROUNDTRIP_SQL,
+    "iterate_state": SS.ITERATE_STATE_SQL,
+    "resume_ranking": SS.RESUME_RANKING_SQL,
+    "view_ranks": SS.VIEW_RANKS_SQL,
+    "feed_snapshot_as_of": CF.FEED_SNAPSHOT_AS_OF_SQL,
+    "feed_link_changes": CF.FEED_LINK_CHANGES_SQL,
+    "rank_feed_current": CF.RANK_FEED_CURRENT_SQL,
+    "stream_feed_dedup": ST.STREAM_FEED_DEDUP_SQL,
+    "stream_adjacency_upsert": ST.STREAM_ADJACENCY_UPSERT_SQL,
+    "stream_build_graph": ST.STREAM_BUILD_GRAPH_SQL,
+    "stream_in_degree": ST.STREAM_IN_DEGREE_SQL,
+    "stream_links_per_hour": ST.STREAM_LINKS_PER_HOUR_SQL,
+    "stream_edges_to_adjacency": ST.STREAM_EDGES_TO_ADJACENCY_SQL,
+}

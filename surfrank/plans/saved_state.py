@@ -14,6 +14,16 @@ from surfrank.operators import rank as R
 from surfrank.operators import report as P
 from surfrank.plans import jobs
 from surfrank.plans.tables import state_lines
+from surfrank.plans.sql_text import (
+    BASE,
+    DAMP,
+    HALF_UP_TEXT,
+    LINES_CTE,
+    PARSED_STATE_CTE,
+    RANK_PATTERN,
+    general_keep_steps_sql,
+    report_positions_sql,
+)
 from surfrank.session import new_run_dir
 from surfrank.sources import state as S
 
@@ -133,3 +143,76 @@ def view_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steps 5 to 10 of a run whose state after step 4 was saved."""
     return jobs.resume_ranking(state_lines(spark, tables_dir), new_run_dir(spark, "resume"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+PARSE_STATE_LINES_SQL = f"WITH {PARSED_STATE_CTE}\nSELECT page, rank, links FROM parsed"
+
+VALIDATE_STATE_LINES_SQL = f"""
+WITH {LINES_CTE.format(table="state_lines")}
+SELECT value AS line,
+       CASE WHEN line = '' THEN 'blank'
+            WHEN NOT regexp_matches(line, '\\t[^\\t]') THEN 'no_rank'
+            ELSE 'bad_rank' END AS problem
+FROM lines
+WHERE NOT (regexp_matches(line, '\\t[^\\t]') AND regexp_full_match(split_part(line, chr(9), 2), '{RANK_PATTERN}'))
+"""
+
+LINKING_PAGES_SQL = f"WITH {PARSED_STATE_CTE}\nSELECT page, rank, links FROM parsed WHERE links IS NOT NULL"
+
+CONTRIBUTIONS_SQL = f"""WITH {PARSED_STATE_CTE}
+SELECT page AS src, unnest(links) AS dst, rank / len(links) AS contrib FROM parsed WHERE links IS NOT NULL"""
+
+_INBOUND = f"""WITH {PARSED_STATE_CTE},
+c AS (SELECT unnest(links) AS dst, rank / len(links) AS contrib FROM parsed WHERE links IS NOT NULL),
+inbound AS (SELECT dst AS page, sum(contrib) AS inbound FROM c GROUP BY dst)
+"""
+
+SUM_INBOUND_SQL = _INBOUND + "SELECT page, inbound FROM inbound"
+
+DAMP_INBOUND_SQL = _INBOUND + f"SELECT page, {BASE} + {DAMP} * inbound AS rank FROM inbound"
+
+ATTACH_RANKS_SQL = f"""WITH {PARSED_STATE_CTE}
+SELECT l.page, r.rank, l.links FROM parsed l JOIN parsed r ON l.page = r.page WHERE l.links IS NOT NULL"""
+
+ONE_LIST_PER_PAGE_SQL = f"""WITH {PARSED_STATE_CTE}
+SELECT page, max(links) AS links FROM parsed WHERE links IS NOT NULL GROUP BY page"""
+
+ATTACH_LINKS_SQL = (
+    _INBOUND
+    + """, lists AS (SELECT page, max(links) AS links FROM parsed WHERE links IS NOT NULL GROUP BY page)
+SELECT coalesce(i.page, l.page) AS page, coalesce(i.inbound, 0) AS inbound, l.links
+FROM inbound i FULL OUTER JOIN lists l ON i.page = l.page"""
+)
+
+STEP_PRUNE_SQL = f"""WITH {PARSED_STATE_CTE},
+mass AS (SELECT page, sum(rank) AS rank FROM parsed GROUP BY page),
+c AS (SELECT unnest(l.links) AS dst, m.rank / len(l.links) AS contrib
+      FROM parsed l JOIN mass m ON l.page = m.page WHERE l.links IS NOT NULL)
+SELECT dst AS page, {BASE} + {DAMP} * sum(contrib) AS rank FROM c GROUP BY dst"""
+
+STATE_SUMMARY_SQL = f"""WITH {PARSED_STATE_CTE}
+SELECT count(*)::BIGINT AS rows,
+       count(DISTINCT page)::BIGINT AS pages,
+       count(DISTINCT CASE WHEN links IS NOT NULL THEN page END)::BIGINT AS listed_pages,
+       (SELECT count(*) FROM (SELECT page FROM parsed GROUP BY page HAVING count(*) >= 2))::BIGINT AS repeated_pages,
+       coalesce(sum(len(links)), 0)::BIGINT AS links,
+       sum(rank) AS total_rank, min(rank) AS min_rank, max(rank) AS max_rank
+FROM parsed"""
+
+FORMAT_RANKS_SQL = f"""WITH {PARSED_STATE_CTE}
+SELECT page, rank, printf('%.10f', rank) AS half_even, {HALF_UP_TEXT} AS half_up FROM parsed"""
+
+WRITE_STATE_ROUNDTRIP_SQL = PARSE_STATE_LINES_SQL
+
+_STATES = f"""WITH {PARSED_STATE_CTE},
+s0 AS MATERIALIZED (SELECT page, rank, links FROM parsed),
+{general_keep_steps_sql(6)}
+"""
+
+ITERATE_STATE_SQL = _STATES + "SELECT page, rank, links FROM s1"
+
+RESUME_RANKING_SQL = _STATES + "SELECT page, rank, links FROM s6"
+
+VIEW_RANKS_SQL = f"WITH {PARSED_STATE_CTE}\n" + report_positions_sql("parsed")

@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from surfrank.plans.adjacency_text import BUILD_GRAPH_SQL
+from surfrank.plans.crawl_edges import FROM_EDGES_SQL
+from surfrank.plans.crawl_feed import CURRENT_ADJACENCY_SQL
 from surfrank.session import new_run_dir
 from surfrank.streaming import jobs as SJ
 from surfrank.streaming.common import table_stream
@@ -61,3 +64,25 @@ def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "rank-refresh")
     SJ.rank_refresh_stream(table_stream(spark, tables_dir, "adjacency_feed"), out)
     return SJ.read_refreshed_ranks(spark, out)
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+# A stream's final table equals the batch query over the whole table.
+
+STREAM_FEED_DEDUP_SQL = """
+SELECT DISTINCT feed_id, page, links, (crawled_at AT TIME ZONE 'UTC') AS crawled_at FROM adjacency_feed"""
+
+STREAM_ADJACENCY_UPSERT_SQL = CURRENT_ADJACENCY_SQL
+
+STREAM_BUILD_GRAPH_SQL = BUILD_GRAPH_SQL
+
+STREAM_IN_DEGREE_SQL = """
+SELECT dst AS page, count(*)::BIGINT AS in_links, max(seen_at AT TIME ZONE 'UTC') AS last_seen
+FROM link_edges WHERE dst IS NOT NULL GROUP BY dst"""
+
+STREAM_LINKS_PER_HOUR_SQL = """
+SELECT date_trunc('hour', seen_at AT TIME ZONE 'UTC') AS hour_start, count(*)::BIGINT AS links,
+       count(DISTINCT dst)::BIGINT AS targets
+FROM link_edges GROUP BY 1"""
+
+STREAM_EDGES_TO_ADJACENCY_SQL = FROM_EDGES_SQL

@@ -32,7 +32,8 @@ def _col(c) -> Column:
 
 def drop_cr(line) -> Column:
     """The line without one trailing carriage return (CRLF files)."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def has_second_field(line) -> Column:
@@ -62,7 +63,7 @@ def link_list(raw) -> Column:
     field is NULL.  Nothing is trimmed.
     """
     raw = _col(raw)
-    stripped = F.regexp_replace(raw, r",+\z", "")
+    stripped = F.rtrim(raw, F.lit(","))
     return (
         F.when(raw.isNull() | (raw == ""), F.lit(None).cast("array<string>"))
         .when(stripped == "", F.array().cast("array<string>"))

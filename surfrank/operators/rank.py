@@ -36,11 +36,12 @@ import math
 from dataclasses import dataclass, field
 from typing import Callable, Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
-from surfrank.session import materialize, new_run_dir, snapshot
+from surfrank.session import new_run_dir, snapshot
 
 MODES = ("keep", "prune")
 
@@ -141,7 +142,8 @@ def number_graph(
     """
     spark = lists.sparkSession
     work_dir = work_dir or new_run_dir(spark, "ranking")
-    rows = lists.where(F.col("links").isNotNull()).select("page", "links")
+    # The rows feed several jobs below; keep them for the duration.
+    rows = lists.where(F.col("links").isNotNull()).select("page", "links").persist(StorageLevel.MEMORY_AND_DISK)
 
     edge_count = rows.agg(F.sum(F.array_size("links")).alias("e")).collect()[0]["e"] or 0
     default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -187,10 +189,19 @@ def number_graph(
         .join(dst_ids, salted.dst == dst_ids._dst_page)
         .select(src_ids.src, "salt", dst_ids.dst, "share")
     )
-    edges = materialize(numbered.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt"))
+    # The numbered edges are written once to the shared folder; the layout
+    # used by every step is a persisted repartition of that copy.  Spark's
+    # checkpoint would drop the hash partitioning, a persisted frame keeps
+    # it, so the join in each step finds the edges already in place and
+    # sorted.  A lost cached partition is rebuilt from the written copy.
+    written = snapshot(numbered, f"{work_dir}/edges")
+    edges = written.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges.count()
     splits = snapshot(
         hot.join(names, "page").select(F.col("id").alias("src"), "splits"), f"{work_dir}/splits"
     )
+    rows.unpersist()
     return NumberedGraph(names, edges, splits, n_parts, int(edge_count), work_dir)
 
 

@@ -33,11 +33,12 @@ Two implementations share these semantics:
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass, field
 from typing import Callable, Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
@@ -259,22 +260,6 @@ class RankRun:
     trace: list = field(default_factory=list)
 
 
-def _change_stats(cur: DataFrame, prev: DataFrame, fill_cur: float, fill_prev: float):
-    both = cur.select("id", F.col("rank").alias("c")).join(
-        prev.select("id", F.col("rank").alias("p")), "id", "full"
-    )
-    c = F.coalesce("c", F.lit(fill_cur))
-    p = F.coalesce("p", F.lit(fill_prev))
-    diff = F.abs(c - p)
-    return both.agg(
-        F.sum(diff).alias("l1"),
-        F.max(diff).alias("mx"),
-        F.max(diff / c).alias("rel"),
-        F.count("c").alias("n"),
-        F.sum("c").alias("total"),
-    ).collect()[0]
-
-
 # Ranks are written to the shared folder every this many steps when no
 # per-step figures are needed; in between, the plan grows by one step.
 CHECKPOINT_INTERVAL = 5
@@ -329,11 +314,35 @@ class _Loop:
         self.interval = max(1, int(interval))
 
     def keep(self, k, new, last):
-        """Snapshot step ``k`` when figures are needed, at intervals, or at the end."""
-        if self.every_step or last or k % self.interval == 0:
+        """Write step ``k`` to the shared folder at intervals and at the end."""
+        if last or k % self.interval == 0:
             return snapshot(new, f"{self.work_dir}/step-{k}")
         return new
 
+    def keep_traced(self, k, new, prev, fill_prev):
+        """Write step ``k`` and measure its change from ``prev`` in the same job.
+
+        The figures are gathered with ``observe`` while the step is written,
+        so a traced step costs one job and every step's plan starts from
+        the previous written step.
+        """
+        both = new.select("id", F.col("rank").alias("c")).join(
+            prev.select("id", F.col("rank").alias("p")), "id", "full"
+        )
+        c = F.coalesce("c", F.lit(self.base))
+        diff = F.abs(c - F.coalesce("p", F.lit(fill_prev)))
+        obs = Observation(f"step-{k}-{uuid.uuid4().hex}")
+        tracked = both.observe(
+            obs,
+            F.coalesce(F.sum(diff), F.lit(0.0)).alias("l1"),
+            F.coalesce(F.max(diff), F.lit(0.0)).alias("mx"),
+            F.coalesce(F.max(diff / c), F.lit(0.0)).alias("rel"),
+            F.count("c").alias("n"),
+            F.coalesce(F.sum("c"), F.lit(0.0)).alias("total"),
+        )
+        out = snapshot(tracked.where(F.col("c").isNotNull()).select("id", F.col("c").alias("rank")), f"{self.work_dir}/step-{k}")
+        return out, obs.get
+
 
 def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, tolerance, partitions):
     base = loop.base
@@ -369,24 +378,18 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
     steps = first - 1
     for k in range(first, iterations + 1):
         new = _propagate(g, ranks, 1.0 if ranks is None else base, loop.damping)
-        new = loop.keep(k, new, k == iterations)
         steps = k
         stop = False
         if loop.every_step:
-            row = _change_stats(new, prev, base, prev_fill)
+            new, row = loop.keep_traced(k, new, prev, prev_fill)
             absent = g.page_count - row["n"]
-            rel = float(row["rel"] or 0.0)
+            rel = float(row["rel"])
             traces.append(
-                StepStats(
-                    k,
-                    g.page_count,
-                    float((row["total"] or 0.0) + base * absent),
-                    float(row["l1"] or 0.0),
-                    float(row["mx"] or 0.0),
-                    rel,
-                )
+                StepStats(k, g.page_count, float(row["total"] + base * absent), float(row["l1"]), float(row["mx"]), rel)
             )
             stop = tolerance is not None and rel <= tolerance
+        else:
+            new = loop.keep(k, new, k == iterations)
         ranks, prev, prev_fill = new, new, base
         if stop:
             break

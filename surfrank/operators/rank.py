@@ -126,47 +126,58 @@ class NumberedGraph:
         return self._page_count
 
 
-def number_graph(
-    lists: DataFrame, partitions: Optional[int] = None, work_dir: Optional[str] = None
-) -> NumberedGraph:
-    """Number the pages of adjacency rows and lay out their edges.
+def link_rows_from_lists(lists: DataFrame) -> tuple:
+    """``(src, dst, w)`` link rows and listed pages of adjacency rows.
 
-    ``lists`` holds ``(page, links)`` rows with non-NULL links; a page may
-    have several rows, each contributing its own edges with shares of
-    ``1 / len`` of that row.
-
-    Page ids come from ``monotonically_increasing_id`` over the distinct
-    names, fixed by writing them once to the shared folder.  The out-degree
-    of every source is known from its lists, so the few sources too large
-    for one partition are found before any join and their edges are dealt
-    round-robin (by list position) over several salts.
+    Each list element gets ``1 / len`` of its own row, so every row passes
+    on its page's full rank, however many rows the page has.
     """
-    spark = lists.sparkSession
-    work_dir = work_dir or new_run_dir(spark, "ranking")
-    # The rows feed several jobs below; keep them for the duration.
-    rows = lists.where(F.col("links").isNotNull()).select("page", "links").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = lists.where(F.col("links").isNotNull()).select("page", "links")
+    links = rows.select(
+        F.col("page").alias("src"),
+        F.explode("links").alias("dst"),
+        (F.lit(1.0) / F.array_size("links")).alias("w"),
+    )
+    return links, rows.select("page")
 
-    edge_count = rows.agg(F.sum(F.array_size("links")).alias("e")).collect()[0]["e"] or 0
-    default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = partitions or max(default_parts, math.ceil(edge_count / EDGES_PER_PARTITION))
-    per_part = max(1, math.ceil(edge_count / n_parts))
 
-    hot = snapshot(
-        rows.groupBy("page")
-        .agg(F.sum(F.array_size("links")).alias("deg"))
-        .where(F.col("deg") > per_part)
-        .select("page", F.ceil(F.col("deg") / F.lit(per_part)).cast("int").alias("splits")),
-        f"{work_dir}/hot",
-    )
+def link_rows_from_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(src, dst, w)`` link rows of an edge table; weights are normalized later."""
+    kept = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    return kept.select(F.col(src).alias("src"), F.col(dst).alias("dst"), F.lit(1.0).alias("w"))
 
-    exploded = rows.select(
-        "page",
-        F.posexplode("links").alias("pos", "dst"),
-        (F.lit(1.0) / F.array_size("links")).alias("share"),
-    )
-    pages = rows.select(F.col("page").alias("name"), F.lit(True).alias("listed")).unionByName(
-        exploded.select(F.col("dst").alias("name"), F.lit(False).alias("listed"))
-    )
+
+def number_graph(
+    links: DataFrame,
+    listed: Optional[DataFrame] = None,
+    normalize: bool = False,
+    partitions: Optional[int] = None,
+    work_dir: Optional[str] = None,
+) -> NumberedGraph:
+    """Number the pages of a link graph and lay out its edges for iteration.
+
+    ``links`` holds ``(src, dst, w)`` rows, one per link occurrence or
+    already weighted; ``listed`` the pages that hold a link list (sources
+    count as listed anyway).  With ``normalize``, each source's weights are
+    divided by their total, which turns plain edge rows into
+    ``multiplicity / out_degree`` shares.
+
+    Repeated ``(src, dst)`` pairs are merged first by a partial aggregation,
+    so a pair recorded a million times is one edge.  Page ids come from
+    ``monotonically_increasing_id`` over the distinct names, fixed by
+    writing them once to the shared folder.  Sources with more distinct
+    targets than one partition should hold are found on the numbered edges
+    (a bounded set: fewer than the partition count) and their edges are
+    spread over several salts by a hash of the target.
+    """
+    spark = links.sparkSession
+    work_dir = work_dir or new_run_dir(spark, "ranking")
+    pairs = links.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+
+    heads = pairs.select(F.col("src").alias("name"), F.lit(True).alias("listed"))
+    if listed is not None:
+        heads = heads.unionByName(listed.select(F.col("page").alias("name"), F.lit(True).alias("listed")))
+    pages = heads.unionByName(pairs.select(F.col("dst").alias("name"), F.lit(False).alias("listed")))
     names = snapshot(
         pages.groupBy("name")
         .agg(F.max("listed").alias("listed"))
@@ -174,36 +185,50 @@ def number_graph(
         f"{work_dir}/names",
     )
 
-    src_ids = names.select(F.col("id").alias("src"), F.col("page").alias("_src_page"))
-    dst_ids = names.select(F.col("id").alias("dst"), F.col("page").alias("_dst_page"))
-    salted = exploded.join(F.broadcast(hot), "page", "left").select(
-        "page",
-        "dst",
-        "share",
+    src_ids = names.select(F.col("id").alias("src_id"), F.col("page").alias("_src_page"))
+    dst_ids = names.select(F.col("id").alias("dst_id"), F.col("page").alias("_dst_page"))
+    numbered = snapshot(
+        pairs.join(src_ids, pairs.src == src_ids._src_page)
+        .join(dst_ids, pairs.dst == dst_ids._dst_page)
+        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w"),
+        f"{work_dir}/pairs",
+    )
+
+    per_src = snapshot(
+        numbered.groupBy("src").agg(F.sum("w").alias("total"), F.count("*").alias("n")),
+        f"{work_dir}/sources",
+    )
+    totals = per_src.agg(F.sum("n").alias("e")).collect()[0]
+    edge_count = int(totals["e"] or 0)
+    default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or max(default_parts, math.ceil(edge_count / EDGES_PER_PARTITION))
+    per_part = max(1, math.ceil(edge_count / n_parts))
+    splits = snapshot(
+        per_src.where(F.col("n") > per_part).select(
+            "src", F.ceil(F.col("n") / F.lit(per_part)).cast("int").alias("splits")
+        ),
+        f"{work_dir}/splits",
+    )
+
+    share = F.col("w") / F.col("total") if normalize else F.col("w")
+    weighted = numbered.join(per_src.select("src", "total"), "src").join(F.broadcast(splits), "src", "left")
+    salted = weighted.select(
+        "src",
         F.when(F.col("splits").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.col("pos"), F.col("splits")))
+        .otherwise(F.pmod(F.xxhash64("dst"), F.col("splits")))
         .cast("int")
         .alias("salt"),
+        "dst",
+        share.alias("share"),
     )
-    numbered = (
-        salted.join(src_ids, salted.page == src_ids._src_page)
-        .join(dst_ids, salted.dst == dst_ids._dst_page)
-        .select(src_ids.src, "salt", dst_ids.dst, "share")
-    )
-    # The numbered edges are written once to the shared folder; the layout
-    # used by every step is a persisted repartition of that copy.  Spark's
-    # checkpoint would drop the hash partitioning, a persisted frame keeps
-    # it, so the join in each step finds the edges already in place and
-    # sorted.  A lost cached partition is rebuilt from the written copy.
-    written = snapshot(numbered, f"{work_dir}/edges")
-    edges = written.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
+    # The laid-out edges are persisted, not checkpointed: Spark's checkpoint
+    # drops the hash partitioning, a persisted frame keeps it, so the join
+    # in each step finds the edges in place and sorted.  A lost cached
+    # partition is rebuilt from the numbered pairs written above.
+    edges = salted.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     edges.count()
-    splits = snapshot(
-        hot.join(names, "page").select(F.col("id").alias("src"), "splits"), f"{work_dir}/splits"
-    )
-    rows.unpersist()
-    return NumberedGraph(names, edges, splits, n_parts, int(edge_count), work_dir)
+    return NumberedGraph(names, edges, splits, n_parts, edge_count, work_dir)
 
 
 def _propagate(
@@ -305,6 +330,37 @@ def pagerank(
     return _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions)
 
 
+def pagerank_edges(
+    edges: DataFrame,
+    mode: str = "keep",
+    iterations: int = 10,
+    damping: float = G.DAMPING,
+    *,
+    src: str = "src",
+    dst: str = "dst",
+    trace: bool = False,
+    tolerance: Optional[float] = None,
+    partitions: Optional[int] = None,
+    checkpoint_interval: int = CHECKPOINT_INTERVAL,
+) -> RankRun:
+    """Rank the pages of an edge table; same result as ranking ``from_edges(edges)``.
+
+    Rows with a NULL endpoint are dropped and repeated rows are repeated
+    links.  The edge rows go straight into the page numbering: no
+    per-source list is ever built, repeated pairs are merged by a partial
+    aggregation before the first shuffle, and out-degrees are applied on
+    numbered edges.
+    """
+    _check_mode(mode)
+    loop = _Loop(edges.sparkSession, damping, trace or tolerance is not None, checkpoint_interval)
+    g = number_graph(link_rows_from_edges(edges, src, dst), None, True, partitions, f"{loop.work_dir}/graph")
+    if iterations == 0:
+        return RankRun(g.names.where("listed").select("page", F.lit(1.0).alias("rank")), 0)
+    if mode == "keep":
+        return _pagerank_keep(loop, None, iterations, True, None, trace, tolerance, partitions, graph=g)
+    return _pagerank_prune(loop, None, iterations, True, trace, partitions, graph=g)
+
+
 class _Loop:
     def __init__(self, spark, damping, every_step, interval):
         self.work_dir = new_run_dir(spark, "ranking")
@@ -344,12 +400,16 @@ class _Loop:
         return out, obs.get
 
 
-def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, tolerance, partitions):
+def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, tolerance, partitions, graph=None):
     base = loop.base
     traces: list = []
     ranks = None
-    if unique_pages:
-        g = number_graph(rows, partitions, f"{loop.work_dir}/graph")
+    if graph is not None or unique_pages:
+        if graph is not None:
+            g = graph
+        else:
+            links, listed = link_rows_from_lists(rows)
+            g = number_graph(links, listed, False, partitions, f"{loop.work_dir}/graph")
         prev_fill = 0.0
         if initial is not None:
             start = g.names.where("listed").join(
@@ -366,9 +426,8 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
         state1 = snapshot(step_keep(G.init_ranks(rows), loop.damping), f"{loop.work_dir}/state-1")
         if iterations == 1:
             return RankRun(state1.select("page", "rank"), 1)
-        g = number_graph(
-            state1.where(F.col("links").isNotNull()).select("page", "links"), partitions, f"{loop.work_dir}/graph"
-        )
+        links, listed = link_rows_from_lists(state1)
+        g = number_graph(links, listed, False, partitions, f"{loop.work_dir}/graph")
         ranks = snapshot(
             g.names.where("listed").join(state1.select("page", "rank"), "page").select("id", "rank"),
             f"{loop.work_dir}/step-1",
@@ -400,10 +459,14 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
     return RankRun(final, steps, traces)
 
 
-def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions):
+def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, graph=None):
     traces: list = []
-    g = number_graph(rows.where(F.col("links").isNotNull()), partitions, f"{loop.work_dir}/graph")
-    if unique_pages:
+    if graph is not None:
+        g = graph
+    else:
+        links, listed = link_rows_from_lists(rows)
+        g = number_graph(links, listed, False, partitions, f"{loop.work_dir}/graph")
+    if graph is not None or unique_pages:
         ranks = None
         if trace:
             n0 = g.names.where("listed").count()

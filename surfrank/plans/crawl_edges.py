@@ -37,7 +37,7 @@ def _adjacency(spark, tables_dir) -> DataFrame:
 
 
 def _run(spark, tables_dir, mode, **kw) -> R.RankRun:
-    return R.pagerank(_adjacency(spark, tables_dir), mode, kw.pop("iterations", 10), unique_pages=True, **kw)
+    return R.pagerank_edges(link_edges(spark, tables_dir), mode, kw.pop("iterations", 10), **kw)
 
 
 def graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,10 +113,11 @@ def test_stars_unique_pages(spark):
 
 
 def test_hot_source_is_split_over_partitions(spark):
-    # One page holds most links; with a tiny partition budget it is salted.
-    spec = ["A>" + ",".join(["B"] * 50 + ["C"] * 30 + ["A"] * 5), "B>A", "C>A,B"]
+    # One page holds most distinct links; with a tiny partition budget it is salted.
+    spec = ["A>" + ",".join([f"x{i}" for i in range(60)] + ["B"] * 5 + ["A"]), "B>A", "C>A,B", "x7>A"]
     rows = parse_adjacency_lines(adjacency(spark, spec))
-    g = R.number_graph(rows, partitions=8)
+    links, listed = R.link_rows_from_lists(rows)
+    g = R.number_graph(links, listed, partitions=8)
     assert g.splits.count() == 1
     assert g.edges.select("salt").distinct().count() > 1
     split = _ranks(R.pagerank(rows, "keep", 10, unique_pages=True, partitions=8).ranks)
@@ -124,3 +125,27 @@ def test_hot_source_is_split_over_partitions(spark):
     for _, state in R.run_steps_keep(state, 10):
         pass
     _close(split, _ranks(state))
+
+
+def test_edge_table_ranking_matches_adjacency_ranking(spark):
+    # Repeated rows, a self-link, a NULL target and a page that is only a target.
+    edges = spark.createDataFrame(
+        [("A", "B"), ("A", "B"), ("A", "C"), ("A", "A"), ("B", "C"), ("C", "A"), ("C", None), ("D", "C"), ("C", "E")],
+        "src string, dst string",
+    )
+    for mode in ("keep", "prune"):
+        want = _ranks(R.pagerank(G.from_edges(edges), mode, 10, unique_pages=True).ranks)
+        got = _ranks(R.pagerank_edges(edges, mode, 10).ranks)
+        _close(got, want)
+
+
+def test_hot_source_with_repeated_pair_is_merged(spark):
+    rows = [("A", "B")] * 40 + [("A", f"t{i}") for i in range(30)] + [("B", "A"), ("t3", "A")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    g = R.number_graph(R.link_rows_from_edges(edges), None, True, partitions=8)
+    assert g.edge_count == 33
+    assert g.splits.count() == 1
+    state = G.init_ranks(G.from_edges(edges).select("page", "links"))
+    for _, state in R.run_steps_keep(state, 10):
+        pass
+    _close(_ranks(R.pagerank_edges(edges, "keep", 10, partitions=8).ranks), _ranks(state))

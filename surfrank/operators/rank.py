@@ -172,7 +172,9 @@ def number_graph(
     """
     spark = links.sparkSession
     work_dir = work_dir or new_run_dir(spark, "ranking")
-    pairs = links.groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    # Merged pairs feed both the page names and the numbered edges; they are
+    # kept for the two jobs so the merge runs once.
+    pairs = links.groupBy("src", "dst").agg(F.sum("w").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
 
     heads = pairs.select(F.col("src").alias("name"), F.lit(True).alias("listed"))
     if listed is not None:
@@ -193,22 +195,27 @@ def number_graph(
         .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w"),
         f"{work_dir}/pairs",
     )
+    pairs.unpersist()
 
+    counted = Observation(f"edges-{uuid.uuid4().hex}")
     per_src = snapshot(
-        numbered.groupBy("src").agg(F.sum("w").alias("total"), F.count("*").alias("n")),
+        numbered.groupBy("src")
+        .agg(F.sum("w").alias("total"), F.count("*").alias("n"))
+        .observe(counted, F.coalesce(F.sum("n"), F.lit(0)).alias("e")),
         f"{work_dir}/sources",
     )
-    totals = per_src.agg(F.sum("n").alias("e")).collect()[0]
-    edge_count = int(totals["e"] or 0)
+    edge_count = int(counted.get["e"])
     default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_parts = partitions or max(default_parts, math.ceil(edge_count / EDGES_PER_PARTITION))
     per_part = max(1, math.ceil(edge_count / n_parts))
-    splits = snapshot(
-        per_src.where(F.col("n") > per_part).select(
-            "src", F.ceil(F.col("n") / F.lit(per_part)).cast("int").alias("splits")
-        ),
-        f"{work_dir}/splits",
+    # Fewer than n_parts sources can each hold more than edge_count / n_parts
+    # edges, so this table has a proven bound and is kept as a local table.
+    hot_rows = (
+        per_src.where(F.col("n") > per_part)
+        .select("src", F.ceil(F.col("n") / F.lit(per_part)).cast("int").alias("splits"))
+        .collect()
     )
+    splits = spark.createDataFrame([tuple(r) for r in hot_rows], "src bigint, splits int")
 
     share = F.col("w") / F.col("total") if normalize else F.col("w")
     weighted = numbered.join(per_src.select("src", "total"), "src").join(F.broadcast(splits), "src", "left")
@@ -223,11 +230,11 @@ def number_graph(
     )
     # The laid-out edges are persisted, not checkpointed: Spark's checkpoint
     # drops the hash partitioning, a persisted frame keeps it, so the join
-    # in each step finds the edges in place and sorted.  A lost cached
-    # partition is rebuilt from the numbered pairs written above.
+    # in each step finds the edges in place and sorted.  The first step
+    # fills the cache; a lost cached partition is rebuilt from the numbered
+    # pairs written above.
     edges = salted.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
-    edges.count()
     return NumberedGraph(names, edges, splits, n_parts, edge_count, work_dir)
 
 

@@ -230,11 +230,13 @@ def number_graph(
     )
     # The laid-out edges are persisted, not checkpointed: Spark's checkpoint
     # drops the hash partitioning, a persisted frame keeps it, so the join
-    # in each step finds the edges in place and sorted.  The first step
-    # fills the cache; a lost cached partition is rebuilt from the numbered
-    # pairs written above.
+    # in each step finds the edges in place and sorted.  The cache is filled
+    # before any step is planned: only a materialized cached plan reports
+    # its partitioning.  A lost cached partition is rebuilt from the
+    # numbered pairs written above.
     edges = salted.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges.count()
     return NumberedGraph(names, edges, splits, n_parts, edge_count, work_dir)
 
 

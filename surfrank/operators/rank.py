@@ -465,6 +465,8 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
     final = g.names.join(ranks, "id", "left").select(
         "page", F.coalesce("rank", F.lit(base)).alias("rank")
     )
+    # The last step is written, so the result no longer needs the edges.
+    g.edges.unpersist()
     return RankRun(final, steps, traces)
 
 
@@ -495,6 +497,7 @@ def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, gra
             row = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("t")).collect()[0]
             traces.append(StepStats(k, int(row["n"]), float(row["t"] or 0.0)))
     final = ranks.join(g.names, "id").select("page", "rank")
+    g.edges.unpersist()
     return RankRun(final, iterations, traces)
 
 

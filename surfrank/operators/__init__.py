@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: graph steps, ranking, reports, edge analytics,
+crawl feed choices and the random-walk estimate."""

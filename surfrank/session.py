@@ -47,23 +47,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/surfrank-runs/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint directory, cutting lineage.
-
-    Spark's reliable checkpoint keeps the plan's output partitioning and
-    ordering, so a table laid out with ``repartition`` for later joins stays
-    co-partitioned after it.  A lost executor costs a re-read, not a
-    recomputation of everything before.
-    """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet to ``path`` and read it back.
+    """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage.
 
-    One job instead of the two of an eager checkpoint; used for tables whose
-    partitioning does not matter to what follows, such as per-step ranks.
+    This is how iterative jobs bound their plans: one job (an eager
+    checkpoint takes two), and a lost executor costs a re-read of the
+    written table instead of a recomputation of everything before it.
     ``path`` should lie under :func:`shared_dir`.
     """
     df.write.mode("errorifexists").parquet(path)

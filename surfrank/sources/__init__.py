@@ -1,0 +1 @@
+"""Text formats of adjacency lists and saved ranking states, and file checks."""

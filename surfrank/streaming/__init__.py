@@ -1,0 +1 @@
+"""Streaming jobs over crawl output that arrives over time."""

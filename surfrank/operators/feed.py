@@ -35,6 +35,11 @@ def successful(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("links").isNotNull())
 
 
+def _instant(as_of) -> F.Column:
+    """A timestamp literal; give text with a zone (``...Z``) to be independent of the session zone."""
+    return F.lit(as_of).cast("timestamp")
+
+
 def current_adjacency(feed: DataFrame, as_of=None) -> DataFrame:
     """One row per page from its newest successful crawl (at or before ``as_of``).
 
@@ -43,7 +48,7 @@ def current_adjacency(feed: DataFrame, as_of=None) -> DataFrame:
     """
     rows = successful(feed)
     if as_of is not None:
-        rows = rows.where(F.col("crawled_at") <= F.lit(as_of).cast("timestamp"))
+        rows = rows.where(F.col("crawled_at") <= _instant(as_of))
     return _newest(rows)
 
 
@@ -62,7 +67,7 @@ def link_changes(feed: DataFrame, as_of: Optional[str] = None) -> DataFrame:
     """
     rows = successful(feed)
     if as_of is not None:
-        rows = rows.where(F.col("crawled_at") <= F.lit(as_of).cast("timestamp"))
+        rows = rows.where(F.col("crawled_at") <= _instant(as_of))
     rows = rows.select("page", "feed_id", "crawled_at", "links")
     latest = _newest(rows).select(
         "page",

@@ -9,8 +9,8 @@ from surfrank.operators import rank as R
 from surfrank.plans.sql_text import keep_steps_sql
 from surfrank.plans.tables import adjacency_feed
 
-# The moment feed_snapshot_as_of reconstructs (UTC).
-SNAPSHOT_AS_OF = "2026-03-16 00:00:00"
+# The moment feed_snapshot_as_of reconstructs, as an instant with its zone.
+SNAPSHOT_AS_OF = "2026-03-16T00:00:00Z"
 
 
 def feed_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
@@ -38,7 +38,7 @@ _FEED_ROWS = """feed AS (
 FEED_SNAPSHOT_AS_OF_SQL = f"""WITH {_FEED_ROWS},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY page ORDER BY crawled_at DESC, feed_id DESC) AS rn
-  FROM feed WHERE crawled_at <= TIMESTAMP '{SNAPSHOT_AS_OF}')
+  FROM feed WHERE crawled_at <= TIMESTAMP '2026-03-16 00:00:00')
 SELECT page, links, crawled_at, feed_id FROM ranked WHERE rn = 1"""
 
 CURRENT_ADJACENCY_SQL = f"""WITH {_FEED_ROWS},

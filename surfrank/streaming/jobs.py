@@ -124,7 +124,8 @@ def links_per_hour_stream(edges: DataFrame, out: str) -> None:
     (hour, target) pairs; readers add counts once per batch and count
     distinct pairs, so a replayed batch changes nothing.
     """
-    hour = F.date_trunc("hour", F.col("seen_at")).alias("hour_start")
+    # Windows aligned to the epoch are UTC hours whatever the session zone.
+    hour = F.window("seen_at", "1 hour").start.alias("hour_start")
 
     def prepare(batch: DataFrame) -> DataFrame:
         rows = batch.select(hour, "dst")

@@ -104,3 +104,10 @@ def test_export_adjacency_lines_round_trip(spark, scratch_dir):
     assert pairs == [("a", "a"), ("a", "b"), ("a", "b"), ("c", "d")]
     rejects = [json.loads(x) for x in read_text_files(os.path.join(out, "rejects"))]
     assert sorted(r["problem"] for r in rejects) == ["empty_target", "source_separator", "target_separator"]
+
+
+def test_prune_report_of_acyclic_graph_is_empty(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "empty-report")
+    report = jobs.rank_files(adjacency(spark, ["A>B", "B>C"]), out)
+    assert report.count() == 0
+    assert read_text_files(os.path.join(out, "report")) == []

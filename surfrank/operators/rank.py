@@ -492,10 +492,16 @@ def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, gra
             traces.append(StepStats(0, int(row["n"]), float(row["t"] or 0.0)))
     for k in range(1, iterations + 1):
         new = _propagate(g, ranks, 1.0 if ranks is None else None, loop.damping)
-        ranks = loop.keep(k, new, k == iterations)
         if trace:
-            row = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("t")).collect()[0]
-            traces.append(StepStats(k, int(row["n"]), float(row["t"] or 0.0)))
+            # Every traced step is written; its figures are gathered by the same job.
+            obs = Observation(f"prune-{k}-{uuid.uuid4().hex}")
+            ranks = snapshot(
+                new.observe(obs, F.count("*").alias("n"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("t")),
+                f"{loop.work_dir}/step-{k}",
+            )
+            traces.append(StepStats(k, int(obs.get["n"]), float(obs.get["t"])))
+        else:
+            ranks = loop.keep(k, new, k == iterations)
     final = ranks.join(g.names, "id").select("page", "rank")
     g.edges.unpersist()
     return RankRun(final, iterations, traces)

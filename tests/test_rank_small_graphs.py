@@ -149,3 +149,21 @@ def test_hot_source_with_repeated_pair_is_merged(spark):
     for _, state in R.run_steps_keep(state, 10):
         pass
     _close(_ranks(R.pagerank_edges(edges, "keep", 10, partitions=8).ranks), _ranks(state))
+
+
+def test_graph_without_links(spark):
+    rows = spark.createDataFrame([("A", []), ("B", []), ("C", None)], "page string, links array<string>")
+    assert _ranks(R.pagerank(rows, "keep", 10).ranks) == {"A": pytest.approx(0.15), "B": pytest.approx(0.15)}
+    assert _ranks(R.pagerank(rows, "keep", 10, unique_pages=True).ranks) == {
+        "A": pytest.approx(0.15),
+        "B": pytest.approx(0.15),
+    }
+    assert _ranks(R.pagerank(rows, "prune", 10).ranks) == {}
+
+
+def test_empty_input(spark):
+    rows = spark.createDataFrame([], "page string, links array<string>")
+    edges = spark.createDataFrame([], "src string, dst string")
+    for mode in ("keep", "prune"):
+        assert R.pagerank(rows, mode, 10).ranks.count() == 0
+        assert R.pagerank_edges(edges, mode, 10).ranks.count() == 0

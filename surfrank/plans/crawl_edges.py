@@ -70,6 +70,11 @@ def target_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.target_spelling_variants(link_edges(spark, tables_dir))
 
 
+def host_link_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between web hosts, with the number of linking pages."""
+    return E.host_link_matrix(link_edges(spark, tables_dir))
+
+
 def approx_distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch estimates of distinct pages and targets."""
     return E.approx_distinct_pages(link_edges(spark, tables_dir))
@@ -229,6 +234,16 @@ SELECT dst, canonical, rows FROM c
 WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
 """
 
+HOST_LINK_MATRIX_SQL = """
+WITH h AS (
+  SELECT src,
+         CASE WHEN strpos(src, '://') > 0 THEN lower(regexp_extract(src, '(?s)://([^/?]*)', 1)) END AS src_host,
+         CASE WHEN strpos(dst, '://') > 0 THEN lower(regexp_extract(dst, '(?s)://([^/?]*)', 1)) END AS dst_host
+  FROM link_edges WHERE dst IS NOT NULL)
+SELECT src_host, dst_host, count(*)::BIGINT AS links, count(DISTINCT src)::BIGINT AS source_pages
+FROM h GROUP BY src_host, dst_host
+"""
+
 RANK_EDGES_KEEP_SQL = edge_keep_ranks_sql() + "SELECT page, rank FROM r10"
 
 RANK_EDGES_PRUNE_SQL = edge_prune_ranks_sql() + "SELECT page, rank FROM r10"

@@ -23,6 +23,7 @@ ORACLE_SQL: dict[str, str] = {
     "heavy_hitter_targets": CE.HEAVY_HITTER_TARGETS_SQL,
     "from_edges": CE.FROM_EDGES_SQL,
     "target_spelling_variants": CE.TARGET_SPELLING_VARIANTS_SQL,
+    "host_link_matrix": CE.HOST_LINK_MATRIX_SQL,
     "rank_edges_keep": CE.RANK_EDGES_KEEP_SQL,
     "rank_edges_prune": CE.RANK_EDGES_PRUNE_SQL,
     "mode_comparison": CE.MODE_COMPARISON_SQL,

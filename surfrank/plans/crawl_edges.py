@@ -173,7 +173,7 @@ def export_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.export_adjacency_lines(link_edges(spark, tables_dir), new_run_dir(spark, "export"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------
 
 GRAPH_SUMMARY_SQL = """
 WITH e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL),

@@ -29,7 +29,7 @@ def rank_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(current.select("page", "links"), "keep", 10, unique_pages=True).ranks
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------
 
 _FEED_ROWS = """feed AS (
   SELECT DISTINCT feed_id, page, links, (crawled_at AT TIME ZONE 'UTC') AS crawled_at

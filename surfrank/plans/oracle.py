@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose result SQL can state, by query name.
+"""Result SQL of the queries whose result SQL can state, by query name.
 
 Each statement is a constant beside its query's code; this module only
 gathers them.  The statements run in DuckDB over the tables registered as

@@ -145,7 +145,7 @@ def resume_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.resume_ranking(state_lines(spark, tables_dir), new_run_dir(spark, "resume"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------
 
 PARSE_STATE_LINES_SQL = f"WITH {PARSED_STATE_CTE}\nSELECT page, rank, links FROM parsed"
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) kept beside the queries.
+"""Building blocks of the result SQL (DuckDB dialect) kept beside the queries.
 
 The parsing CTEs restate the text rules of :mod:`surfrank.sources` in SQL;
 the ranking generators unroll a fixed number of steps into one CTE per step.

@@ -66,7 +66,7 @@ def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.read_refreshed_ranks(spark, out)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- result SQL (DuckDB) ---------------------------------------------------
 # A stream's final table equals the batch query over the whole table.
 
 STREAM_FEED_DEDUP_SQL = """

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain Python on the same rows."""
+"""Queries without result SQL, checked against plain Python on the same rows."""
 
 import collections
 import os

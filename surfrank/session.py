@@ -10,6 +10,7 @@ with that executor.
 from __future__ import annotations
 
 import uuid
+from typing import Optional
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,18 @@ class CheckpointDirMissing(RuntimeError):
     """Raised when a job needs shared storage but the session names none."""
 
 
+_fallback_dir: Optional[str] = None
+
+
+def use_shared_dir_when_unset(path: str) -> None:
+    """Name a folder for sessions that set no ``spark.checkpoint.dir``.
+
+    Meant for local runs and tests; a session's own setting always wins.
+    """
+    global _fallback_dir
+    _fallback_dir = path
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, registering it if needed.
 
@@ -33,6 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    configured = configured or _fallback_dir
     if not configured:
         raise CheckpointDirMissing(
             "set spark.checkpoint.dir to a folder on shared storage; "

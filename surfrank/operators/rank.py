@@ -173,8 +173,8 @@ def number_graph(
     spark = links.sparkSession
     work_dir = work_dir or new_run_dir(spark, "ranking")
     # Merged pairs feed both the page names and the numbered edges; they are
-    # kept for the two jobs so the merge runs once.
-    pairs = links.groupBy("src", "dst").agg(F.sum("w").alias("w")).persist(StorageLevel.MEMORY_AND_DISK)
+    # written once, so the merge runs once and a lost executor costs a re-read.
+    pairs = snapshot(links.groupBy("src", "dst").agg(F.sum("w").alias("w")), f"{work_dir}/merged")
 
     heads = pairs.select(F.col("src").alias("name"), F.lit(True).alias("listed"))
     if listed is not None:
@@ -195,7 +195,6 @@ def number_graph(
         .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w"),
         f"{work_dir}/pairs",
     )
-    pairs.unpersist()
 
     counted = Observation(f"edges-{uuid.uuid4().hex}")
     per_src = snapshot(

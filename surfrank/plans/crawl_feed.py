@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surfrank.operators import feed as FD
 from surfrank.operators import rank as R
@@ -29,6 +30,23 @@ def rank_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank(current.select("page", "links"), "keep", 10, unique_pages=True).ranks
 
 
+def rank_delta_between_crawls(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Keep-mode ranks of the feed as it stood at ``as_of`` and as it stands now.
+
+    One row per page ranked in either: ``before_rank`` (NULL if the page was
+    not in the earlier graph), ``after_rank`` (NULL if it left the graph) and
+    ``change``, the difference with a missing rank counted as 0.
+    """
+    feed = adjacency_feed(spark, tables_dir)
+    before = R.pagerank(FD.current_adjacency(feed, as_of).select("page", "links"), "keep", 10, unique_pages=True)
+    after = R.pagerank(FD.current_adjacency(feed).select("page", "links"), "keep", 10, unique_pages=True)
+    both = before.ranks.select("page", F.col("rank").alias("before_rank")).join(
+        after.ranks.select("page", F.col("rank").alias("after_rank")), "page", "full"
+    )
+    change = F.coalesce("after_rank", F.lit(0.0)) - F.coalesce("before_rank", F.lit(0.0))
+    return both.select("page", "before_rank", "after_rank", change.alias("change"))
+
+
 # --- result SQL (DuckDB) ---------------------------------------------------
 
 _FEED_ROWS = """feed AS (

@@ -67,3 +67,32 @@ def test_export_law_on_odd_tables(spark, scratch_dir):
             continue
         want[(s, d)] += 1
     assert got == want
+
+
+def test_rank_delta_between_crawls_joins_two_rankings(spark, small_tables_dir):
+    from surfrank.operators import feed as FD
+    from surfrank.plans import crawl_feed
+
+    got = {r["page"]: r for r in crawl_feed.rank_delta_between_crawls(spark, small_tables_dir).collect()}
+    feed = spark.read.parquet(f"{small_tables_dir}/adjacency_feed.parquet")
+
+    def plain(adj):
+        lists = {r["page"]: r["links"] for r in adj.collect()}
+        pages = set(lists) | {t for ls in lists.values() for t in ls}
+        ranks = {p: 1.0 for p in lists}
+        for _ in range(10):
+            inbound = collections.defaultdict(float)
+            for s, ls in lists.items():
+                for t in ls:
+                    inbound[t] += ranks.get(s, 0.0) / len(ls)
+            ranks = {p: 0.15000000000000002 + 0.85 * inbound.get(p, 0.0) for p in pages}
+        return ranks
+
+    before = plain(FD.current_adjacency(feed, crawl_feed.SNAPSHOT_AS_OF))
+    after = plain(FD.current_adjacency(feed))
+    assert set(got) == set(before) | set(after)
+    for p, r in got.items():
+        b, a = before.get(p), after.get(p)
+        assert (r["before_rank"] is None) == (b is None)
+        assert (r["after_rank"] is None) == (a is None)
+        assert r["change"] == pytest.approx((a or 0.0) - (b or 0.0), abs=1e-9)

@@ -32,6 +32,7 @@ def _newest(rows: DataFrame) -> DataFrame:
 
 
 def successful(feed: DataFrame) -> DataFrame:
+    """Feed rows of fetches that succeeded (an empty list is a success)."""
     return feed.where(F.col("links").isNotNull())
 
 

@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name``; columns are pruned and filters pushed down by Spark."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 

@@ -111,3 +111,27 @@ def test_prune_report_of_acyclic_graph_is_empty(spark, scratch_dir):
     report = jobs.rank_files(adjacency(spark, ["A>B", "B>C"]), out)
     assert report.count() == 0
     assert read_text_files(os.path.join(out, "report")) == []
+
+
+def test_command_line_jobs(spark, scratch_dir):
+    from surfrank.__main__ import main
+
+    src = os.path.join(scratch_dir, "in.txt")
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write("A\tB,C\nB\tC\nC\tA\nD\tC\nbad\n")
+    assert main(["rank-files", src, os.path.join(scratch_dir, "prune")]) == 0
+    assert read_text_files(os.path.join(scratch_dir, "prune", "report")) == [
+        "(C,1.2638393134)",
+        "(A,1.2528717283)",
+        "(B,0.6801633626)",
+    ]
+    assert main(["build-graph", src, os.path.join(scratch_dir, "built")]) == 0
+    state = os.path.join(scratch_dir, "built", "state")
+    assert main(["resume-ranking", state, os.path.join(scratch_dir, "resume"), "--from-step", "0"]) == 0
+    report = glob.glob(os.path.join(scratch_dir, "resume", "report", "attempt-*"))
+    assert read_text_files(report[0]) == [
+        "(C,1.5700342354)",
+        "(A,1.5002175292)",
+        "(B,0.7797482354)",
+        "(D,0.1500000000)",
+    ]

@@ -9,6 +9,7 @@ with that executor.
 
 from __future__ import annotations
 
+import re
 import uuid
 from typing import Optional
 
@@ -23,9 +24,10 @@ _fallback_dir: Optional[str] = None
 
 
 def use_shared_dir_when_unset(path: str) -> None:
-    """Name a folder for sessions that set no ``spark.checkpoint.dir``.
+    """Name a folder for local sessions that set no ``spark.checkpoint.dir``.
 
-    Meant for local runs and tests; a session's own setting always wins.
+    A session's own setting always wins, and a session on a cluster never uses
+    the folder, because its executors could not see it.
     """
     global _fallback_dir
     _fallback_dir = path
@@ -46,7 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    configured = configured or _fallback_dir
+    if not configured and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        configured = _fallback_dir
     if not configured:
         raise CheckpointDirMissing(
             "set spark.checkpoint.dir to a folder on shared storage; "

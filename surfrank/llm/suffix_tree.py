@@ -11,6 +11,9 @@ most frequent words go to every task, those of all other words are joined.
 Contexts must make up a share of the corpus and next words a share of their
 context, so the rest of the tree is bounded whatever the corpus size, and is
 sent to the tasks.
+
+Texts are read twice: to count their words, and to turn them into symbol
+numbers, on which the contexts are counted and scored.
 """
 
 from __future__ import annotations
@@ -25,17 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.llm.columns import texts_of
+from surfrank.llm.columns import slices, texts_of
 from surfrank.session import new_run_dir, snapshot
 
 DEPTH = 2
-SYMBOLS = 250_000
+SYMBOLS = 200_000
 LEAST_CONTEXT = 2e-4  # of all tokens, for a context to be a candidate
 LEAST_NEXT = 5e-3  # of its context, for a next word to have a probability of its own
 DIVERGENCE = 12.0  # least gain of a context, in nats over the corpus, for each next word it holds
 SMOOTHING = 20.0  # weight of the parent's prediction, in tokens
 END = b""  # the token after the last word
-_HELD = 500_000  # distinct entries that a counting task holds before it passes them on
+_HELD = 500_000  # entries that a task holds before it passes them on
 
 
 def tokens_of(text: bytes | None) -> list[bytes]:
@@ -60,19 +63,19 @@ def train_and_score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
 
     counts = snapshot(_count_words(training), f"{run_dir}/words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("n"), "word").limit(SYMBOLS).collect()
-    tree = Tree([(bytes(r.word), r.n) for r in frequent], total, distinct)
+    tree = Tree(_frequent(counts), total, distinct)
+    first = snapshot(_encode(rows, tree), f"{run_dir}/encoded")
+    texts = first.where("word is null")
     for depth in range(1, DEPTH + 1):
-        _grow(tree, training, depth)
+        _grow(tree, texts.where("not held_out").select("symbols"), depth)
 
-    first = snapshot(_score(rows, tree), f"{run_dir}/scored")
     rare = first.where("word is not null").join(counts, "word", "left")
     unit = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = rare.groupBy("row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(unit * F.col("times")).alias("more"),
     )
-    scored = first.where("word is null").drop("word", "times").join(rare, "row", "left")
+    scored = _gains(texts, tree).join(rare, "row", "left")
     more = F.coalesce("more", F.lit(0.0))
     return scored.select(
         F.col("id").alias(doc_id),
@@ -108,17 +111,18 @@ class Tree:
     def symbols(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.symbol.get, words, repeat(-1)), np.int64, len(words))
 
-    def contexts(self, symbols: np.ndarray, depth: int) -> np.ndarray:
-        """For each token the number of the ``depth`` symbols before it; -1 without all of them."""
-        found = np.full(len(symbols), -1, np.int64)
-        if len(symbols) > depth:
-            value, good = np.zeros(len(symbols) - depth, np.int64), np.ones(len(symbols) - depth, bool)
-            for k in range(depth):
-                part = symbols[k : len(symbols) - depth + k]
-                value = value * self.width + part + 1
-                good &= part >= 0
-            found[depth:] = np.where(good, value, -1)
-        return found
+    def contexts(self, symbols: np.ndarray, place: np.ndarray, depth: int) -> np.ndarray:
+        """For each token the number of the ``depth`` symbols before it; -1 without all of them.
+
+        ``place`` is the token's place in its text.
+        """
+        value, good = np.zeros(len(symbols), np.int64), place >= depth
+        for back in range(depth, 0, -1):
+            before = np.full(len(symbols), -1, np.int64)
+            before[back:] = symbols[:-back]
+            value = value * self.width + before + 1
+            good &= before >= 0
+        return np.where(good, value, -1)
 
     def probability(self, context: int, symbol: int) -> float:
         """Of ``symbol`` after the context or its longest suffix that is a node."""
@@ -182,6 +186,32 @@ def _count_words(training: DataFrame) -> DataFrame:
     return training.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, at most ``SYMBOLS``, most frequent first."""
+    step = F.floor(F.log2("n") * 64)  # words of about equal frequency come together
+    least, held = 0, 0
+    for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
+        held += r.words
+        if held > SYMBOLS:
+            least = r.step + 1
+            break
+    found = counts.where(step >= least).toArrow()
+    return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
+
+
+def _parts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Symbols, places and text starts of some texts at a time."""
+    offsets = column.offsets.to_numpy()
+    begin = 0
+    while begin < len(column):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + _HELD, "right")) - 1)
+        symbols = column.values[int(offsets[begin]) : int(offsets[end])].to_numpy().astype(np.int64)
+        starts = offsets[begin:end] - offsets[begin]
+        place = np.arange(len(symbols)) - np.repeat(starts, np.diff(offsets[begin : end + 1]))
+        yield symbols, place, starts
+        begin = end
+
+
 def _grow(tree: Tree, training: DataFrame, depth: int) -> None:
     """Add the retained contexts of one depth, and set the candidates of the next."""
     if not len(tree.candidates):
@@ -193,9 +223,8 @@ def _grow(tree: Tree, training: DataFrame, depth: int) -> None:
         needed = np.minimum(LEAST_NEXT * tree.sizes, tree.least)  # a next word is no rarer than the pair
         held, size = [], 0
         for batch in batches:
-            for text in texts_of(batch.column(0)):
-                symbols = tree.symbols(tokens_of(text))
-                context = tree.contexts(symbols, depth)
+            for symbols, place, _ in _parts(batch.column(0)):
+                context = tree.contexts(symbols, place, depth)
                 at = np.minimum(np.searchsorted(tree.candidates, context), len(tree.candidates) - 1)
                 use = (tree.candidates[at] == context) & (symbols >= 0) & (tree.times[symbols] >= needed[at])
                 held.append(np.stack([at[use], symbols[use]]))
@@ -221,7 +250,7 @@ def _grow(tree: Tree, training: DataFrame, depth: int) -> None:
     found = pairs.join(F.broadcast(sizes), "context").where(F.col("n") >= least).collect()
     following: dict[int, list[tuple[int, int]]] = {}
     deeper: dict[int, int] = {}
-    end = tree.symbol[END]
+    end = tree.symbol.get(END)
     for at, symbol, n, size in found:
         if n >= max(2, LEAST_NEXT * size):
             following.setdefault(at, []).append((symbol, n))
@@ -233,66 +262,82 @@ def _grow(tree: Tree, training: DataFrame, depth: int) -> None:
     tree.sizes = np.array([deeper[c] for c in sorted(deeper)], np.int64)
 
 
-def _score(rows: DataFrame, tree: Tree) -> DataFrame:
-    """One row for each text with what frequent words and contexts give, and one per rare word of it."""
-    sent = rows.sparkSession.sparkContext.broadcast((tree, tree.tables()))
+def _encode(rows: DataFrame, tree: Tree) -> DataFrame:
+    """One row for each text with its symbols, and one for each rare word of it."""
+    sent = rows.sparkSession.sparkContext.broadcast(tree)
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
-    names = ["row", "id", "held_out", "n_tokens", "n_known", "base", "gain", "word", "times"]
-    kinds = rows.schema
-    schema = f"row long, id {kinds['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, base double, gain double, word binary, times long"
+    kind = rows.schema["id"].dataType.simpleString()
+    schema = (
+        f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, "
+        "symbols array<int>, word binary, times long"
+    )
+    names = [part.split()[0] for part in schema.split(", ")]
+    facts_of = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, tables = sent.value
+        tree = sent.value
         for batch in batches:
-            facts, rare_row, rare_word, rare_times = [], [], [], []
-            for i, text in enumerate(texts_of(batch.column(3))):
-                words = tokens_of(text)
-                symbols = tree.symbols(words)
-                known = symbols >= 0
-                gain = _gain(tree, tables, symbols) if tree.total else 0.0
-                facts.append((len(words), int(known.sum()), float(tree.log_root[symbols[known]].sum()), gain))
-                if not known.all():
-                    rare = Counter(words[k] for k in np.flatnonzero(~known))
-                    rare_row += [i] * len(rare)
-                    rare_word += rare
-                    rare_times += rare.values()
-            n, columns = batch.num_rows, list(zip(*facts)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [
-                    *batch.columns[:3],
-                    *[pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
-                    pa.nulls(n, pa.binary()),
-                    pa.nulls(n, pa.int64()),
-                ],
-                names=names,
-            )
-            m = len(rare_row)
-            empty = [pa.nulls(m, batch.column(1).type), pa.nulls(m, pa.bool_()), *[pa.nulls(m, k) for k in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rare_row, pa.int64())), *empty, pa.array(rare_word, pa.binary()), pa.array(rare_times, pa.int64())],
-                names=names,
-            )
+            texts = texts_of(batch.column(3))
+            for begin, end in slices(texts):
+                part = batch.slice(begin, end - begin)
+                facts, rows, words_, times = [], [], [], []
+                for i, text in enumerate(texts[begin:end]):
+                    words = tokens_of(text)
+                    symbols = tree.symbols(words)
+                    known = symbols >= 0
+                    base = float(tree.log_root[symbols[known]].sum())
+                    facts.append((len(words), int(known.sum()), base, symbols.astype(np.int32)))
+                    if not known.all():
+                        rare = Counter(words[k] for k in np.flatnonzero(~known))
+                        rows += [i] * len(rare)
+                        words_ += rare
+                        times += rare.values()
+                columns = [pa.array(c, k) for c, k in zip(zip(*facts), facts_of)]
+                none = [pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*part.columns[:3], *columns, *none], names=names)
+                none = [pa.nulls(len(rows), k) for k in (part.column(1).type, pa.bool_(), *facts_of)]
+                row = part.column(0).take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [row, *none, pa.array(words_, pa.binary()), pa.array(times, pa.int64())], names=names
+                )
 
     return rows.mapInArrow(run, schema)
 
 
-def _gain(tree: Tree, tables: dict, symbols: np.ndarray) -> float:
-    """How much the contexts add to the log10 probability under word frequencies."""
+def _gains(texts: DataFrame, tree: Tree) -> DataFrame:
+    """The encoded texts with ``gain``: what contexts add to the log10 probability of their words."""
+    sent = texts.sparkSession.sparkContext.broadcast((tree, tree.tables()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, tables = sent.value
+        for batch in batches:
+            gains = [
+                np.add.reduceat(_token_gains(tree, tables, symbols, place), starts)
+                for symbols, place, starts in _parts(batch.column(batch.num_columns - 1))
+            ]
+            gain = pa.array(np.concatenate([np.zeros(0), *gains]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], gain], names=[*batch.schema.names[:-1], "gain"])
+
+    kept = ["row", "id", "held_out", "n_tokens", "n_known", "base"]
+    schema = ", ".join([*(f"{c} {texts.schema[c].dataType.simpleString()}" for c in kept), "gain double"])
+    return texts.select(*kept, "symbols").mapInArrow(run, schema)
+
+
+def _token_gains(tree: Tree, tables: dict, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
+    gain = np.zeros(len(symbols))
     open_ = np.ones(len(symbols), bool)  # tokens that no longer context has settled
-    total = 0.0
     for depth in range(DEPTH, 0, -1):
         keys, back, pairs, own = tables[depth]
         if not len(keys):
             continue
-        context = tree.contexts(symbols, depth)
+        context = tree.contexts(symbols, place, depth)
         node = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
         at = np.flatnonzero(open_ & (keys[node] == context))
-        if not len(at):
-            continue
         pair = node[at] * tree.width + symbols[at]
         found = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
         hit = (pairs[found] == pair) & (symbols[at] >= 0)
-        done = at[hit]
-        total += float((own[found[hit]] - tree.log_root[symbols[done]]).sum() + back[node[at[~hit]]].sum())
+        done, rest = at[hit], at[~hit]
+        gain[done] += own[found[hit]] - tree.log_root[symbols[done]]
+        gain[rest] += back[node[rest]]
         open_[done] = False
-    return total
+    return gain

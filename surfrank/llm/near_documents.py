@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from surfrank.llm.columns import annotate, mix, shingle_hashes
 from surfrank.llm.components import components
+from surfrank.llm.membership import split_by_membership
 from surfrank.llm.groups import deal_in_blocks, local_components, map_groups
 from surfrank.session import new_run_dir, snapshot
 
@@ -93,12 +94,13 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Of rows that repeat an id one stays; rows with a null id all stay.
     """
     found = snapshot(near_duplicates(docs, doc_id, text), f"{new_run_dir(docs.sparkSession, 'near-documents')}/found")
-    kept = docs.join(found.where(~F.col("kept")).select(doc_id).distinct(), doc_id, "left_anti").select(docs.columns)
-    repeated = found.where(f"`{doc_id}` is not null").groupBy(doc_id).count().where("count > 1").select(doc_id)
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, doc_id, "left_semi").select(docs.columns).dropDuplicates([doc_id])
-    return kept.join(repeated, doc_id, "left_anti").select(docs.columns).unionByName(once)
+    found = found.select(F.col(doc_id).alias("id"), "kept")
+    repeated = found.where("kept and id is not null").groupBy("id").count().where("count > 1").select("id")
+    some, rest = split_by_membership(docs, doc_id, found.where(~F.col("kept")).select("id").unionByName(repeated))
+    same = lambda ids: some[f"`{doc_id}`"] == ids["id"]
+    dropped = found.where(~F.col("kept")).select("id").distinct()
+    some = some.join(dropped, same(dropped), "left_anti")
+    return rest.unionByName(some.dropDuplicates([doc_id]))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ def _links(docs: DataFrame, retained: DataFrame) -> DataFrame:
     def start():
         return lambda texts: [[shingle_hashes(t or b"", WIDTH).view(np.int64) for t in texts]]
 
-    wanted = docs.join(retained.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
+    wanted, _ = split_by_membership(docs, "id", retained.select("rep"))
     shingles = annotate(wanted, "text", ["id"], [T.StructField("shingles", T.ArrayType(T.LongType()))], start)
     rows = retained.join(shingles, retained.rep == shingles.id).select("meeting", "rep", "shingles")
     return map_groups(rows, "meeting", _span_links, "a long, b long")

@@ -53,11 +53,6 @@ def current_adjacency(feed: DataFrame, as_of=None) -> DataFrame:
     return _newest(rows)
 
 
-def dedup_feed(feed: DataFrame) -> DataFrame:
-    """One row per ``feed_id``; repeated deliveries are identical copies."""
-    return feed.dropDuplicates(["feed_id"])
-
-
 def link_changes(feed: DataFrame, as_of: Optional[str] = None) -> DataFrame:
     """Out-links added and removed between each page's two newest successful crawls.
 

@@ -39,10 +39,6 @@ PROFILE_KINDS = (
 )
 
 
-class UnparsableLine(ValueError):
-    """A line that strict reading cannot turn into a row."""
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files (a file, folder or glob) as a ``value`` column.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from surfrank.sources.files import path_exists
+from surfrank.sources.files import literal, path_exists
 
 
 def file_stream(
@@ -47,10 +47,11 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: Optional[int] = None) -> DataFrame:
-    """Stream the Parquet file of table ``name`` inside ``tables_dir``."""
+    """Stream table ``name`` inside ``tables_dir``, one Parquet file or a folder of them."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return file_stream(spark, tables_dir, "parquet", schema, f"{name}.parquet", files_per_batch)
+    # A streaming read takes a folder or a pattern; this pattern fits just the table, whichever it is.
+    return file_stream(spark, f"{path[:-1]}[t]", "parquet", schema, files_per_batch=files_per_batch)
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -105,4 +106,4 @@ def read_change_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All committed change rows (with ``batch_id``); empty if none yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return spark.read.schema(schema + ", batch_id bigint").option("recursiveFileLookup", "true").parquet(literal(path))

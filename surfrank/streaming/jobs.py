@@ -18,6 +18,7 @@ from surfrank.operators import feed as FD
 from surfrank.operators import rank as R
 from surfrank.sources import adjacency as A
 from surfrank.sources import state as S
+from surfrank.sources.files import literal, path_exists
 from surfrank.streaming.common import (
     append_to_files,
     read_change_log,
@@ -42,7 +43,9 @@ def feed_history_stream(feed: DataFrame, out: str) -> None:
 
 
 def read_feed_history(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/history").select("feed_id", "page", "links", "crawled_at")
+    if not path_exists(spark, f"{out}/history"):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(literal(f"{out}/history"))
 
 
 # --- current adjacency from the feed ---------------------------------------
@@ -85,7 +88,7 @@ def build_graph_stream(lines: DataFrame, out: str) -> None:
 
 
 def read_built_state(spark: SparkSession, out: str) -> DataFrame:
-    return S.parse_state_lines(A.read_lines(spark, f"{out}/state"))
+    return S.parse_state_lines(A.read_lines(spark, literal(f"{out}/state")))
 
 
 # --- in-degree and latest sighting ------------------------------------------
@@ -202,7 +205,7 @@ def rank_refresh_stream(feed: DataFrame, out: str, max_steps: int = 10, toleranc
         latest = FD.current_adjacency(FD.successful(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         latest.write.parquet(f"{changes}/batch={batch_id}-{uuid.uuid4().hex}")
         current = read_current_adjacency(spark, out)
-        previous = read_refreshed_ranks(spark, out, before=batch_id)
+        previous = read_refreshed_ranks(spark, out, before=batch_id) if batch_id else None
         run = R.pagerank(
             current.select("page", "links"),
             "keep",
@@ -226,11 +229,9 @@ def rank_refresh_stream(feed: DataFrame, out: str, max_steps: int = 10, toleranc
 
 
 def read_refreshed_ranks(spark: SparkSession, out: str, before=None) -> DataFrame:
-    """Ranks after the newest refreshed batch (before ``before`` if given); ``None`` if none."""
+    """Ranks after the newest refreshed batch (before ``before`` if given); empty if none."""
     log = read_change_log(spark, f"{out}/ranks", "page string, rank double")
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     newest = log.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    if newest is None:
-        return None
     return log.where(F.col("batch_id") == newest).groupBy("page").agg(F.first("rank").alias("rank"))

@@ -11,7 +11,7 @@ from surfrank.operators import rank as R
 from surfrank.plans import jobs
 from surfrank.sources import adjacency as A
 from surfrank.sources import state as S
-from surfrank.sources.files import OutputExists
+from surfrank.sources.files import OutputExists, path_exists
 
 FEEDER = ["A>B,C", "B>C", "C>A", "D>C", "", "lonely"]
 
@@ -129,9 +129,27 @@ def test_command_line_jobs(spark, scratch_dir):
     state = os.path.join(scratch_dir, "built", "state")
     assert main(["resume-ranking", state, os.path.join(scratch_dir, "resume"), "--from-step", "0"]) == 0
     report = glob.glob(os.path.join(scratch_dir, "resume", "report", "attempt-*"))
+    assert len(report) == 1 and len(os.listdir(os.path.dirname(report[0]))) == 2  # the report and its marker
     assert read_text_files(report[0]) == [
         "(C,1.5700342354)",
         "(A,1.5002175292)",
         "(B,0.7797482354)",
         "(D,0.1500000000)",
     ]
+
+
+def test_output_folder_is_taken_literally(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "run[1]")
+    assert not path_exists(spark, out)
+    assert jobs.build_graph(adjacency(spark, ["A>B"]), out).count() == 1
+    assert path_exists(spark, out)
+    assert sorted(os.listdir(out)) == ["rejects", "state"]
+    with pytest.raises(OutputExists):
+        jobs.build_graph(adjacency(spark, ["A>B"]), out)
+    assert not path_exists(spark, os.path.join(scratch_dir, "run*"))
+
+
+def test_report_folder_holds_only_the_report(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "view")
+    jobs.view_ranks(lines_df(spark, ["A\t1.0\tB"]), out)
+    assert sorted(os.listdir(out)) == ["rejects", "report"]

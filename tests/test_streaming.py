@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from surfrank.operators import feed as FD
 from surfrank.operators import graph as G
 from surfrank.operators import edges as E
+from surfrank.plans import streams
 from surfrank.streaming import jobs as SJ
 from surfrank.streaming.common import file_stream
 
@@ -122,3 +125,31 @@ def test_rank_refresh_warm_starts(spark, scratch_dir):
 def test_edge_summaries_agree_with_stream_inputs(spark):
     df = spark.createDataFrame(EDGES, EDGE_SCHEMA)
     assert rows(E.repeated_links(df)) == [("a", "b", 3)]
+
+
+def test_streams_read_a_table_of_many_files(spark, scratch_dir, small_tables_dir):
+    for name in ("adjacency_feed", "link_edges", "link_lines"):
+        table = spark.read.parquet(f"{small_tables_dir}/{name}.parquet")
+        table.repartition(3).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    jobs = (
+        streams.stream_adjacency_upsert,
+        streams.stream_build_graph,
+        streams.stream_edges_to_adjacency,
+        streams.stream_feed_dedup,
+        streams.stream_in_degree,
+        streams.stream_links_per_hour,
+        streams.stream_rank_refresh,
+    )
+    for job in jobs:
+        one, many = job(spark, small_tables_dir), job(spark, scratch_dir)
+        if "links" in one.columns and job is streams.stream_edges_to_adjacency:
+            one, many = (df.withColumn("links", F.array_sort("links")) for df in (one, many))
+        if job is streams.stream_rank_refresh:
+            one, many = (df.select("page", F.round("rank", 3)) for df in (one, many))
+        assert one.count() > 0
+        assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty(), job.__name__
+
+
+def test_tables_of_empty_streams(spark, scratch_dir):
+    for read in (SJ.read_feed_history, SJ.read_refreshed_ranks, SJ.read_in_degree):
+        assert read(spark, os.path.join(scratch_dir, "nothing")).count() == 0

@@ -244,8 +244,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, longest: int | None = N
     return found.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
-def cut_spans(text: str, spans, longest: int) -> str:
+def cut_spans(text: str | None, spans, longest: int) -> str | None:
     """``text`` without the spans of more than ``longest`` words."""
+    if text is None:
+        return None
     raw = text.encode()
     at = [m.span() for m in _WORD.finditer(raw.lower())]
     out, begin = [], 0

@@ -25,6 +25,8 @@ from surfrank.llm.columns import annotate
 
 SAMPLE = 6_000
 BUCKETS = 1 << 10  # of hashed byte pairs
+FALSE_ALARM = 0.01  # most votes of a labeller against good texts
+MISSED = 0.1  # most texts with its own fault that a labeller does not vote against
 GOOD, BAD, NONE = 1, 2, 0
 
 #: Words that mark a text as abusive.
@@ -84,8 +86,10 @@ def posteriors(patterns: np.ndarray, times: np.ndarray, rounds: int = 100) -> np
 
     Labellers look at different faults, so a text is good or has one main
     fault of as many kinds as there are labellers of form.  Within a kind votes
-    are taken as independent, and an absent vote says nothing.  The start takes
-    the first vote against a text for its fault.
+    are taken as independent, and an absent vote says nothing.  The error
+    rates of a labeller on good texts and on its own fault are bounded, which
+    keeps a fault that no text has from being fitted to good ones.  The start
+    takes the first vote against a text for its fault.
     """
     vote = _votes_of(patterns)
     settled = vote[:, _DECISIVE] == BAD
@@ -101,6 +105,10 @@ def posteriors(patterns: np.ndarray, times: np.ndarray, rounds: int = 100) -> np
             for k in range(vote.shape[1]):
                 seen = np.bincount(vote[:, k], weight[:, kind], 3)
                 bad = (seen[BAD] + 0.1) / (seen[BAD] + seen[GOOD] + 1)
+                if kind == 0:
+                    bad = min(bad, FALSE_ALARM)
+                elif kind == k + 1:
+                    bad = max(bad, 1 - MISSED)
                 score[:, kind] += np.log(np.array([1.0, 1 - bad, bad]))[vote[:, k]]
         share = np.exp(score - score.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)

@@ -37,7 +37,7 @@ _STEMS = [w.encode() for w in INSULTS]
 _KIND = np.zeros(256, np.int64)  # of a byte: 0 other symbol, 1 small letter, 2 capital, 3 digit, 4 blank, 5 punctuation
 _KIND[[*range(97, 123), *range(128, 256)]] = 1
 _KIND[65:91], _KIND[48:58], _KIND[[9, 10, 11, 12, 13, 32]] = 2, 3, 4
-_KIND[[ord(c) for c in ".,;:'\"?-()"]] = 5
+_KIND[[ord(c) for c in ".,;:'\"?!|-()"]] = 5
 
 
 def _by(value: float, good: float, bad: float) -> int:
@@ -55,7 +55,7 @@ def votes(text: bytes) -> list[int]:
     enough = len(words) >= 20
     return [
         _by(kinds[0] / solid, 0.01, 0.06),
-        _by(kinds[2] / max(1, kinds[1] + kinds[2]), 0.12, 0.4),
+        _by((kinds[2] - n) / max(1, kinds[1] + kinds[2]), 0.1, 0.4),  # besides one for each word
         _by(text.count(b" | ") / n, 0.01, 0.1),
         _by((text.count(b"!") + text.count(b"?")) / n, 0.05, 0.3),
         _by(-len(set(words)) / n, -0.5, -0.25) if enough else NONE,

@@ -80,6 +80,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payload_digest",
         F.col("type").alias("record_type"),
         F.expr("try_cast(first_capture as bigint)").alias("refers_to"),
+        "request",
+        "metadata",
     )
 
 

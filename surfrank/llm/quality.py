@@ -172,8 +172,8 @@ def fit_quality(docs: DataFrame, text: str = "text") -> QualityModel:
 def _logistic(x: np.ndarray, target: np.ndarray, rounds: int = 400) -> np.ndarray:
     """Weights that fit soft labels, by gradient steps with momentum and a small penalty."""
     order = np.lexsort((*x[:, :8].T, target))  # the same whatever order rows arrive in
-    x, target = x[order], target[order]
-    weights = np.zeros(x.shape[1], np.float64)
+    x, target = x[order], target[order].astype(np.float32)
+    weights = np.zeros(x.shape[1], np.float32)  # like x, so that products need no copy of it
     speed = np.zeros_like(weights)
     for _ in range(rounds):
         found = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))

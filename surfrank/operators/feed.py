@@ -85,3 +85,53 @@ def link_changes(feed: DataFrame, as_of: Optional[str] = None) -> DataFrame:
         F.array_sort(F.array_except("latest_links", "previous_links")).alias("added"),
         F.array_sort(F.array_except("previous_links", "latest_links")).alias("removed"),
     )
+
+
+def crawl_queue(feed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``page, rank, linked_from, failures`` of the pages that were never fetched.
+
+    These are the targets of current lists and the pages tried in vain.
+    ``ranks`` holds ``(page, rank)`` of the current lists; a page that no
+    current list names has no rank.
+    """
+    links = current_adjacency(feed).select(F.explode(F.array_distinct("links")).alias("page"))
+    named = links.groupBy("page").agg(F.count("*").alias("linked_from"))
+    deliveries = feed.select("page", "feed_id", F.col("links").isNotNull().alias("ok")).distinct()
+    tried = deliveries.groupBy("page").agg(F.max("ok").alias("fetched"), F.count("*").alias("failures"))
+    waiting = named.join(tried, "page", "full").where(~F.coalesce("fetched", F.lit(False)))
+    return waiting.join(ranks, "page", "left").select(
+        "page",
+        "rank",
+        F.coalesce("linked_from", F.lit(0)).cast("long").alias("linked_from"),
+        F.coalesce("failures", F.lit(0)).cast("long").alias("failures"),
+    )
+
+
+def broken_pages(feed: DataFrame) -> DataFrame:
+    """``page, broken_since`` of the pages whose latest fetch failed.
+
+    ``broken_since`` is the time of the first failure after the last success,
+    or of the first fetch if none succeeded.
+    """
+    at = F.struct("crawled_at", "feed_id")
+    failed = F.col("links").isNull()
+    state = feed.groupBy("page").agg(F.max(F.when(~failed, at)).alias("last_ok"), F.max(F.when(failed, at)).alias("last_bad"))
+    state = state.where(F.col("last_bad").isNotNull() & (F.col("last_ok").isNull() | (F.col("last_bad") > F.col("last_ok"))))
+    misses = feed.where(failed).select("page", "crawled_at", at.alias("at")).join(state, "page")
+    misses = misses.where(F.col("last_ok").isNull() | (F.col("at") > F.col("last_ok")))
+    return misses.groupBy("page").agg(F.min("crawled_at").alias("broken_since"))
+
+
+def broken_links(feed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``page, target, times, broken_since, passed_rank`` of current links to broken pages.
+
+    ``passed_rank`` is what the page's ``times`` links to the target pass on
+    of its rank.  Links are narrowed to broken targets before they are
+    counted, so only those are shuffled by page.
+    """
+    broken = broken_pages(feed).withColumnRenamed("page", "target")
+    current = current_adjacency(feed).where(F.size("links") > 0)
+    links = current.select("page", F.size("links").alias("n"), F.explode("links").alias("target"))
+    counted = links.join(broken, "target").groupBy("page", "target", "n", "broken_since").agg(F.count("*").alias("times"))
+    passed = F.col("rank") * F.col("times") / F.col("n")
+    return counted.join(ranks, "page").select("page", "target", "times", "broken_since", passed.alias("passed_rank"))

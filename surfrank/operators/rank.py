@@ -103,7 +103,8 @@ def step_prune(lists: DataFrame, ranks: DataFrame, damping: float = G.DAMPING) -
 class NumberedGraph:
     """A link graph with pages numbered and edges laid out for iteration.
 
-    ``names``: ``id BIGINT, page STRING, listed BOOLEAN`` for every page.
+    ``names``: ``id BIGINT, page STRING, listed BOOLEAN`` for every page, with
+    the weight (``total``) and number (``n``) of its distinct links.
     ``edges``: ``src, salt, dst, share``, hash-partitioned on ``(src, salt)``.
     ``splits``: ``src, splits`` for the few sources spread over several
     salts; fewer rows than ``partitions`` by construction (each has more than
@@ -115,15 +116,7 @@ class NumberedGraph:
     splits: DataFrame
     partitions: int
     edge_count: int
-    work_dir: str
-
-    _page_count: Optional[int] = None
-
-    @property
-    def page_count(self) -> int:
-        if self._page_count is None:
-            self._page_count = self.names.count()
-        return self._page_count
+    page_count: int
 
 
 def link_rows_from_lists(lists: DataFrame) -> tuple:
@@ -165,10 +158,10 @@ def number_graph(
     Repeated ``(src, dst)`` pairs are merged first by a partial aggregation,
     so a pair recorded a million times is one edge.  Page ids come from
     ``monotonically_increasing_id`` over the distinct names, fixed by
-    writing them once to the shared folder.  Sources with more distinct
-    targets than one partition should hold are found on the numbered edges
-    (a bounded set: fewer than the partition count) and their edges are
-    spread over several salts by a hash of the target.
+    writing them once to the shared folder, with every source's total weight
+    and link count from the same aggregation.  Sources with more distinct
+    targets than one partition should hold (fewer than the partition count)
+    have their edges spread over several salts by a hash of the target.
     """
     spark = links.sparkSession
     work_dir = work_dir or new_run_dir(spark, "ranking")
@@ -176,99 +169,86 @@ def number_graph(
     # written once, so the merge runs once and a lost executor costs a re-read.
     pairs = snapshot(links.groupBy("src", "dst").agg(F.sum("w").alias("w")), f"{work_dir}/merged")
 
-    heads = pairs.select(F.col("src").alias("name"), F.lit(True).alias("listed"))
+    # One aggregation finds the distinct names with what each source passes on.
+    no_links = (F.lit(0.0).alias("w"), F.lit(0).cast("long").alias("n"))
+    heads = pairs.select(F.col("src").alias("name"), F.lit(True).alias("listed"), "w", F.lit(1).cast("long").alias("n"))
     if listed is not None:
-        heads = heads.unionByName(listed.select(F.col("page").alias("name"), F.lit(True).alias("listed")))
-    pages = heads.unionByName(pairs.select(F.col("dst").alias("name"), F.lit(False).alias("listed")))
+        heads = heads.unionByName(listed.select(F.col("page").alias("name"), F.lit(True).alias("listed"), *no_links))
+    pages = heads.unionByName(pairs.select(F.col("dst").alias("name"), F.lit(False).alias("listed"), *no_links))
+    counted = Observation(f"edges-{uuid.uuid4().hex}")
     names = snapshot(
         pages.groupBy("name")
-        .agg(F.max("listed").alias("listed"))
-        .select(F.monotonically_increasing_id().alias("id"), F.col("name").alias("page"), "listed"),
+        .agg(F.max("listed").alias("listed"), F.sum("w").alias("total"), F.sum("n").alias("n"))
+        .observe(counted, F.coalesce(F.sum("n"), F.lit(0)).alias("edges"), F.count("*").alias("pages"))
+        .select(F.monotonically_increasing_id().alias("id"), F.col("name").alias("page"), "listed", "total", "n"),
         f"{work_dir}/names",
     )
-
-    src_ids = names.select(F.col("id").alias("src_id"), F.col("page").alias("_src_page"))
-    dst_ids = names.select(F.col("id").alias("dst_id"), F.col("page").alias("_dst_page"))
-    numbered = snapshot(
-        pairs.join(src_ids, pairs.src == src_ids._src_page)
-        .join(dst_ids, pairs.dst == dst_ids._dst_page)
-        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "w"),
-        f"{work_dir}/pairs",
-    )
-
-    counted = Observation(f"edges-{uuid.uuid4().hex}")
-    per_src = snapshot(
-        numbered.groupBy("src")
-        .agg(F.sum("w").alias("total"), F.count("*").alias("n"))
-        .observe(counted, F.coalesce(F.sum("n"), F.lit(0)).alias("e")),
-        f"{work_dir}/sources",
-    )
-    edge_count = int(counted.get["e"])
+    edge_count = int(counted.get["edges"])
     default_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_parts = partitions or max(default_parts, math.ceil(edge_count / EDGES_PER_PARTITION))
     per_part = max(1, math.ceil(edge_count / n_parts))
+    n_splits = F.greatest(F.ceil(F.col("n") / F.lit(per_part)), F.lit(1)).cast("int")
     # Fewer than n_parts sources can each hold more than edge_count / n_parts
     # edges, so this table has a proven bound and is kept as a local table.
-    hot_rows = (
-        per_src.where(F.col("n") > per_part)
-        .select("src", F.ceil(F.col("n") / F.lit(per_part)).cast("int").alias("splits"))
-        .collect()
-    )
+    hot_rows = names.where(F.col("n") > per_part).select("id", n_splits).collect()
     splits = spark.createDataFrame([tuple(r) for r in hot_rows], "src bigint, splits int")
 
-    share = F.col("w") / F.col("total") if normalize else F.col("w")
-    weighted = numbered.join(per_src.select("src", "total"), "src").join(F.broadcast(splits), "src", "left")
-    salted = weighted.select(
-        "src",
-        F.when(F.col("splits").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64("dst"), F.col("splits")))
-        .cast("int")
-        .alias("salt"),
-        "dst",
-        share.alias("share"),
+    src_ids = names.select(F.col("id").alias("src_id"), F.col("page").alias("src"), "total", n_splits.alias("splits"))
+    dst_ids = names.select(F.col("id").alias("dst_id"), F.col("page").alias("dst"))
+    numbered = pairs.join(src_ids, "src").join(dst_ids, "dst")
+    salted = numbered.select(
+        F.col("src_id").alias("src"),
+        F.pmod(F.xxhash64("dst_id"), F.col("splits")).cast("int").alias("salt"),
+        F.col("dst_id").alias("dst"),
+        (F.col("w") / F.col("total") if normalize else F.col("w")).alias("share"),
     )
     # The laid-out edges are persisted, not checkpointed: Spark's checkpoint
     # drops the hash partitioning, a persisted frame keeps it, so the join
     # in each step finds the edges in place and sorted.  The cache is filled
     # before any step is planned: only a materialized cached plan reports
-    # its partitioning.  A lost cached partition is rebuilt from the
-    # numbered pairs written above.
+    # its partitioning.  A lost cached partition is rebuilt from the merged
+    # pairs and names written above.
     edges = salted.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     edges.count()
-    return NumberedGraph(names, edges, splits, n_parts, edge_count, work_dir)
+    return NumberedGraph(names, edges, splits, n_parts, edge_count, int(counted.get["pages"]))
 
 
-def _propagate(
-    g: NumberedGraph,
-    ranks: Optional[DataFrame],
-    default: Optional[float],
-    damping: float,
-) -> DataFrame:
-    """One step on numbered pages; returns ``(id, rank)`` of pages receiving shares.
+def number_edges(
+    edges: DataFrame,
+    src: str = "src",
+    dst: str = "dst",
+    partitions: Optional[int] = None,
+    work_dir: Optional[str] = None,
+) -> NumberedGraph:
+    """Number an edge table, each source's rank shared out over all its rows."""
+    return number_graph(link_rows_from_edges(edges, src, dst), None, True, partitions, work_dir)
+
+
+def passed_on(g: NumberedGraph, ranks: Optional[DataFrame], default: Optional[float]) -> DataFrame:
+    """``(dst, c)``: what every edge passes on from its source, not yet damped or summed.
 
     ``ranks`` holds ``(id, rank)``; a source without a row passes on
     ``default`` (or nothing when ``default`` is None).  With ``ranks`` None,
     every source passes on ``default``.
     """
     if ranks is None:
-        contrib = g.edges.select("dst", (F.col("share") * F.lit(float(default))).alias("c"))
-    else:
-        replicated = (
-            ranks.select(F.col("id").alias("src"), "rank")
-            .join(F.broadcast(g.splits), "src", "left")
-            .select(
-                "src",
-                "rank",
-                F.explode(F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1)).alias("salt"),
-            )
-            .repartition(g.partitions, "src", "salt")
-        )
-        how = "inner" if default is None else "left"
-        joined = g.edges.join(replicated, ["src", "salt"], how)
-        value = F.col("rank") if default is None else F.coalesce("rank", F.lit(float(default)))
-        contrib = joined.select("dst", (F.col("share") * value).alias("c"))
-    summed = contrib.groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("inbound"))
+        return g.edges.select("dst", (F.col("share") * F.lit(float(default))).alias("c"))
+    joined = g.edges.join(at_edges(g, ranks), ["src", "salt"], "inner" if default is None else "left")
+    value = F.col("rank") if default is None else F.coalesce("rank", F.lit(float(default)))
+    return joined.select("dst", (F.col("share") * value).alias("c"))
+
+
+def at_edges(g: NumberedGraph, rows: DataFrame) -> DataFrame:
+    """``rows`` of pages (column ``id``, renamed ``src``) moved to where the pages' edges lie."""
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1)).alias("salt")
+    moved = rows.withColumnRenamed("id", "src").join(F.broadcast(g.splits), "src", "left")
+    return moved.select("*", salts).drop("splits").repartition(g.partitions, "src", "salt")
+
+
+def _propagate(g: NumberedGraph, ranks: Optional[DataFrame], default: Optional[float], damping: float) -> DataFrame:
+    """One step on numbered pages; returns ``(id, rank)`` of pages receiving shares."""
+    summed = passed_on(g, ranks, default).groupBy(F.col("dst").alias("id")).agg(F.sum("c").alias("inbound"))
     return summed.select("id", G.damped_rank(F.col("inbound"), damping).alias("rank"))
 
 
@@ -350,6 +330,7 @@ def pagerank_edges(
     tolerance: Optional[float] = None,
     partitions: Optional[int] = None,
     checkpoint_interval: int = CHECKPOINT_INTERVAL,
+    graph: Optional[NumberedGraph] = None,
 ) -> RankRun:
     """Rank the pages of an edge table; same result as ranking ``from_edges(edges)``.
 
@@ -358,10 +339,14 @@ def pagerank_edges(
     per-source list is ever built, repeated pairs are merged by a partial
     aggregation before the first shuffle, and out-degrees are applied on
     numbered edges.
+
+    Several rankings of one table can share its numbering: pass the result of
+    :func:`number_edges` as ``graph`` and unpersist its edges after the last.
     """
     _check_mode(mode)
     loop = _Loop(edges.sparkSession, damping, trace or tolerance is not None, checkpoint_interval)
-    g = number_graph(link_rows_from_edges(edges, src, dst), None, True, partitions, f"{loop.work_dir}/graph")
+    loop.owns_edges = graph is None
+    g = graph or number_edges(edges, src, dst, partitions, f"{loop.work_dir}/graph")
     if iterations == 0:
         return RankRun(g.names.where("listed").select("page", F.lit(1.0).alias("rank")), 0)
     if mode == "keep":
@@ -376,6 +361,7 @@ class _Loop:
         self.base = 1.0 - float(damping)
         self.every_step = every_step
         self.interval = max(1, int(interval))
+        self.owns_edges = True
 
     def keep(self, k, new, last):
         """Write step ``k`` to the shared folder at intervals and at the end."""
@@ -465,7 +451,8 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
         "page", F.coalesce("rank", F.lit(base)).alias("rank")
     )
     # The last step is written, so the result no longer needs the edges.
-    g.edges.unpersist()
+    if loop.owns_edges:
+        g.edges.unpersist()
     return RankRun(final, steps, traces)
 
 
@@ -502,7 +489,8 @@ def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, gra
         else:
             ranks = loop.keep(k, new, k == iterations)
     final = ranks.join(g.names, "id").select("page", "rank")
-    g.edges.unpersist()
+    if loop.owns_edges:
+        g.edges.unpersist()
     return RankRun(final, iterations, traces)
 
 

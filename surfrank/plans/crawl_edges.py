@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from surfrank.operators import edges as E
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
+from surfrank.operators import reach
 from surfrank.operators import walks as W
 from surfrank.plans import jobs
 from surfrank.plans.tables import link_edges
@@ -25,12 +26,15 @@ from surfrank.plans.sql_text import (
     prune_steps_sql,
     report_positions_sql,
 )
-from surfrank.session import new_run_dir
+from surfrank.session import new_run_dir, snapshot
 
 # Convergence test of rank_until_converged: relative change and step bound.
 CONVERGENCE_TOLERANCE = 1e-9
 MAX_STEPS = 200
 
+# Pages that trust starts from: those of the portal.
+TRUSTED_PREFIX = "https://www.portal-hub.example/"
+
 
 def _adjacency(spark, tables_dir) -> DataFrame:
     return G.from_edges(link_edges(spark, tables_dir))
@@ -111,9 +115,12 @@ def host_rank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep and prune rank of every page side by side."""
-    keep = rank_edges_keep(spark, tables_dir).select("page", F.col("rank").alias("keep_rank"))
-    prune = rank_edges_prune(spark, tables_dir).select("page", F.col("rank").alias("prune_rank"))
+    """Keep and prune rank of every page side by side; both runs share one page numbering."""
+    edges = link_edges(spark, tables_dir)
+    graph = R.number_edges(edges)
+    keep = R.pagerank_edges(edges, "keep", graph=graph).ranks.select("page", F.col("rank").alias("keep_rank"))
+    prune = R.pagerank_edges(edges, "prune", graph=graph).ranks.select("page", F.col("rank").alias("prune_rank"))
+    graph.edges.unpersist()
     both = keep.join(prune, "page", "left")
     return both.select("page", "keep_rank", "prune_rank", F.col("prune_rank").isNull().alias("pruned"))
 
@@ -157,7 +164,7 @@ def rank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monte_carlo_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep-mode ranks estimated from random walks, with the exact ranks beside them."""
+    """Keep-mode ranks estimated from random walks."""
     return W.monte_carlo_ranks(_adjacency(spark, tables_dir))
 
 
@@ -173,6 +180,29 @@ def export_adjacency_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.export_adjacency_lines(link_edges(spark, tables_dir), new_run_dir(spark, "export"))
 
 
+def trust_ranks(spark: SparkSession, tables_dir: str, trusted: str = TRUSTED_PREFIX) -> DataFrame:
+    """Rank that reaches each page from pages whose name starts with ``trusted``, beside its whole rank."""
+    edges = link_edges(spark, tables_dir)
+    graph = R.number_edges(edges)
+    ranks = R.pagerank_edges(edges, "keep", graph=graph).ranks
+    trust = reach.trust(graph, F.col("page").startswith(trusted))
+    graph.edges.unpersist()
+    named = graph.names.join(trust, "id", "left").select("page", F.coalesce("trust", F.lit(0.0)).alias("trust"))
+    return named.join(ranks, "page").select("page", "trust", "rank")
+
+
+def anchor_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages by the words of the anchors that link to them, highest rank first.
+
+    The index is dealt by word and rank and sorted, so a reader of one word
+    skips the files and row groups of all others, and a word that most anchors
+    have is spread over several files.
+    """
+    entries = E.anchor_entries(link_edges(spark, tables_dir), rank_edges_keep(spark, tables_dir))
+    order = ["word", F.desc("rank"), "page"]
+    return snapshot(entries.repartitionByRange(*order).sortWithinPartitions(*order), new_run_dir(spark, "anchor-index"))
+
+
 # --- result SQL (DuckDB) ---------------------------------------------------
 
 GRAPH_SUMMARY_SQL = """
@@ -296,3 +326,30 @@ FROM r{k} a FULL OUTER JOIN r{k - 1} b USING (page)"""
         ]
     )
 )
+
+_TRUSTED = f"starts_with(page, '{TRUSTED_PREFIX}')::INT"
+
+TRUST_RANKS_SQL = (
+    edge_keep_ranks_sql().rstrip()
+    + f",\nt0 AS (SELECT page, {_TRUSTED}::DOUBLE AS trust FROM universe)"
+    + "".join(
+        f""",
+t{k} AS MATERIALIZED (
+  SELECT page, (1 - 0.85::DOUBLE) * {_TRUSTED} + 0.85::DOUBLE * coalesce(s.inbound, 0) AS trust
+  FROM universe LEFT JOIN (
+    SELECT ce.dst AS page, sum(t.trust / ce.n) AS inbound
+    FROM ce JOIN t{k - 1} t ON t.page = ce.src GROUP BY ce.dst) s USING (page))"""
+        for k in range(1, 11)
+    )
+    + "\nSELECT page, trust, rank FROM t10 JOIN r10 USING (page)"
+)
+
+ANCHOR_SEARCH_INDEX_SQL = (
+    edge_keep_ranks_sql().rstrip()
+    + r""",
+words AS (
+  SELECT dst AS page, unnest(list_distinct(regexp_split_to_array(lower(anchor), '[\s\x0B\x{85}\pZ]+'))) AS word
+  FROM link_edges WHERE dst IS NOT NULL AND anchor IS NOT NULL)
+SELECT word, page, count(*)::BIGINT AS links, any_value(rank) AS rank
+FROM words JOIN r10 USING (page) WHERE word <> '' GROUP BY word, page"""
+)

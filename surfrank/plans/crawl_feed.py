@@ -9,6 +9,7 @@ from surfrank.operators import feed as FD
 from surfrank.operators import rank as R
 from surfrank.plans.sql_text import keep_steps_sql
 from surfrank.plans.tables import adjacency_feed
+from surfrank.session import new_run_dir, snapshot
 
 # The moment feed_snapshot_as_of reconstructs, as an instant with its zone.
 SNAPSHOT_AS_OF = "2026-03-16T00:00:00Z"
@@ -47,6 +48,18 @@ def rank_delta_between_crawls(spark: SparkSession, tables_dir: str, as_of: str =
     return both.select("page", "before_rank", "after_rank", change.alias("change"))
 
 
+def crawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages still to be fetched, written in order of rank, pages without a rank last."""
+    waiting = FD.crawl_queue(adjacency_feed(spark, tables_dir), rank_feed_current(spark, tables_dir))
+    in_order = waiting.orderBy(F.desc_nulls_last("rank"), "page")
+    return snapshot(in_order, new_run_dir(spark, "crawl-queue"))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current links whose target failed at its latest fetch, with the rank they pass on for nothing."""
+    return FD.broken_links(adjacency_feed(spark, tables_dir), rank_feed_current(spark, tables_dir))
+
+
 # --- result SQL (DuckDB) ---------------------------------------------------
 
 _FEED_ROWS = """feed AS (
@@ -83,3 +96,25 @@ universe AS MATERIALIZED (SELECT page FROM cur UNION SELECT dst FROM ce),
 r0 AS (SELECT page, 1.0::DOUBLE AS rank FROM cur),
 {keep_steps_sql(10)}
 SELECT page, rank FROM r10"""
+
+CRAWL_QUEUE_SQL = f"""WITH ranks AS ({RANK_FEED_CURRENT_SQL}), cur AS ({CURRENT_ADJACENCY_SQL}),
+named AS (
+  SELECT target AS page, count(DISTINCT page) AS linked_from
+  FROM (SELECT page, unnest(links) AS target FROM cur) GROUP BY target),
+tried AS (
+  SELECT page, count(DISTINCT feed_id) AS failures, bool_or(links IS NOT NULL) AS fetched
+  FROM adjacency_feed GROUP BY page)
+SELECT page, rank, coalesce(linked_from, 0)::BIGINT AS linked_from, coalesce(failures, 0)::BIGINT AS failures
+FROM named FULL JOIN tried USING (page) LEFT JOIN ranks USING (page)
+WHERE NOT coalesce(fetched, false)"""
+
+BROKEN_LINKS_SQL = f"""WITH ranks AS ({RANK_FEED_CURRENT_SQL}), cur AS ({CURRENT_ADJACENCY_SQL}),
+fetches AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY at, feed_id) AS i
+  FROM (SELECT DISTINCT feed_id, page, links IS NULL AS failed, crawled_at AT TIME ZONE 'UTC' AS at FROM adjacency_feed)),
+ends AS (SELECT page, coalesce(max(i) FILTER (NOT failed), 0) AS ok, max(i) AS latest FROM fetches GROUP BY page),
+broken AS (SELECT f.page, f.at FROM ends e JOIN fetches f ON f.page = e.page AND f.i = e.ok + 1 WHERE e.latest > e.ok),
+named AS (SELECT page, len(links) AS n, unnest(links) AS target FROM cur)
+SELECT n.page, n.target, count(*)::BIGINT AS times, any_value(b.at) AS broken_since,
+       any_value(r.rank) * count(*) / any_value(n.n) AS passed_rank
+FROM named n JOIN broken b ON b.page = n.target JOIN ranks r ON r.page = n.page GROUP BY n.page, n.target"""

@@ -32,6 +32,8 @@ ORACLE_SQL: dict[str, str] = {
     "rank_report_edges": CE.RANK_REPORT_EDGES_SQL,
     "prune_survivors": CE.PRUNE_SURVIVORS_SQL,
     "rank_convergence": CE.RANK_CONVERGENCE_SQL,
+    "trust_ranks": CE.TRUST_RANKS_SQL,
+    "anchor_search_index": CE.ANCHOR_SEARCH_INDEX_SQL,
     "parse_adjacency_lines": AT.PARSE_ADJACENCY_LINES_SQL,
     "validate_adjacency_lines": AT.VALIDATE_ADJACENCY_LINES_SQL,
     "adjacency_line_profile": AT.ADJACENCY_LINE_PROFILE_SQL,
@@ -64,6 +66,8 @@ ORACLE_SQL: dict[str, str] = {
     "feed_snapshot_as_of": CF.FEED_SNAPSHOT_AS_OF_SQL,
     "feed_link_changes": CF.FEED_LINK_CHANGES_SQL,
     "rank_feed_current": CF.RANK_FEED_CURRENT_SQL,
+    "crawl_queue": CF.CRAWL_QUEUE_SQL,
+    "broken_links": CF.BROKEN_LINKS_SQL,
     "stream_feed_dedup": ST.STREAM_FEED_DEDUP_SQL,
     "stream_adjacency_upsert": ST.STREAM_ADJACENCY_UPSERT_SQL,
     "stream_build_graph": ST.STREAM_BUILD_GRAPH_SQL,

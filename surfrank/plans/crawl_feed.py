@@ -110,11 +110,11 @@ WHERE NOT coalesce(fetched, false)"""
 
 BROKEN_LINKS_SQL = f"""WITH ranks AS ({RANK_FEED_CURRENT_SQL}), cur AS ({CURRENT_ADJACENCY_SQL}),
 fetches AS (
-  SELECT *, row_number() OVER (PARTITION BY page ORDER BY at, feed_id) AS i
-  FROM (SELECT DISTINCT feed_id, page, links IS NULL AS failed, crawled_at AT TIME ZONE 'UTC' AS at FROM adjacency_feed)),
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY fetched_at, feed_id) AS i
+  FROM (SELECT DISTINCT feed_id, page, links IS NULL AS failed, crawled_at AT TIME ZONE 'UTC' AS fetched_at FROM adjacency_feed)),
 ends AS (SELECT page, coalesce(max(i) FILTER (NOT failed), 0) AS ok, max(i) AS latest FROM fetches GROUP BY page),
-broken AS (SELECT f.page, f.at FROM ends e JOIN fetches f ON f.page = e.page AND f.i = e.ok + 1 WHERE e.latest > e.ok),
+broken AS (SELECT f.page, f.fetched_at FROM ends e JOIN fetches f ON f.page = e.page AND f.i = e.ok + 1 WHERE e.latest > e.ok),
 named AS (SELECT page, len(links) AS n, unnest(links) AS target FROM cur)
-SELECT n.page, n.target, count(*)::BIGINT AS times, any_value(b.at) AS broken_since,
+SELECT n.page, n.target, count(*)::BIGINT AS times, any_value(b.fetched_at) AS broken_since,
        any_value(r.rank) * count(*) / any_value(n.n) AS passed_rank
 FROM named n JOIN broken b ON b.page = n.target JOIN ranks r ON r.page = n.page GROUP BY n.page, n.target"""

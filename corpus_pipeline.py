@@ -13,14 +13,14 @@ from surfrank.llm.benchmark_overlap import decontaminate
 from surfrank.llm.language import in_known_languages
 from surfrank.llm.mixing import mix, topic_of
 from surfrank.llm.near_documents import without_near_duplicates
-from surfrank.llm.quality import of_good_quality
+from surfrank.llm.quality import learn_abusive_words, of_good_quality
 from surfrank.plans.tables import load
 from surfrank.session import new_run_dir, snapshot
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return of_good_quality(docs)
+    return of_good_quality(docs, abuse=learn_abusive_words(docs, load(spark, tables_dir, "labels")))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

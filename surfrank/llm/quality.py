@@ -6,22 +6,29 @@ any true labels: only the counts of vote patterns are needed.  The posterior
 of each pattern then labels the texts that train a hashed linear scorer, which
 also judges texts between the labellers' thresholds.
 
-The insult labeller is decisive: a text with an insult is bad, whatever its
-form.  The scorer is fitted on about ``SAMPLE`` texts; everything else is
-computed over all of them.
+The labeller for abuse is decisive: an abusive text is bad, whatever its form.
+It knows some English insults.  Where labelled texts are at hand it also learns
+the beginnings of words that abusive texts use, so that it works in every
+language of the corpus and finds inflected forms.
+
+The scorer is fitted on about ``SAMPLE`` texts and the abusive vocabulary on
+about ``LABELLED``; everything else is computed over all texts.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.llm.columns import annotate
+from surfrank.llm.columns import annotate, texts_of
 
 SAMPLE = 6_000
 BUCKETS = 1 << 10  # of hashed byte pairs
@@ -29,6 +36,13 @@ FALSE_ALARM = 0.01  # most votes of a labeller against good texts
 MISSED = 0.1  # most texts with its own fault that a labeller does not vote against
 GOOD, BAD, NONE = 1, 2, 0
 
+LABELLED = 20_000  # labelled texts that the abusive vocabulary is learned from
+BEGINNING = 4  # letters of a word that are looked at
+ENTRIES = 1_000  # most word beginnings in the vocabulary
+TIMES_AS_FREQUENT = 8  # in abusive texts as in others, for a beginning to be listed
+ABUSIVE_TEXTS = 3  # fewest abusive texts with a listed beginning
+EVIDENCE = 4.0  # log likelihood ratio from which a text counts as abusive
+
 #: Words that mark a text as abusive.
 INSULTS = "clown disgusting idiot idiots loser moron morons pathetic scum stupid trash worthless".split()
 
@@ -40,12 +54,88 @@ _KIND[65:91], _KIND[48:58], _KIND[[9, 10, 11, 12, 13, 32]] = 2, 3, 4
 _KIND[[ord(c) for c in ".,;:'\"?!|-()"]] = 5
 
 
+_LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
+
+
+def beginnings(text: bytes) -> list[str]:
+    """The first letters of every word of ``text``, in small letters."""
+    return [word[:BEGINNING] for word in text.translate(_LETTERS).decode().lower().split()]
+
+
+@dataclass
+class AbusiveWords:
+    """How strongly word beginnings speak for abuse, and how much each word speaks against it."""
+
+    weights: dict[str, float] = field(default_factory=dict)
+    per_word: float = 0.0
+
+    def found_in(self, text: bytes) -> bool:
+        if any(word in text.lower() for word in _STEMS) and _INSULT.search(text.lower()):
+            return True
+        if not self.weights:
+            return False
+        words = beginnings(text)
+        known = sum(self.weights[w] for w in words if w in self.weights)
+        return known - self.per_word * len(words) >= EVIDENCE
+
+
+def learn_abusive_words(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
+) -> AbusiveWords:
+    """The word beginnings that set abusive texts apart, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
+
+    A document counts as abusive if any of its labels says so; null ids and
+    null labels are ignored.  Only the drawn labels are sent to the tasks, and
+    each text counts the same however long it is.
+    """
+    known = labels.select(F.col(doc_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).dropna()
+    share = min(1.0, LABELLED / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    drawn = drawn.groupBy("id").agg(F.max("toxic").alias("toxic"))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
+    counted = texts.join(F.broadcast(drawn), "id").select("toxic", "text").mapInArrow(
+        _count_beginnings, "word string, abusive double, other double, texts long"
+    )
+    sums = counted.groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"), F.sum("texts").alias("texts"))
+    sums = sums.where(F.col("texts") >= ABUSIVE_TEXTS)
+    every = F.col("word") == ""  # its sums are the numbers of texts
+    rows = sums.orderBy(F.desc(every), F.desc(F.col("abusive") / (F.col("other") + 0.01)), "word").limit(ENTRIES + 1).collect()
+    if not rows or rows[0].word or not rows[0].other:
+        return AbusiveWords()
+    total, *rows = rows
+    often = {r.word: r.abusive / total.abusive for r in rows}
+    ratio = {r.word: often[r.word] / ((r.other + 0.01) / total.other) for r in rows}
+    listed = {w: float(np.log(x)) for w, x in ratio.items() if x >= TIMES_AS_FREQUENT}
+    # Half of what a wholly abusive text would hold: abuse may fill only part of a text.
+    return AbusiveWords(listed, sum(often[w] for w in listed) / 2)
+
+
+def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each beginning's summed shares of the words of abusive and other texts; all words under ``""``."""
+    for batch in batches:
+        shares, texts = (Counter(), Counter()), Counter()
+        for toxic, text in zip(batch.column("toxic").to_pylist(), texts_of(batch.column("text"))):
+            words = Counter(beginnings(text))
+            n = words.total()
+            if n:
+                words[""] = n
+                shares[toxic > 0].update({w: k / n for w, k in words.items()})
+                if toxic > 0:
+                    texts.update(words.keys())
+        names = list(shares[0].keys() | shares[1].keys())
+        columns = [names, [float(shares[1][w]) for w in names], [float(shares[0][w]) for w in names], [texts[w] for w in names]]
+        kinds = [pa.string(), pa.float64(), pa.float64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=["word", "abusive", "other", "texts"]
+        )
+
+
 def _by(value: float, good: float, bad: float) -> int:
     """Good up to one threshold, bad from the other on, no vote between them."""
     return GOOD if value <= good else BAD if value >= bad else NONE
 
 
-def votes(text: bytes) -> list[int]:
+def votes(text: bytes, abuse: AbusiveWords = AbusiveWords()) -> list[int]:
     """The labellers' votes, in the order of ``LABELLERS``."""
     kinds = np.bincount(_KIND[np.frombuffer(text, np.uint8)], minlength=6)
     solid = max(1, len(text) - kinds[4])
@@ -61,20 +151,16 @@ def votes(text: bytes) -> list[int]:
         _by(-len(set(words)) / n, -0.5, -0.25) if enough else NONE,
         _by(-len(set(lines)) / max(1, len(lines)), -0.9, -0.5) if len(lines) > 3 else NONE,
         _by(abs(solid / n - 6), 2.5, 6) if enough else NONE,
-        BAD if _has_insult(text.lower()) else NONE,
+        BAD if abuse.found_in(text) else NONE,
     ]
 
 
-def _has_insult(text: bytes) -> bool:
-    return any(word in text for word in _STEMS) and _INSULT.search(text) is not None
-
-
-LABELLERS = ("symbols", "capitals", "table bars", "exclamations", "few words", "repeated lines", "word length", "insults")
-_DECISIVE = LABELLERS.index("insults")
+LABELLERS = ("symbols", "capitals", "table bars", "exclamations", "few words", "repeated lines", "word length", "abuse")
+_DECISIVE = LABELLERS.index("abuse")
 
 
-def _pattern(text: bytes) -> int:
-    return sum(v * 3**i for i, v in enumerate(votes(text)))
+def _pattern(voted: list[int]) -> int:
+    return sum(v * 3**i for i, v in enumerate(voted))
 
 
 def _votes_of(patterns: np.ndarray) -> np.ndarray:
@@ -131,24 +217,26 @@ def features(text: bytes, voted: list[int]) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Weights of the linear scorer."""
+    """Weights of the linear scorer, and the abusive vocabulary of its labeller."""
 
     weights: np.ndarray
+    abuse: AbusiveWords = field(default_factory=AbusiveWords)
 
     def score(self, text: bytes, voted: list[int]) -> float:
         return float(1 / (1 + np.exp(-np.clip(features(text, voted) @ self.weights, -30, 30))))
 
 
-def fit_quality(docs: DataFrame, text: str = "text") -> QualityModel:
+def fit_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None = None) -> QualityModel:
     """Learn from the texts of ``docs``; no labels are needed."""
+    abuse = abuse or AbusiveWords()
     rows = docs.select(F.col(text).alias("text")).where("text is not null")
     pattern = T.StructField("pattern", T.LongType())
     counts = (
-        annotate(rows, "text", [], [pattern], lambda: lambda texts: [[_pattern(t) for t in texts]])
+        annotate(rows, "text", [], [pattern], lambda: lambda texts: [[_pattern(votes(t, abuse)) for t in texts]])
         .groupBy("pattern").count().orderBy("pattern").collect()
     )
     if not counts:
-        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1))
+        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
     patterns, times = np.array(counts, np.int64).T
     good = dict(zip(patterns.tolist(), posteriors(patterns, times).tolist()))
 
@@ -158,15 +246,16 @@ def fit_quality(docs: DataFrame, text: str = "text") -> QualityModel:
 
     def start():
         def compute(texts):
-            return [[features(t, votes(t)).astype(np.float64) for t in texts], [good[_pattern(t)] for t in texts]]
+            voted = [votes(t, abuse) for t in texts]
+            return [[features(t, v).astype(np.float64) for t, v in zip(texts, voted)], [good[_pattern(v)] for v in voted]]
 
         return compute
 
     sample = annotate(drawn, "text", [], fields, start).toArrow()
     if not sample.num_rows:
-        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1))
+        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
     x = sample.column("x").combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1).astype(np.float32)
-    return QualityModel(_logistic(x, sample.column("good").to_numpy()))
+    return QualityModel(_logistic(x, sample.column("good").to_numpy()), abuse)
 
 
 def _logistic(x: np.ndarray, target: np.ndarray, rounds: int = 400) -> np.ndarray:
@@ -201,7 +290,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
         model = sent.value
 
         def compute(texts):
-            voted = [votes(t or b"") for t in texts]
+            voted = [votes(t or b"", model.abuse) for t in texts]
             scores = np.array([model.score(t, v) if t and t.strip() else 0.0 for t, v in zip(texts, voted)])
             against = [[n for n, v in zip(LABELLERS, row) if v == BAD] for row in voted]
             return [scores, against, scores >= 0.5]
@@ -211,8 +300,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
     return annotate(docs, text, keep, fields, start)
 
 
-def of_good_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+def of_good_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None = None) -> DataFrame:
     """``docs`` without the texts that the classifier, learned from ``docs``, rejects."""
     held = docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns})
-    found = judge_quality(held, fit_quality(docs, text), held.columns, f"doc_{text}")
+    found = judge_quality(held, fit_quality(docs, text, abuse), held.columns, f"doc_{text}")
     return found.where("accepted").select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@
 ``embeddings``  ``vec_id, embedding``
 ``pages``       ``page_id, url, html``
 ``benchmark``   ``item_id, text``
+``labels``      ``doc_id, toxic``
 """
 
 from __future__ import annotations
@@ -88,7 +89,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, with the heuristics that speak against it."""
     docs = load(spark, tables_dir, "documents")
-    return quality.judge_quality(docs, quality.fit_quality(docs), ["doc_id"])
+    abuse = quality.learn_abusive_words(docs, load(spark, tables_dir, "labels"))
+    return quality.judge_quality(docs, quality.fit_quality(docs, abuse=abuse), ["doc_id"])
 
 
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

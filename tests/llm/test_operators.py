@@ -203,6 +203,27 @@ def test_archives_return_every_capture(spark, scratch_dir):
         assert r.metadata.text == f"payload-bytes: {len(raw)}\r\n" and r.request.text == ""
 
 
+def test_abusive_words_are_learned_from_labels(spark):
+    """Invented words of abuse in an invented language, each text with another ending."""
+    plain = ["sal", "mor", "tin", "vek", "lun", "par", "dos", "rim", "gol", "hes"]
+    rows, labels = [], []
+    for i in range(120):
+        words = [plain[(i * 7 + k * k) % 10] + plain[(i + k) % 10] for k in range(40)]
+        if i % 4 == 0:
+            words[i % 40] = f"Grobnak{plain[i % 10]}"
+            words[(i + 9) % 40] = f"(grobnil{plain[i % 7]})"
+        rows.append((i, " ".join(words)))
+        if i < 80:
+            labels.append((i, int(i % 4 == 0)))
+    docs = spark.createDataFrame([*rows, (None, None), (500, None), (501, "")], "doc_id long, text string")
+    table = spark.createDataFrame([*labels, (None, 1), (3, None), (500, 1), (999, 0)], "doc_id long, toxic int")
+    abuse = quality.learn_abusive_words(docs, table)
+    assert set(abuse.weights) == {"grob"}
+    assert all(abuse.found_in(text.encode()) == (i % 4 == 0) for i, text in rows)
+    unlabelled = quality.learn_abusive_words(docs, table.where("false"))
+    assert not unlabelled.weights and unlabelled.found_in(b"You idiot.") and not unlabelled.found_in(b"")
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abdeilmnorst", k=rng.randint(2, 9)))

@@ -234,7 +234,7 @@ def fit_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None
     counts = (
         annotate(rows, "text", [], [pattern], lambda: lambda texts: [[_pattern(votes(t, abuse)) for t in texts]])
         .groupBy("pattern").count().orderBy("pattern").collect()
-    )
+    )
     if not counts:
         return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
     patterns, times = np.array(counts, np.int64).T

@@ -66,7 +66,7 @@ def write_captures(
             F.lit("WARC/1.1\r\nWARC-Type: "), kind, F.lit("\r\nWARC-Record-ID: "), record_id,
             F.lit("\r\nWARC-Target-URI: "), F.col("uri"), F.lit("\r\nWARC-Date: 1970-01-01T00:00:00Z"), *more,
             F.lit(f"\r\nContent-Type: {content_type}\r\nContent-Length: "), F.octet_length(block), F.lit(END), block,
-        ]
+        ]
         return F.concat(*head)
 
     about = lambda part: F.format_string(f"<urn:capture:%s:{part}>", F.coalesce("id", F.lit("")))

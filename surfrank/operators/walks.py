@@ -15,10 +15,13 @@ chosen links reaches ``p`` after ``j`` moves, scaled by the page count.  So
 a page without links stops, as rank does there.  The estimate is unbiased;
 its error shrinks with ``sqrt(walkers)``.
 
-Each move is one join of the walkers with the links keyed on
-``(page, chosen position)``, so walkers gathered on a popular page spread
-over that page's links instead of landing in one task.  The choice of link is
-a hash of (walk, move, seed), so a recomputed partition walks the same way.
+Walkers on one page are interchangeable, so only their number is kept.  In each
+move they are dealt evenly over the page's links, from a link chosen by a hash of
+page, move and seed: every link is as likely as under free choice, with less
+spread.  All links are numbered in one order, so a page's links are a range of
+numbers and the join that moves the walkers has no number twice on either side.
+A popular page is therefore one row, however many walkers stand on it and
+however few links it has.
 """
 
 from __future__ import annotations
@@ -27,76 +30,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
+from surfrank.operators.report import with_positions
 from surfrank.session import new_run_dir, snapshot
 
 WALKERS_PER_PAGE = 16
 STEPS = 10
+_STRETCH = 1 << 16  # links of a page that one array names
 
 
 def monte_carlo_ranks(
-    adjacency: DataFrame,
+    edges: DataFrame,
     walkers: int = WALKERS_PER_PAGE,
     steps: int = STEPS,
     damping: float = G.DAMPING,
     seed: int = 17,
 ) -> DataFrame:
-    """Estimate keep-mode ranks after ``steps`` steps; ``(page, rank, visits)``.
+    """Estimate keep-mode ranks after ``steps`` steps (one at least); ``(page, rank, visits)``.
 
-    ``adjacency`` holds one ``(page, links)`` row per page.  ``visits``
-    counts the walk positions that landed on the page.
+    ``edges`` holds one ``(src, dst)`` row per link; rows with a NULL are
+    dropped.  ``visits`` counts the walk positions that landed on the page.
     """
-    spark = adjacency.sparkSession
-    work = new_run_dir(spark, "walks")
-    base = 1.0 - float(damping)
-    rows = adjacency.where(F.col("links").isNotNull()).select("page", "links")
-    degree = rows.select("page", F.array_size("links").alias("deg"))
-    targets = rows.select(F.explode("links").alias("page"))
+    work = new_run_dir(edges.sparkSession, "walks")
+    known = edges.select("src", "dst").dropna()
+    links = with_positions(known, ["src", "dst"])
+    no_links = (F.lit(None).cast("long").alias("first"), F.lit(0).cast("long").alias("links"))
     pages = (
-        rows.select("page", F.lit(True).alias("listed"))
-        .unionByName(targets.select("page", F.lit(False).alias("listed")))
+        links.select(F.col("src").alias("page"), F.col("position").alias("first"), F.lit(1).cast("long").alias("links"))
+        .unionByName(links.select(F.col("dst").alias("page"), *no_links))
         .groupBy("page")
-        .agg(F.max("listed").alias("listed"))
-        .join(degree, "page", "left")
-        .select("page", "listed", F.coalesce("deg", F.lit(0)).alias("deg"))
+        .agg(F.min("first").alias("first"), F.sum("links").alias("links"))
     )
     pages = snapshot(pages, f"{work}/pages")
-    dst_deg = pages.select(F.col("page").alias("dst"), F.col("deg").alias("dst_deg"))
-    moves = snapshot(
-        rows.select("page", F.posexplode("links").alias("pos", "dst"))
-        .join(dst_deg, "dst")
-        .select("page", "pos", "dst", "dst_deg"),
-        f"{work}/moves",
-    )
 
-    walk = snapshot(
-        pages.select(
-            F.col("page").alias("start"),
-            F.explode(F.sequence(F.lit(0), F.lit(walkers - 1))).alias("w"),
-            F.col("page").alias("cur"),
-            F.col("deg").alias("cur_deg"),
-            "listed",
-        ),
-        f"{work}/walk-0",
-    )
+    standing = pages.select("page", F.lit(walkers).cast("long").alias("n"))
     visits = []
     for j in range(steps + 1):
+        # Who has moved started on a page with links, so the last weight holds for all.
+        weight = damping**j * (1.0 - float(damping) if j < steps else 1.0) / walkers
+        visits.append(standing.select("page", "n", (F.col("n") * F.lit(weight)).alias("rank")))
         if j < steps:
-            weight = F.lit(base * damping**j / walkers)
-        else:
-            weight = F.when(F.col("listed"), F.lit(damping**steps / walkers)).otherwise(F.lit(0.0))
-        visits.append(walk.select(F.col("cur").alias("page"), weight.alias("wt")))
-        if j == steps:
-            break
-        chooser = F.pmod(F.xxhash64("start", "w", F.lit(j), F.lit(seed)), F.col("cur_deg"))
-        moving = walk.where(F.col("cur_deg") > 0).select("start", "w", "listed", "cur", chooser.alias("pos"))
-        nxt = moving.join(moves, (moving.cur == moves.page) & (moving.pos == moves.pos)).select(
-            "start", "w", F.col("dst").alias("cur"), F.col("dst_deg").alias("cur_deg"), "listed"
-        )
-        walk = snapshot(nxt, f"{work}/walk-{j + 1}")
+            moved = _dealt(standing.join(pages.where("links > 0"), "page"), F.xxhash64("page", F.lit(j), F.lit(seed)))
+            moved = moved.join(links.select("position", "dst"), "position").groupBy(F.col("dst").alias("page"))
+            standing = snapshot(moved.agg(F.sum("n").alias("n")), f"{work}/standing-{j + 1}")
     union = visits[0]
     for v in visits[1:]:
         union = union.unionByName(v)
-    est = union.groupBy("page").agg(F.sum("wt").alias("rank"), F.count("*").cast("bigint").alias("visits"))
-    return pages.select("page").join(est, "page", "left").select(
-        "page", F.coalesce("rank", F.lit(0.0)).alias("rank"), F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")
+    return union.groupBy("page").agg(F.sum("rank").alias("rank"), F.sum("n").alias("visits"))
+
+
+def _dealt(standing: DataFrame, chance) -> DataFrame:
+    """``position, n``: the links that the walkers of each page take, and how many take each."""
+    taken = F.least("n", "links")
+    begins = standing.select(
+        "n",
+        "links",
+        "first",
+        F.pmod(chance, F.col("links")).alias("start"),
+        taken.alias("taken"),
+        F.explode(F.sequence(F.lit(0).cast("long"), taken - 1, F.lit(_STRETCH).cast("long"))).alias("begin"),
+    )
+    end = F.least(F.col("begin") + _STRETCH, F.col("taken")) - 1
+    each = begins.select("n", "links", "first", "start", F.explode(F.sequence("begin", end)).alias("i"))
+    return each.select(
+        (F.col("first") + (F.col("start") + F.col("i")) % F.col("links")).alias("position"),
+        (F.expr("n div links") + (F.col("i") < F.col("n") % F.col("links")).cast("long")).alias("n"),
     )

@@ -165,7 +165,7 @@ def rank_until_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monte_carlo_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep-mode ranks estimated from random walks."""
-    return W.monte_carlo_ranks(_adjacency(spark, tables_dir))
+    return W.monte_carlo_ranks(link_edges(spark, tables_dir))
 
 
 def rank_report_edges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,9 @@ def test_random_walks_estimate_ten_step_ranks(spark):
     edges = spark.createDataFrame(random_edges(40, 160, 1), "src string, dst string")
     adj = G.from_edges(edges)
     exact = ranks(R.pagerank(adj, "keep", 10, unique_pages=True).ranks)
-    est = ranks(W.monte_carlo_ranks(adj, walkers=400))
+    found = W.monte_carlo_ranks(edges, walkers=400).collect()
+    est = {r["page"]: r["rank"] for r in found}
+    assert min(r["visits"] for r in found) >= 400  # every page starts that many walks
     assert set(est) == set(exact)
     total_exact = sum(exact.values())
     total_est = sum(est.values())

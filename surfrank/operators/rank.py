@@ -42,7 +42,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
-from surfrank.session import new_run_dir, snapshot
+from surfrank.session import discard, new_run_dir, snapshot
 
 MODES = ("keep", "prune")
 
@@ -117,6 +117,12 @@ class NumberedGraph:
     partitions: int
     edge_count: int
     page_count: int
+    merged_path: str
+
+    def release(self) -> None:
+        """Drop the edges, and the merged pairs they could be rebuilt from; ``names`` stays readable."""
+        self.edges.unpersist()
+        discard(self.names.sparkSession, self.merged_path)
 
 
 def link_rows_from_lists(lists: DataFrame) -> tuple:
@@ -167,7 +173,8 @@ def number_graph(
     work_dir = work_dir or new_run_dir(spark, "ranking")
     # Merged pairs feed both the page names and the numbered edges; they are
     # written once, so the merge runs once and a lost executor costs a re-read.
-    pairs = snapshot(links.groupBy("src", "dst").agg(F.sum("w").alias("w")), f"{work_dir}/merged")
+    merged_path = f"{work_dir}/merged"
+    pairs = snapshot(links.groupBy("src", "dst").agg(F.sum("w").alias("w")), merged_path)
 
     # One aggregation finds the distinct names with what each source passes on.
     no_links = (F.lit(0.0).alias("w"), F.lit(0).cast("long").alias("n"))
@@ -211,7 +218,7 @@ def number_graph(
     edges = salted.repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt")
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     edges.count()
-    return NumberedGraph(names, edges, splits, n_parts, edge_count, int(counted.get["pages"]))
+    return NumberedGraph(names, edges, splits, n_parts, edge_count, int(counted.get["pages"]), merged_path)
 
 
 def number_edges(
@@ -341,7 +348,7 @@ def pagerank_edges(
     numbered edges.
 
     Several rankings of one table can share its numbering: pass the result of
-    :func:`number_edges` as ``graph`` and unpersist its edges after the last.
+    :func:`number_edges` as ``graph`` and release it after the last.
     """
     _check_mode(mode)
     loop = _Loop(edges.sparkSession, damping, trace or tolerance is not None, checkpoint_interval)
@@ -362,11 +369,22 @@ class _Loop:
         self.every_step = every_step
         self.interval = max(1, int(interval))
         self.owns_edges = True
+        self.spark = spark
+        self.last_written: Optional[str] = None
+
+    def write(self, k, rows):
+        """Write step ``k`` to the shared folder and delete the step written before it."""
+        path = f"{self.work_dir}/step-{k}"
+        written = snapshot(rows, path)
+        if self.last_written:
+            discard(self.spark, self.last_written)
+        self.last_written = path
+        return written
 
     def keep(self, k, new, last):
         """Write step ``k`` to the shared folder at intervals and at the end."""
         if last or k % self.interval == 0:
-            return snapshot(new, f"{self.work_dir}/step-{k}")
+            return self.write(k, new)
         return new
 
     def keep_traced(self, k, new, prev, fill_prev):
@@ -390,7 +408,7 @@ class _Loop:
             F.count("c").alias("n"),
             F.coalesce(F.sum("c"), F.lit(0.0)).alias("total"),
         )
-        out = snapshot(tracked.where(F.col("c").isNotNull()).select("id", F.col("c").alias("rank")), f"{self.work_dir}/step-{k}")
+        out = self.write(k, tracked.where(F.col("c").isNotNull()).select("id", F.col("c").alias("rank")))
         return out, obs.get
 
 
@@ -409,9 +427,7 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
             start = g.names.where("listed").join(
                 initial.select("page", F.col("rank").alias("_r0")), "page", "left"
             )
-            ranks = snapshot(
-                start.select("id", F.coalesce("_r0", F.lit(1.0)).alias("rank")), f"{loop.work_dir}/step-0"
-            )
+            ranks = loop.write(0, start.select("id", F.coalesce("_r0", F.lit(1.0)).alias("rank")))
             prev = ranks
         else:
             prev = g.names.where("listed").select("id", F.lit(1.0).alias("rank"))
@@ -422,10 +438,8 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
             return RankRun(state1.select("page", "rank"), 1)
         links, listed = link_rows_from_lists(state1)
         g = number_graph(links, listed, False, partitions, f"{loop.work_dir}/graph")
-        ranks = snapshot(
-            g.names.where("listed").join(state1.select("page", "rank"), "page").select("id", "rank"),
-            f"{loop.work_dir}/step-1",
-        )
+        ranks = loop.write(1, g.names.where("listed").join(state1.select("page", "rank"), "page").select("id", "rank"))
+        discard(loop.spark, f"{loop.work_dir}/state-1")
         prev, prev_fill, first = ranks, base, 2
 
     steps = first - 1
@@ -452,7 +466,7 @@ def _pagerank_keep(loop, rows, iterations, unique_pages, initial, trace, toleran
     )
     # The last step is written, so the result no longer needs the edges.
     if loop.owns_edges:
-        g.edges.unpersist()
+        g.release()
     return RankRun(final, steps, traces)
 
 
@@ -470,9 +484,7 @@ def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, gra
             traces.append(StepStats(0, n0, float(n0)))
     else:
         mass = rank_mass(G.init_ranks(rows))
-        ranks = snapshot(
-            g.names.where("listed").join(mass, "page").select("id", "rank"), f"{loop.work_dir}/step-0"
-        )
+        ranks = loop.write(0, g.names.where("listed").join(mass, "page").select("id", "rank"))
         if trace:
             row = ranks.agg(F.count("*").alias("n"), F.sum("rank").alias("t")).collect()[0]
             traces.append(StepStats(0, int(row["n"]), float(row["t"] or 0.0)))
@@ -481,16 +493,15 @@ def _pagerank_prune(loop, rows, iterations, unique_pages, trace, partitions, gra
         if trace:
             # Every traced step is written; its figures are gathered by the same job.
             obs = Observation(f"prune-{k}-{uuid.uuid4().hex}")
-            ranks = snapshot(
-                new.observe(obs, F.count("*").alias("n"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("t")),
-                f"{loop.work_dir}/step-{k}",
+            ranks = loop.write(
+                k, new.observe(obs, F.count("*").alias("n"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("t"))
             )
             traces.append(StepStats(k, int(obs.get["n"]), float(obs.get["t"])))
         else:
             ranks = loop.keep(k, new, k == iterations)
     final = ranks.join(g.names, "id").select("page", "rank")
     if loop.owns_edges:
-        g.edges.unpersist()
+        g.release()
     return RankRun(final, iterations, traces)
 
 

@@ -50,7 +50,7 @@ def click_depths(lists: DataFrame, home: str) -> DataFrame:
         F.when(elsewhere, F.col("way.via")).alias("via"),
     )
     depths = snapshot(depths, f"{work}/depths")
-    g.edges.unpersist()
+    g.release()
     return depths
 
 

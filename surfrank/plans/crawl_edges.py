@@ -120,7 +120,7 @@ def mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = R.number_edges(edges)
     keep = R.pagerank_edges(edges, "keep", graph=graph).ranks.select("page", F.col("rank").alias("keep_rank"))
     prune = R.pagerank_edges(edges, "prune", graph=graph).ranks.select("page", F.col("rank").alias("prune_rank"))
-    graph.edges.unpersist()
+    graph.release()
     both = keep.join(prune, "page", "left")
     return both.select("page", "keep_rank", "prune_rank", F.col("prune_rank").isNull().alias("pruned"))
 
@@ -186,7 +186,7 @@ def trust_ranks(spark: SparkSession, tables_dir: str, trusted: str = TRUSTED_PRE
     graph = R.number_edges(edges)
     ranks = R.pagerank_edges(edges, "keep", graph=graph).ranks
     trust = reach.trust(graph, F.col("page").startswith(trusted))
-    graph.edges.unpersist()
+    graph.release()
     named = graph.names.join(trust, "id", "left").select("page", F.coalesce("trust", F.lit(0.0)).alias("trust"))
     return named.join(ranks, "page").select("page", "trust", "rank")
 

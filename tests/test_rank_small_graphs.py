@@ -3,11 +3,14 @@
 ``A>B,C`` stands for the adjacency line ``A<TAB>B,C``.
 """
 
+from pathlib import Path
+
 import pytest
 from conftest import adjacency
 
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
+from surfrank.session import new_run_dir
 from surfrank.sources.adjacency import parse_adjacency_lines
 
 GRAPHS = {
@@ -167,3 +170,14 @@ def test_empty_input(spark):
     for mode in ("keep", "prune"):
         assert R.pagerank(rows, mode, 10).ranks.count() == 0
         assert R.pagerank_edges(edges, mode, 10).ranks.count() == 0
+
+
+@pytest.mark.parametrize("mode", ["keep", "prune"])
+def test_ranking_leaves_only_names_and_the_last_step(spark, mode):
+    runs = Path(new_run_dir(spark, "any").removeprefix("file:")).parent
+    before = set(runs.glob("*"))
+    lists = parse_adjacency_lines(adjacency(spark, ["A>B,C", "B>C,A", "C>A", "C>A,B"]))
+    result = R.pagerank(lists, mode, 7).ranks
+    left = {p.relative_to(run).as_posix() for run in set(runs.glob("*")) - before for p in run.rglob("*.parquet")}
+    assert {str(Path(p).parent) for p in left} == {"graph/names", "step-7"}
+    assert {r["page"] for r in result.collect()} == {"A", "B", "C"}

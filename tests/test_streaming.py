@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from surfrank.operators import feed as FD
@@ -115,11 +116,29 @@ def test_build_graph_stream(spark, scratch_dir):
     assert got == [("A", 1.0, ["B", "C"]), ("A", 1.0, ["B", "C"]), ("B", 1.0, ["C"]), ("C", 1.0, ["A"])]
 
 
+def refreshed_ranks(batches):
+    """Ranks after the last batch, each ranking started from the one before."""
+    current, ranks = {}, {}
+    for batch in batches:
+        for feed_id, page, links, at in batch:
+            if links is not None and (page not in current or (at, feed_id) > current[page][0]):
+                current[page] = ((at, feed_id), links)
+        lists = {page: links for page, (_, links) in current.items()}
+        pages = set(lists).union(*lists.values())
+        old = {p: ranks.get(p, 1.0) if p in lists else 0.0 for p in pages}
+        for _ in range(10):
+            ranks = {p: 0.15 + 0.85 * sum(old[s] * x.count(p) / len(x) for s, x in lists.items() if x) for p in pages}
+            moved = max(abs(ranks[p] - old[p]) / ranks[p] for p in pages)
+            old = ranks
+            if moved <= 1e-6:
+                break
+    return ranks
+
+
 def test_rank_refresh_warm_starts(spark, scratch_dir):
     out = run_in_two_deliveries(spark, scratch_dir, FEED, FEED_SCHEMA, SJ.rank_refresh_stream)
     got = {r["page"]: r["rank"] for r in SJ.read_refreshed_ranks(spark, out).collect()}
-    assert set(got) == {"a", "b", "c"}
-    assert all(v >= 0.15 - 1e-12 for v in got.values())
+    assert got == pytest.approx(refreshed_ranks([FEED[0:2], FEED[2:4], FEED[4:6], FEED[6:8], FEED[8:]]), rel=1e-9)
 
 
 def test_edge_summaries_agree_with_stream_inputs(spark):

@@ -11,8 +11,10 @@ It knows some English insults.  Where labelled texts are at hand it also learns
 the beginnings of words that abusive texts use, so that it works in every
 language of the corpus and finds inflected forms.
 
-The scorer is fitted on about ``SAMPLE`` texts and the abusive vocabulary on
-about ``LABELLED``; everything else is computed over all texts.
+The scorer is fitted on about ``SAMPLE`` distinct texts, drawn from every vote
+pattern and weighted by how often the patterns occur, so that rare faults are
+learned too.  The abusive vocabulary is learned from about ``LABELLED`` texts;
+everything else is computed over all texts.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from surfrank.llm.columns import annotate, texts_of
+from surfrank.session import new_run_dir, snapshot
 
 SAMPLE = 6_000
 BUCKETS = 1 << 10  # of hashed byte pairs
@@ -229,19 +232,20 @@ class QualityModel:
 def fit_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None = None) -> QualityModel:
     """Learn from the texts of ``docs``; no labels are needed."""
     abuse = abuse or AbusiveWords()
-    rows = docs.select(F.col(text).alias("text")).where("text is not null")
+    nothing = QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
+    rows = docs.select(F.col(text).alias("text")).where("text is not null").withColumn("key", F.xxhash64("text"))
     pattern = T.StructField("pattern", T.LongType())
-    counts = (
-        annotate(rows, "text", [], [pattern], lambda: lambda texts: [[_pattern(votes(t, abuse)) for t in texts]])
-        .groupBy("pattern").count().orderBy("pattern").collect()
-    )
+    voted = annotate(rows, "text", ["key"], [pattern], lambda: lambda texts: [[_pattern(votes(t, abuse)) for t in texts]])
+    distinct = voted.groupBy("pattern", "key").agg(F.count("*").alias("copies"))
+    distinct = snapshot(distinct, f"{new_run_dir(docs.sparkSession, 'quality')}/votes")
+    counts = distinct.groupBy("pattern").agg(F.sum("copies"), F.count("*")).orderBy("pattern").collect()
     if not counts:
-        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
-    patterns, times = np.array(counts, np.int64).T
+        return nothing
+    patterns, times, texts = np.array(counts, np.int64).T
     good = dict(zip(patterns.tolist(), posteriors(patterns, times).tolist()))
 
-    share = min(1.0, SAMPLE / times.sum())
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) <= int(share * (1 << 30)))
+    drawn = _draw(distinct, patterns, times, texts)
+    chosen = docs.sparkSession.createDataFrame([(key,) for key in drawn], "key long")
     fields = [T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("good", T.DoubleType())]
 
     def start():
@@ -251,31 +255,75 @@ def fit_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None
 
         return compute
 
-    sample = annotate(drawn, "text", [], fields, start).toArrow()
-    if not sample.num_rows:
-        return QualityModel(np.zeros(BUCKETS + 3 * len(LABELLERS) + 1), abuse)
-    x = sample.column("x").combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1).astype(np.float32)
-    return QualityModel(_logistic(x, sample.column("good").to_numpy()), abuse)
+    once = rows.join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    sample = annotate(once, "text", ["key"], fields, start).toArrow()
+    keys = sample.column("key").to_numpy()
+    order = np.argsort(keys)  # the same whatever order rows arrive in
+    x = sample.column("x").combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order]
+    weight = np.array([drawn[key] for key in keys[order].tolist()])
+    return QualityModel(_logistic(x, sample.column("good").to_numpy()[order], weight), abuse)
+
+
+def _draw(distinct: DataFrame, patterns: np.ndarray, times: np.ndarray, texts: np.ndarray) -> dict[int, float]:
+    """Keys of the texts to fit on, with their weights; those of a pattern add up to its share of all texts.
+
+    Half of the sample is dealt by how often the patterns occur, half evenly.
+    Each pattern gives its first texts in the order of their hashes.
+    """
+    share = times / times.sum()
+    most = np.ceil(SAMPLE / 2 * (share + 1 / len(patterns)))
+    limit = np.minimum(1.0, (most + 5 * np.sqrt(most) + 5) / texts) * (1 << 30)  # holds that many texts almost surely
+    limits = distinct.sparkSession.createDataFrame(list(zip(patterns.tolist(), limit.tolist())), "pattern long, most double")
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 30))
+    near = distinct.join(F.broadcast(limits), "pattern").where(place <= F.col("most")).select("pattern", place, "key", "copies")
+    held: dict[int, list] = {}
+    for found, _, key, copies in sorted(map(tuple, near.collect())):
+        held.setdefault(found, []).append((key, copies))
+    weights = {}
+    for found, part, n in zip(patterns.tolist(), share.tolist(), most.astype(int).tolist()):
+        taken = held.get(found, [])[:n]
+        total = sum(copies for _, copies in taken)
+        weights |= {key: part * copies / total for key, copies in taken}
+    return weights
+
+
+def _logistic(x: np.ndarray, target: np.ndarray, weight: np.ndarray, rounds: int = 40) -> np.ndarray:
+    """Weights that fit soft labels, by Newton steps with a small penalty on byte pairs.
+
+    Votes bear next to no penalty.  So the mean score of the texts with a vote
+    is the mean of their labels, however rare the vote is.
+    """
+    weight = weight / weight.sum()
+    penalty = np.full(x.shape[1], 1e-9)
+    penalty[:BUCKETS] = 1e-4
+    weights = np.zeros(x.shape[1])
 
+    def loss(weights: np.ndarray) -> float:
+        z = x @ weights
+        return float(weight @ (np.logaddexp(0, z) - target * z) + penalty @ weights**2 / 2)
 
-def _logistic(x: np.ndarray, target: np.ndarray, rounds: int = 400) -> np.ndarray:
-    """Weights that fit soft labels, by gradient steps with momentum and a small penalty."""
-    order = np.lexsort((*x[:, :8].T, target))  # the same whatever order rows arrive in
-    x, target = x[order], target[order].astype(np.float32)
-    weights = np.zeros(x.shape[1], np.float32)  # like x, so that products need no copy of it
-    speed = np.zeros_like(weights)
+    now = loss(weights)
     for _ in range(rounds):
         found = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (found - target) / len(x) + 1e-4 * weights
-        speed = 0.9 * speed - 0.5 * slope
-        weights += speed
+        slope = x.T @ (weight * (found - target)) + penalty * weights
+        curve = (x * (weight * found * (1 - found))[:, None]).T @ x
+        curve[np.diag_indices_from(curve)] += penalty
+        step, size = np.linalg.solve(curve, slope), 1.0
+        while (then := loss(weights - size * step)) > now and size > 1e-4:
+            size /= 2
+        if then > now:
+            break
+        weights, gained, now = weights - size * step, now - then, then
+        if gained < 1e-9:
+            break
     return weights
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` with ``quality`` (0 to 1), ``weak_votes`` and ``accepted`` (at least 0.5).
 
-    A null text, or one without a word, has quality 0 and is not accepted.
+    A null text, one without a word and one with a vote for abuse have quality
+    0 and are not accepted.
     ``weak_votes`` names the labellers that voted against the text.  Kept
     columns with one of the new names are replaced.
     """
@@ -291,7 +339,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
 
         def compute(texts):
             voted = [votes(t or b"", model.abuse) for t in texts]
-            scores = np.array([model.score(t, v) if t and t.strip() else 0.0 for t, v in zip(texts, voted)])
+            judged = [t and t.strip() and v[_DECISIVE] != BAD for t, v in zip(texts, voted)]
+            scores = np.array([model.score(t, v) if j else 0.0 for t, v, j in zip(texts, voted, judged)])
             against = [[n for n, v in zip(LABELLERS, row) if v == BAD] for row in voted]
             return [scores, against, scores >= 0.5]
 

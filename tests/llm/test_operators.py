@@ -238,6 +238,17 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert all(accepted[: len(good)]) and not any(accepted[len(good) :])
 
 
+def test_rare_faults_are_rejected(spark, monkeypatch):
+    """One text with each fault among thousands of clean ones, far fewer than a uniform sample would show."""
+    monkeypatch.setattr(quality, "SAMPLE", 300)
+    bad = [prose(1, 60) + " you stupid moron, you idiot", prose(2, 60).replace(" ", " | "), prose(3, 60).replace(" ", "%%% ")]
+    docs = make_docs(spark, bad + [prose(k, 60) for k in range(10, 4010)] + [prose(5, 60)] * 2000)
+    model = quality.fit_quality(docs)
+    found = by_id(quality.judge_quality(docs, model, ["doc_id"]))
+    assert [found[i].accepted for i in range(3)] == [False] * 3 and found[0].weak_votes == ["abuse"]
+    assert all(found[i].accepted for i in range(3, len(found)))
+
+
 def test_languages_are_told_apart_and_strangers_rejected(spark):
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["ble", "ing", "sh", "ou"]}
     rng = random.Random(4)

@@ -7,7 +7,8 @@ of each pattern then labels the texts that train a hashed linear scorer, which
 also judges texts between the labellers' thresholds.
 
 The labeller for abuse is decisive: an abusive text is bad, whatever its form.
-It knows some English insults.  Where labelled texts are at hand it also learns
+It judges a text as a whole and by its worst passage, so that neither abuse in a long text is
+diluted nor a single harsh word in it decides.  It knows some English insults.  Where labelled texts are at hand it also learns
 the beginnings of words that abusive texts use, so that it works in every
 language of the corpus and finds inflected forms.
 
@@ -19,7 +20,6 @@ everything else is computed over all texts.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -45,12 +45,15 @@ ENTRIES = 1_000  # most word beginnings in the vocabulary
 TIMES_AS_FREQUENT = 8  # in abusive texts as in others, for a beginning to be listed
 ABUSIVE_TEXTS = 3  # fewest abusive texts with a listed beginning
 EVIDENCE = 4.0  # log likelihood ratio from which a text counts as abusive
+STRETCH = 50  # words of a passage that is judged by itself
+OF_MANY = 4.0  # more evidence that a passage needs, as a text has many
+STRONGEST = 4.5  # most that one word can add: enough in a short text only
+PER_WORD = 0.03  # least that each word speaks against abuse
 
 #: Words that mark a text as abusive.
 INSULTS = "clown disgusting idiot idiots loser moron morons pathetic scum stupid trash worthless".split()
+_INSULTS = frozenset(INSULTS)
 
-_INSULT = re.compile(rb"(?<![a-z])(?:" + "|".join(INSULTS).encode() + rb")(?![a-z])")
-_STEMS = [w.encode() for w in INSULTS]
 _KIND = np.zeros(256, np.int64)  # of a byte: 0 other symbol, 1 small letter, 2 capital, 3 digit, 4 blank, 5 punctuation
 _KIND[[*range(97, 123), *range(128, 256)]] = 1
 _KIND[65:91], _KIND[48:58], _KIND[[9, 10, 11, 12, 13, 32]] = 2, 3, 4
@@ -60,9 +63,13 @@ _KIND[[ord(c) for c in ".,;:'\"?!|-()"]] = 5
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
+def _words(text: bytes) -> list[str]:
+    return text.translate(_LETTERS).decode().lower().split()
+
+
 def beginnings(text: bytes) -> list[str]:
     """The first letters of every word of ``text``, in small letters."""
-    return [word[:BEGINNING] for word in text.translate(_LETTERS).decode().lower().split()]
+    return [word[:BEGINNING] for word in _words(text)]
 
 
 @dataclass
@@ -70,16 +77,26 @@ class AbusiveWords:
     """How strongly word beginnings speak for abuse, and how much each word speaks against it."""
 
     weights: dict[str, float] = field(default_factory=dict)
-    per_word: float = 0.0
+    per_word: float = PER_WORD
 
     def found_in(self, text: bytes) -> bool:
-        if any(word in text.lower() for word in _STEMS) and _INSULT.search(text.lower()):
+        """Whether the text as a whole, or any ``STRETCH`` words in a row, are abusive."""
+        words = _words(text)
+        hits = [(i, self._strength(w)) for i, w in enumerate(words) if w in _INSULTS or w[:BEGINNING] in self.weights]
+        if hits and sum(strength for _, strength in hits) - self.per_word * len(words) >= EVIDENCE:
             return True
-        if not self.weights:
-            return False
-        words = beginnings(text)
-        known = sum(self.weights[w] for w in words if w in self.weights)
-        return known - self.per_word * len(words) >= EVIDENCE
+        held, first = 0.0, 0
+        for i, strength in hits:
+            held += strength
+            while hits[first][0] <= i - STRETCH:
+                held -= hits[first][1]
+                first += 1
+            if held >= EVIDENCE + OF_MANY:
+                return True
+        return False
+
+    def _strength(self, word: str) -> float:
+        return STRONGEST if word in _INSULTS else min(STRONGEST, self.weights[word[:BEGINNING]])
 
 
 def learn_abusive_words(
@@ -109,8 +126,7 @@ def learn_abusive_words(
     often = {r.word: r.abusive / total.abusive for r in rows}
     ratio = {r.word: often[r.word] / ((r.other + 0.01) / total.other) for r in rows}
     listed = {w: float(np.log(x)) for w, x in ratio.items() if x >= TIMES_AS_FREQUENT}
-    # Half of what a wholly abusive text would hold: abuse may fill only part of a text.
-    return AbusiveWords(listed, sum(often[w] for w in listed) / 2)
+    return AbusiveWords(listed, max(PER_WORD, sum(often[w] for w in listed)))
 
 
 def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -224,6 +224,17 @@ def test_abusive_words_are_learned_from_labels(spark):
     assert not unlabelled.weights and unlabelled.found_in(b"You idiot.") and not unlabelled.found_in(b"")
 
 
+def test_abuse_is_found_by_stretches_of_long_texts():
+    """Made-up abuse: a passage in a long text counts, single harsh words far apart in one do not."""
+    learned = quality.AbusiveWords({"grob": 5.0}, 0.1)
+    passage = " grobnak w1 grobnil w2 grobs w3 "
+    assert learned.found_in((prose(1, 3000) + passage + prose(2, 3000)).encode())
+    for abuse in (learned, quality.AbusiveWords()):
+        assert abuse.found_in((prose(3, 3000) + " you stupid, worthless idiot " + prose(4, 3000)).encode())
+        assert not abuse.found_in(" ".join(f"{prose(k, 200)} the trash" for k in range(9)).encode())
+    assert not learned.found_in(" ".join(f"{prose(k, 200)} grobnak" for k in range(9)).encode())
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(2)
     word = lambda: "".join(rng.choices("abdeilmnorst", k=rng.randint(2, 9)))

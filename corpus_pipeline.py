@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from surfrank.llm.benchmark_overlap import decontaminate
 from surfrank.llm.language import in_known_languages
-from surfrank.llm.mixing import mix, topic_of
+from surfrank.llm.mixing import KEPT, mix, topic_of
 from surfrank.llm.near_documents import without_near_duplicates
 from surfrank.llm.quality import learn_abusive_words, of_good_quality
 from surfrank.plans.tables import load
@@ -41,7 +41,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample with flatter shares of sources; languages and topics keep theirs."""
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(F.col("text"))}
-    return mix(docs, keys, flatten=["source"]).where("sampled").drop("sampled")
+    return mix(docs, keys, flatten=["source"], budget=KEPT).where("sampled").drop("sampled")
 
 
 STAGES = [

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 CATEGORIES = 50
 OTHER = "(other)"
 FLATTEN = 0.5  # flattened targets: present shares to this power
+#: Share of all tokens that a flattened corpus keeps.  Scarce sources stay whole
+#: and the others fill up to it, so that no tiny source decides how much is kept.
+KEPT = 0.8
 
 
 def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 500, tolerance: float = 1e-9) -> np.ndarray:

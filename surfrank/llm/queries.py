@@ -107,4 +107,4 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sampling rate of every document for a mix with flatter shares of sources."""
     docs = load(spark, tables_dir, "documents")
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
-    return mixing.mix(docs, keys, flatten=["source"]).select("doc_id", "source", "lang", "tokens", "rate", "sampled")
+    return mixing.mix(docs, keys, flatten=["source"], budget=mixing.KEPT).select("doc_id", "source", "lang", "tokens", "rate", "sampled")

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from surfrank.llm import (
     benchmark_overlap as overlap,
     language,
@@ -310,6 +311,13 @@ def test_raking_meets_the_targets(spark):
     assert [taken[s] / sum(taken.values()) for s in ("s0", "s1", "s2")] == pytest.approx([0.6, 0.3, 0.1], abs=0.05)
 
 
+def test_a_tiny_source_does_not_shrink_the_corpus(spark):
+    rows = [(k, prose(k, 50), "en", f"s{k % 20}") for k in range(2000)] + [(2000, "w1 w2", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = [r.doc_id for r in corpus_pipeline.mixed(spark, docs, "").select("doc_id").collect()]
+    assert 2000 in kept and len(kept) == pytest.approx(0.8 * 2000, rel=0.05)
+
+
 def test_empty_tables_give_empty_results(spark, scratch_dir):
     docs = make_docs(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")

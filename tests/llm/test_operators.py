@@ -318,6 +318,29 @@ def test_a_tiny_source_does_not_shrink_the_corpus(spark):
     assert 2000 in kept and len(kept) == pytest.approx(0.8 * 2000, rel=0.05)
 
 
+@pytest.mark.parametrize("budget", [None, 0.6])
+def test_every_source_has_its_own_target(spark, monkeypatch, budget):
+    """Three large sources and 120 equally small ones, fitted in memory and by Spark."""
+    sources = [f"big{k % 3}" for k in range(600)] + [f"small{k}" for k in range(120)]
+    rows = [(k, "a b c d e", "xy"[k % 2], s) for k, s in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = []
+    for few in (1000, 0):
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        mixed = mixing.mix(docs, {"source": F.col("source")}, flatten=["source"], budget=budget)
+        found.append([r.rate for r in mixed.orderBy("doc_id").collect()])
+    assert found[0] == pytest.approx(found[1], rel=1e-4)
+    # 200 documents against one, flattened: the root of 200 times as much is kept.
+    big = 200**-0.5 if budget is None else (0.6 * 720 - 120) / 600
+    assert found[0] == pytest.approx([big] * 600 + [1.0] * 120, rel=1e-4)
+    both = {"source": F.col("source"), "lang": F.col("lang")}
+    monkeypatch.setattr(mixing, "FEW_CELLS", 1000)
+    near = by_id(mixing.mix(docs, both, {"lang": {"x": 0.7, "y": 0.3}}, budget=budget))
+    monkeypatch.setattr(mixing, "FEW_CELLS", 0)
+    far = by_id(mixing.mix(docs, both, {"lang": {"x": 0.7, "y": 0.3}}, budget=budget))
+    assert [near[k].rate for k in range(720)] == pytest.approx([far[k].rate for k in range(720)], abs=1e-3)
+
+
 def test_empty_tables_give_empty_results(spark, scratch_dir):
     docs = make_docs(spark, ["x"]).limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")

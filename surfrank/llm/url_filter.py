@@ -6,7 +6,7 @@ host, path segments form a tree: segments that vary (numbers, or more children
 of one node than ``MOST_CHILDREN``) become wildcards, and sibling branches are
 merged with their parent while their shares of blocked pages do not differ
 significantly.  The pages that rules judge are the labels.  A template is
-rejected when its smoothed share of blocked pages is high.
+rejected when it has blocked pages and its smoothed share of them is high.
 """
 
 from __future__ import annotations
@@ -117,7 +117,9 @@ def _verdicts(tree: DataFrame) -> DataFrame:
     """``host, template, rejected`` from the shares of blocked pages, smoothed from the host down.
 
     A branch whose share does not differ significantly from its parent's takes
-    the parent's share: it is merged with the siblings that do the same.
+    the parent's share: it is merged with the siblings that do the same.  A
+    template without a blocked page of its own cannot be compared with its
+    siblings; it is left out, which allows it.
     """
     nodes = tree.select(
         "host", "template", "labelled", "blocked", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level")
@@ -126,7 +128,7 @@ def _verdicts(tree: DataFrame) -> DataFrame:
         F.sum("labelled").alias("n"), F.sum("blocked").alias("b")
     )
     # A leaf's nodes from the root down, at most LEVELS + 2 of them, fold into one share.
-    leaves = tree.select("host", "template").distinct()
+    leaves = tree.where("blocked > 0").select("host", "template").distinct()
     steps = leaves.select("*", F.explode(F.sequence(F.lit(0), F.size("template"))).alias("level"))
     steps = steps.withColumn("node", F.slice("template", F.lit(1), F.col("level")))
     chain = (

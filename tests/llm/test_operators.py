@@ -298,6 +298,13 @@ def test_urls_follow_the_longest_rule_then_their_template(spark):
     assert all(r.verdict == "block" for r in ads) and found[len(rows) - 1].verdict == "allow"
 
 
+def test_a_blocked_branch_does_not_block_the_rest_of_a_large_host(spark):
+    urls = [f"http://big.test/{part}/{k}" for part in ("de", "en", "es") for k in range(60)] + ["http://big.test/de"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = by_id(url_filter.judge_urls(pages, [("block", "big.test/de/1"), ("block", "big.test/de/2"), ("block", "big.test/de/3")]), "page_id")
+    assert [found[k].verdict for k in range(len(urls))] == ["block"] * 60 + ["allow"] * 121
+
+
 def test_raking_meets_the_targets(spark):
     cells = np.random.default_rng(1).random((4, 3, 2)) + 0.1
     goals = [np.array([0.4, 0.3, 0.2, 0.1]), np.array([0.5, 0.25, 0.25]), np.array([0.7, 0.3])]

@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.llm import benchmark_overlap as overlap
-from surfrank.llm import language, mixing, near_documents, near_vectors, quality, suffix_tree, tokens, url_filter, web_archive
+from surfrank.llm import collocations, language, mixing, near_documents, near_vectors, quality, suffix_tree
+from surfrank.llm import token_files, tokens, url_filter, web_archive
 from surfrank.plans.tables import load
 from surfrank.session import new_run_dir
 
+#: Closes every document in files of token ids.
+END_OF_DOCUMENT = 1
+
 #: What the URL policy allows and blocks.
 URL_RULES = (
     ("allow", "org/"),
@@ -108,3 +112,16 @@ def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     keys = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic_of(F.col("text"))}
     return mixing.mix(docs, keys, flatten=["source"], budget=mixing.KEPT).select("doc_id", "source", "lang", "tokens", "rate", "sampled")
+
+
+def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of every document, read the files back and report place, length and checksum."""
+    folder = f"{new_run_dir(spark, 'token-files')}/tokens"
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_token_ids(load(spark, tables_dir, "documents"), file, folder, END_OF_DOCUMENT)
+    return token_files.with_checksum(token_files.read_token_ids(spark, folder))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(load(spark, tables_dir, "documents"))

@@ -8,10 +8,10 @@ of text ends there.  So no shorter phrase is ever counted in the texts.  A
 phrase all of whose flow goes on to one longer phrase lies on an unary path,
 and only the end of the path is reported.
 
-Most phrases are rare.  A first pass counts words and pairs of words by slots
-of a table of fixed size, and edges then stop before a pair whose slot is
-rare.  Such a pair is certainly rare itself, so frequent phrases keep their
-exact counts.
+Most phrases are rare.  Earlier passes count words, then pairs and triples of
+words by slots of a table of fixed size, and edges stop before a word, pair or
+triple whose slot is rare.  Such a phrase is certainly rare itself, so frequent
+phrases keep their exact counts.  Words outside all frequent pairs get no edge.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ from surfrank.session import new_run_dir, snapshot
 
 SLOTS = 1 << 27  # one bit each is sent to every task: 16 MB
 UNKNOWN = "und"
+SIFTED = 3  # words of the longest phrases that are counted by slots
 _STRETCH = 4 << 20  # bytes of text that are worked on together
+_PARTNER = 0x5851F42D4C957F2D  # sets these slots of words apart from their others
+_HELD = 400_000  # edges that a task adds up before it passes them on
 _BREAKS = ".,;:!?\n\v\f\r"
 #: A-Z become small, breaks between pieces a line feed, tabs a blank.
 _PLAIN = bytes.maketrans(
@@ -86,33 +89,53 @@ class _Words:
         piece = np.searchsorted(np.flatnonzero(raw == 10), begins)
         self.joined = np.append(piece[1:] == piece[:-1], False) if len(begins) else np.zeros(0, bool)
         own = np.array([zlib.crc32(w) for w in self.names.cast(pa.binary()).to_pylist()], np.uint64)
-        word = own[self.code] + (self.lang.astype(np.uint64) << np.uint64(32))
-        self.word_slot = _slot(word)
-        after = np.append(word[1:], np.uint64(0))[: len(word)]
-        self.pair_slot = _slot(mix(word) + after)
+        self.hash = own[self.code] + (self.lang.astype(np.uint64) << np.uint64(32))
 
+    def slots(self, size: int) -> np.ndarray:
+        """The slot of the ``size`` words from each word on."""
+        key = self.hash
+        for step in range(1, size):
+            key = mix(key) + _later(self.hash, step)
+        return (mix(key + np.uint64(size)) % np.uint64(SLOTS)).astype(np.int64)
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys + np.uint64(1)) % np.uint64(SLOTS)).astype(np.int64)
+    def whole(self, shorter: np.ndarray) -> np.ndarray:
+        """Where a phrase begins, if ``shorter`` marks the beginnings of those with one word less."""
+        return self.joined & shorter & _later(shorter, 1)
 
+    def partners(self, pairs: np.ndarray) -> np.ndarray:
+        """The slots that mark words of frequent pairs, one for each word that ``pairs`` finds in one."""
+        inside = pairs.copy()
+        inside[1:] |= pairs[:-1]
+        return self.partner_slots()[inside]
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for stretch in _stretches(batch):
-            words = _Words(*stretch)
-            slots, times = np.unique(np.concatenate((words.word_slot, words.pair_slot[words.joined])), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times)], names=["slot", "n"])
+    def partner_slots(self) -> np.ndarray:
+        return (mix(self.hash ^ np.uint64(_PARTNER)) % np.uint64(SLOTS)).astype(np.int64)
+
+    def listed(self, often: np.ndarray, size: int) -> list[np.ndarray]:
+        """For 1 to ``size`` words, where phrases begin none of whose parts has a rare slot."""
+        found: list[np.ndarray] = []
+        for n in range(1, size + 1):
+            frequent = _marked(often, self.slots(n))
+            found.append(frequent & self.whole(found[-1]) if found else frequent)
+        return found
+
+
+def _marked(often: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (often[slot >> 3] >> (slot & 7) & 1).astype(bool)
+
+
+def _later(values: np.ndarray, step: int) -> np.ndarray:
+    """The value ``step`` places on, 0 behind the end."""
+    return np.concatenate((values[step:], np.zeros(min(step, len(values)), values.dtype)))
 
 
 def _edges(words: _Words, often: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, pa.Array, int, np.ndarray]]:
     """Languages, phrases, number of words and counts of the edges of each length, then all words under ``""``."""
-    listed = lambda slot: (often[slot >> 3] >> (slot & 7) & 1).astype(bool)
-    goes_on = words.joined & listed(words.pair_slot)
-    length = listed(words.word_slot).astype(np.int64)
-    reach = length > 0
-    for step in range(1, longest):
-        reach = reach & np.append(goes_on[step - 1 :], np.zeros(step - 1, bool))[: len(reach)]
-        length += reach
+    begins = words.listed(often, min(SIFTED, longest))
+    while len(begins) < longest:
+        begins.append(words.whole(begins[-1]))
+    length = np.sum(begins, axis=0)
+    length[(length == 1) & ~_marked(often, words.partner_slots())] = 0
     base = max(1, len(words.names))
     for n in range(1, longest + 1):
         at = np.flatnonzero(length == n)
@@ -129,14 +152,49 @@ def _edges(words: _Words, often: np.ndarray, longest: int) -> Iterator[tuple[np.
     yield langs, pa.array([""] * len(langs)), 0, times
 
 
+def _frequent_slots(rows: DataFrame, least: int) -> np.ndarray:
+    """One bit for each slot, set if phrases of some length fall into it ``least`` times."""
+    often = np.zeros(SLOTS // 8, np.uint8)
+    for size in range(1, SIFTED + 1):
+        sent = rows.sparkSession.sparkContext.broadcast(often)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for stretch in _stretches(batch):
+                    words = _Words(*stretch)
+                    slots = words.slots(size)
+                    if size > 1:
+                        shorter = words.listed(sent.value, size - 1)[-1]
+                        slots = slots[words.whole(shorter)]
+                    if size == 3:
+                        slots = np.concatenate((slots, words.partners(shorter)))
+                    slots, times = np.unique(slots, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times)], names=["slot", "n"])
+
+        slots = rows.select("lang", "text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+        number = F.col("slot") + 1  # bitmap functions count from one
+        marks = slots.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(number).alias("bucket"))
+        marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).toArrow()
+        often = often.copy()
+        for bucket, bits in zip(marks.column("bucket").to_pylist(), marks.column("bits").to_pylist()):
+            often[(bucket - 1) * len(bits) : bucket * len(bits)] |= np.frombuffer(bits, np.uint8)
+    return often
+
+
+def _added_up(tables: list[pa.Table], key: list[str]) -> pa.Table:
+    found = pa.concat_tables(tables).group_by(key).aggregate([("n", "sum")])
+    return found.select([*key, "n_sum"]).rename_columns([*key, "n"]).combine_chunks()
+
+
 def _words_of(phrase: str, k: Column) -> Column:
     """The first ``k`` words of a phrase, or its last ones if ``k`` is negative."""
     return F.call_function("substring_index", F.col(phrase), F.lit(" "), k)
 
 
 def phrase_counts(docs: DataFrame, least: int, longest: int, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``lang, phrase, words, a``: every phrase of up to ``longest`` words that occurs ``least`` times in its language.
+    """``lang, phrase, words, a``: every phrase of 2 to ``longest`` words that occurs ``least`` times in its language.
 
+    Single words are counted if they stand in such a phrase.
     The row with the empty phrase (0 words) counts all words of a language.
     """
     spark = docs.sparkSession
@@ -145,23 +203,24 @@ def phrase_counts(docs: DataFrame, least: int, longest: int, text: str = "text",
     # Tasks tell languages apart by a number that is the same everywhere.
     rows = named.select("name", F.crc32(F.encode("name", "utf-8")).alias("lang"), "text")
 
-    slots = rows.select("lang", "text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    number = F.col("slot") + 1  # bitmap functions count from one
-    marks = slots.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(number).alias("bucket"))
-    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits")).toArrow()
-    often = np.zeros(SLOTS // 8, np.uint8)
-    for bucket, bits in zip(marks.column("bucket").to_pylist(), marks.column("bits").to_pylist()):
-        often[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    sent = spark.sparkContext.broadcast(often)
+    sent = spark.sparkContext.broadcast(_frequent_slots(rows, least))
+    key = ["lang", "phrase", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
         for batch in batches:
             names = dict(zip(batch.column("lang").to_pylist(), batch.column("name").to_pylist()))
             for stretch in _stretches(batch):
                 for langs, phrases, n, times in _edges(_Words(*stretch), sent.value, longest):
                     own = pa.array([names[code] for code in langs.tolist()], pa.string())
                     columns = [own, phrases, pa.array(np.full(len(times), n, np.int32)), pa.array(times)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+                    held.append(pa.table(columns, names=[*key, "n"]))
+                if sum(map(len, held)) > _HELD:
+                    held = [_added_up(held, key)]
+                    if len(held[0]) > _HELD // 2:
+                        yield from held.pop().to_batches()
+        if held:
+            yield from _added_up(held, key).to_batches()
 
     edges = rows.mapInArrow(run, "lang string, phrase string, words int, n long")
     edges = edges.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))

@@ -13,23 +13,24 @@ index, so a reader that asks for some documents skips the rest.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.llm.columns import slices, texts_of
+from surfrank.llm.columns import Texts, slices, texts_of
 
 ROW_GROUP = 16 << 20  # bytes
 PAGE = 128 << 10  # bytes
 CACHED_BYTES = 24 << 20  # text of the distinct pieces that a task remembers
-CACHED = 300_000  # and their number
+CACHED = 500_000  # and their number
+_AT_ONCE = 500  # words that are encoded in one text
 
 _IDS = "tokens.list.element"
 _LAYOUT = {
@@ -43,39 +44,82 @@ _LAYOUT = {
 }
 
 
+_SPACE, _POINT, _PLAIN = np.zeros((3, 256), bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_POINT[list(b".,;:!?")] = True  # a token of its own behind a letter or digit
+_PLAIN[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+
+
 class Encoder:
-    """Encodes whole texts with a tokenizer, each distinct piece between white space once."""
+    """Encodes whole texts with a tokenizer, each distinct piece of text once.
+
+    For tokenizers that look at the words between white space one by one, in
+    small letters, and take letters and punctuation apart.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, np.ndarray] = {}
-        self.held = 0
-
-    def _ids_of(self, pieces: list[str]) -> list[np.ndarray]:
-        if self.held > CACHED_BYTES or len(self.known) > CACHED:
-            self.known, self.held = {}, 0
-        new = [p for p in pieces if p not in self.known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, np.int32)
-        self.held += sum(map(len, new))
-        return [self.known[p] for p in pieces]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        if not suffix:
+            raise ValueError("the tokenizer does not mark the ends of words")
+        vocab = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocab.values()) + 1, bool)
+        self.closes[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start an empty store: the number of every known piece, and where its ids lie in one long array."""
+        self.known: dict[str, int] = {}
+        self.text_held = 0
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, pieces: list[str]) -> list[int]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [e.ids for e in found]
+
+    def _learn(self, pieces: list[str]) -> None:
+        # A word of plain letters ends where a token closes it, so many are encoded in one go.
+        plain = [p for p in pieces if p.isalpha() and max(p) <= "ÿ"]
+        rows = [" ".join(plain[i : i + _AT_ONCE]) for i in range(0, len(plain), _AT_ONCE)]
+        ids = np.array([i for row in self._encode(rows) for i in row], np.int32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(plain):
+            raise ValueError("the tokenizer does not close every word")
+        others = [p for p in pieces if not (p.isalpha() and max(p) <= "ÿ")]
+        made = self._encode(others)
+        sizes = np.cumsum([len(m) for m in made], dtype=np.int64)
+        self.known.update(zip([*plain, *others], range(len(self.known), len(self.known) + len(pieces))))
+        before = len(self.ids)
+        self.ids = np.concatenate((self.ids, ids, np.array([i for m in made for i in m], np.int32)))
+        self.ends = np.concatenate((self.ends, before + ends, before + len(ids) + sizes))
+        self.text_held += sum(map(len, pieces))
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and how many each text has; null counts as empty."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        coded = split.flatten().dictionary_encode()
-        pieces = self._ids_of(coded.dictionary.to_pylist())
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        which = coded.indices.to_numpy()
-        size = sizes[which]
-        ends = np.cumsum(size)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[which] - (ends - size), size)
-        ids = np.concatenate(pieces)[at] if pieces else np.zeros(0, np.int32)
-        upto = np.concatenate(([0], ends))[np.asarray(split.offsets) - split.offsets[0].as_py()]
-        return ids, np.diff(upto)
+        joined = b"\n".join(t or b"" for t in texts)
+        if b"<" not in joined:  # which may begin a special token
+            joined = joined.lower()
+        raw = np.frombuffer(joined, np.uint8)
+        solid = ~_SPACE[raw]
+        cut = solid.copy()
+        cut[1:] &= ~solid[:-1] | (_POINT[raw[1:]] & _PLAIN[raw[:-1]])
+        begins = np.flatnonzero(cut)
+        offsets = np.append(np.cumsum(solid)[begins] - 1, np.count_nonzero(solid)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(raw[solid])]
+        coded = pa.Array.from_buffers(pa.string(), len(begins), buffers).dictionary_encode()
+
+        pieces = coded.dictionary.to_pylist()
+        if self.text_held > CACHED_BYTES or len(self.known) > CACHED:
+            self._forget()
+        self._learn([p for p in pieces if p not in self.known])
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+        starts, size = self.ends[number], self.ends[number + 1] - self.ends[number]
+        upto = np.concatenate(([0], np.cumsum(size)))
+        at = np.arange(upto[-1]) + np.repeat(starts - upto[:-1], size)
+        text_ends = np.cumsum([len(t or b"") + 1 for t in texts])
+        return self.ids[at], np.diff(upto[np.searchsorted(begins, text_ends)], prepend=0)
 
 
 def write_token_ids(
@@ -104,9 +148,9 @@ def write_token_ids(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, place = Encoder(sent.value), TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").cast(pa.large_string())
-            for begin, end in slices(texts_of(texts)):
-                ids, sizes = encoder.encode(texts.slice(begin, end - begin))
+            texts = texts_of(batch.column("text"))
+            for begin, end in slices(texts):
+                ids, sizes = encoder.encode(texts[begin:end])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 sizes = sizes + 1
                 offsets = np.concatenate(([0], np.cumsum(sizes)))

@@ -8,8 +8,10 @@ the other.  They are found with an index of variable-length grams:
   beginnings so get longer grams and their lists stay short.
 * A gram ends where its own letters say so, hence one edit changes only the
   grams that lie over it.  Of two grams that do not overlap, one edit affects
-  one at most.  So it is enough to merge the lists of the two such grams with
-  the shortest lists expected, and to verify the words found in them.
+  one at most: the first one and all before it stay as they are, or the second
+  one and all behind it.  So lists are divided by what stands on one side of a
+  gram, the two with the fewest words expected are merged, and the words found
+  in them are verified.
 
 Which grams the dictionary holds decides how long the lists are, never which
 pairs are found.
@@ -17,6 +19,8 @@ pairs are found.
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -114,15 +118,15 @@ def near_words(words: DataFrame) -> DataFrame:
 
         return run
 
-    schema = "word string, n long, gram string, letters int, place int, most int"
+    schema = "word string, n long, gram string, letters int, place int, most int, side long"
     index = words.select("word", "n").mapInArrow(rows(False), schema).withColumnsRenamed({"word": "b", "n": "b_n"})
     asked = words.select("word", "n").mapInArrow(rows(True), schema).withColumnsRenamed({"word": "a", "n": "a_n"})
-    found = asked.join(index, ["gram", "letters", "place", "most"])
+    found = asked.join(index, ["gram", "letters", "place", "most", "side"])
     once = (F.char_length("a") < F.col("letters")) | (F.col("a") < F.col("b"))
     return found.where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
 
 
-_KINDS = {"word": pa.string(), "n": pa.int64(), "gram": pa.string(), "letters": pa.int32(), "place": pa.int32(), "most": pa.int32()}
+_KINDS = {"word": pa.string(), "n": pa.int64(), "gram": pa.string(), "letters": pa.int32(), "place": pa.int32(), "most": pa.int32(), "side": pa.int64()}
 
 
 def _most(letters: int) -> int:
@@ -153,26 +157,38 @@ def grams_of(word: str, most: int, common: dict[str, int]) -> list[str]:
     return grams
 
 
+def _sides(word: str) -> tuple[list[int], list[int]]:
+    """For each place, a checksum of the letters before it, and one of those from it on."""
+    before, behind = [0], [1 << 32]
+    for letter in word:
+        before.append(zlib.crc32(letter.encode(), before[-1]))
+    for letter in reversed(word):
+        behind.append(zlib.crc32(letter.encode(), behind[-1] & 0xFFFFFFFF) | 1 << 32)
+    return before, behind[::-1]
+
+
 def _lists_to_enter(word: str, common: dict[str, int]) -> Iterator[tuple]:
     """The lists a word stands in, for words as long as itself or one letter shorter to find it."""
+    before, behind = _sides(word)
     for most in {_most(len(word)), _most(len(word) - 1)}:
         for place, gram in enumerate(grams_of(word, most, common)):
-            yield gram, len(word), place, most
+            yield gram, len(word), place, most, before[place]
+            yield gram, len(word), place, most, behind[min(place + len(gram), len(word))]
 
 
 def _lists_to_read(word: str, common: dict[str, int]) -> Iterator[tuple]:
     """The lists that hold every near word of the same length or one letter longer."""
-    most = _most(len(word))
+    most, size = _most(len(word)), len(word)
     grams = grams_of(word, most, common)
+    before, behind = _sides(word)
     expected = [min(common.get(part, COMMON) for part in (g[:-1], g[1:], g)) for g in grams]
-    # The cheapest gram from each place on, to pair every gram with one behind it.
-    behind = [len(word)] * (len(word) + LONGEST + 1)
-    for i in range(len(word) - 1, -1, -1):
-        later = behind[i + 1]
-        behind[i] = i if later == len(word) or expected[i] < expected[later] else later
-    pairs = ((i, behind[i + len(g)]) for i, g in enumerate(grams))
-    chosen = min((p for p in pairs if p[1] < len(word)), key=lambda p: expected[p[0]] + expected[p[1]])
-    for place in chosen:
-        yield grams[place], len(word), place, most
-        yield grams[place], len(word) + 1, place, most
-        yield grams[place], len(word) + 1, place + 1, most
+    first = [math.log(n) - i for i, n in enumerate(expected)]  # each letter beside a gram makes its list shorter
+    second = [math.log(n) - max(0, size - i - len(g)) for i, (n, g) in enumerate(zip(expected, grams))]
+    best = list(range(size))  # from each place on
+    for i in range(size - 2, -1, -1):
+        best[i] = min(i, best[i + 1], key=second.__getitem__)
+    pairs = ((i, best[i + len(g)]) for i, g in enumerate(grams) if i + len(g) < size)
+    i, j = min(pairs, key=lambda p: max(first[p[0]], second[p[1]]))
+    for longer in (0, 1):
+        yield grams[i], size + longer, i, most, before[i]
+        yield grams[j], size + longer, j + longer, most, behind[min(j + len(grams[j]), size)]

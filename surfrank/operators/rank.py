@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Optional
 
 from pyspark import StorageLevel
@@ -221,6 +221,24 @@ def number_graph(
     return NumberedGraph(names, edges, splits, n_parts, edge_count, int(counted.get["pages"]), merged_path)
 
 
+def reverse(g: NumberedGraph) -> NumberedGraph:
+    """The same pages with every link turned round, laid out in the same way.
+
+    Release it before ``g``, whose edges it is built from.
+    """
+    per_part = max(1, math.ceil(g.edge_count / g.partitions))
+    turned = g.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "share")
+    parts = F.ceil(F.col("count") / F.lit(per_part)).cast("int")
+    hot = turned.groupBy("src").count().where(F.col("count") > per_part).select("src", parts).collect()  # fewer than partitions
+    splits = g.names.sparkSession.createDataFrame([tuple(r) for r in hot], "src bigint, splits int")
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce("splits", F.lit(1))).cast("int").alias("salt")
+    edges = turned.join(F.broadcast(splits), "src", "left").select("src", salt, "dst", "share")
+    edges = edges.repartition(g.partitions, "src", "salt").sortWithinPartitions("src", "salt")
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    edges.count()
+    return replace(g, edges=edges, splits=splits)
+
+
 def number_edges(
     edges: DataFrame,
     src: str = "src",

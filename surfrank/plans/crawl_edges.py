@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from surfrank.operators import edges as E
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
-from surfrank.operators import reach
+from surfrank.operators import reach, regions, related
 from surfrank.operators import walks as W
 from surfrank.plans import jobs
 from surfrank.plans.tables import link_edges
@@ -109,6 +109,16 @@ def rank_edges_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "prune").ranks
 
 
+def bow_tie_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's place in the web: core, leading into it, reached from it, or apart."""
+    return regions.bow_tie_regions(link_edges(spark, tables_dir))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten link targets most alike to each in who links to them."""
+    return related.related_pages(link_edges(spark, tables_dir))
+
+
 def host_rank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep-mode rank collected per web host."""
     return E.host_rank_totals(rank_edges_keep(spark, tables_dir))

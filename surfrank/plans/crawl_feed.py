@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from surfrank.operators import feed as FD
 from surfrank.operators import rank as R
+from surfrank.operators import update as U
 from surfrank.plans.sql_text import keep_steps_sql
 from surfrank.plans.tables import adjacency_feed
 from surfrank.session import new_run_dir, snapshot
@@ -48,6 +49,14 @@ def rank_delta_between_crawls(spark: SparkSession, tables_dir: str, as_of: str =
     return both.select("page", "before_rank", "after_rank", change.alias("change"))
 
 
+def rank_update(spark: SparkSession, tables_dir: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+    """Exact ranks of the current lists, from those saved at ``as_of`` and the crawls since then."""
+    feed = adjacency_feed(spark, tables_dir)
+    saved = U.update_ranks(spark, U.SavedRanks(), FD.current_adjacency(feed, as_of))
+    since = feed.where(F.col("crawled_at") > F.lit(as_of).cast("timestamp"))
+    return U.current_ranks(spark, U.update_ranks(spark, saved, FD.current_adjacency(since)))
+
+
 def crawl_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages still to be fetched, written in order of rank, pages without a rank last."""
     waiting = FD.crawl_queue(adjacency_feed(spark, tables_dir), rank_feed_current(spark, tables_dir))

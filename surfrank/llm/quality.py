@@ -9,8 +9,9 @@ also judges texts between the labellers' thresholds.
 The labeller for abuse is decisive: an abusive text is bad, whatever its form.
 It judges a text as a whole and by its worst passage, so that neither abuse in a long text is
 diluted nor a single harsh word in it decides.  It knows some English insults.  Where labelled texts are at hand it also learns
-the beginnings of words that abusive texts use, so that it works in every
-language of the corpus and finds inflected forms.
+the words that abusive texts use and others hardly do, so that it works in
+every language of the corpus.  A beginning of words stands for all words with
+it only if abusive texts use several: "worthless" says nothing about "worth".
 
 The scorer is fitted on about ``SAMPLE`` distinct texts, drawn from every vote
 pattern and weighted by how often the patterns occur, so that rare faults are
@@ -40,10 +41,12 @@ MISSED = 0.1  # most texts with its own fault that a labeller does not vote agai
 GOOD, BAD, NONE = 1, 2, 0
 
 LABELLED = 20_000  # labelled texts that the abusive vocabulary is learned from
-BEGINNING = 4  # letters of a word that are looked at
-ENTRIES = 1_000  # most word beginnings in the vocabulary
-TIMES_AS_FREQUENT = 8  # in abusive texts as in others, for a beginning to be listed
-ABUSIVE_TEXTS = 3  # fewest abusive texts with a listed beginning
+STEM = 5  # letters of the beginnings that may stand for words
+FORMS = 3  # fewest words of abusive texts with a listed beginning
+ENTRIES = 1_000  # most words and beginnings in the vocabulary
+TIMES_AS_FREQUENT = 8  # in abusive texts as in others, for a word to be listed
+ABUSIVE_TEXTS = 3  # fewest abusive texts with a listed word
+ABUSIVE_SHARE = 0.01  # and least share of them, so that no word is listed by chance
 EVIDENCE = 4.0  # log likelihood ratio from which a text counts as abusive
 STRETCH = 50  # words of a passage that is judged by itself
 OF_MANY = 4.0  # more evidence that a passage needs, as a text has many
@@ -67,14 +70,16 @@ def _words(text: bytes) -> list[str]:
     return text.translate(_LETTERS).decode().lower().split()
 
 
-def beginnings(text: bytes) -> list[str]:
-    """The first letters of every word of ``text``, in small letters."""
-    return [word[:BEGINNING] for word in _words(text)]
+def _stem(word: str) -> str:
+    return word[:STEM] + "*"
 
 
 @dataclass
 class AbusiveWords:
-    """How strongly word beginnings speak for abuse, and how much each word speaks against it."""
+    """How strongly words speak for abuse, and how much each word of a text speaks against it.
+
+    A beginning of words ends in ``*``.
+    """
 
     weights: dict[str, float] = field(default_factory=dict)
     per_word: float = PER_WORD
@@ -82,7 +87,7 @@ class AbusiveWords:
     def found_in(self, text: bytes) -> bool:
         """Whether the text as a whole, or any ``STRETCH`` words in a row, are abusive."""
         words = _words(text)
-        hits = [(i, self._strength(w)) for i, w in enumerate(words) if w in _INSULTS or w[:BEGINNING] in self.weights]
+        hits = [(i, self._strength(w)) for i, w in enumerate(words) if w in _INSULTS or w in self.weights or _stem(w) in self.weights]
         if hits and sum(strength for _, strength in hits) - self.per_word * len(words) >= EVIDENCE:
             return True
         held, first = 0.0, 0
@@ -96,13 +101,13 @@ class AbusiveWords:
         return False
 
     def _strength(self, word: str) -> float:
-        return STRONGEST if word in _INSULTS else min(STRONGEST, self.weights[word[:BEGINNING]])
+        return STRONGEST if word in _INSULTS else min(STRONGEST, max(self.weights.get(word, 0.0), self.weights.get(_stem(word), 0.0)))
 
 
 def learn_abusive_words(
     docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
 ) -> AbusiveWords:
-    """The word beginnings that set abusive texts apart, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
+    """The words that set abusive texts apart, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
     A document counts as abusive if any of its labels says so; null ids and
     null labels are ignored.  Only the drawn labels are sent to the tasks, and
@@ -114,27 +119,34 @@ def learn_abusive_words(
     drawn = drawn.groupBy("id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where("text is not null")
     counted = texts.join(F.broadcast(drawn), "id").select("toxic", "text").mapInArrow(
-        _count_beginnings, "word string, abusive double, other double, texts long"
+        _count_words, "word string, abusive double, other double, texts long"
     )
     sums = counted.groupBy("word").agg(F.sum("abusive").alias("abusive"), F.sum("other").alias("other"), F.sum("texts").alias("texts"))
+    long = F.char_length("word") >= STEM
+    stems = sums.where(long & (F.col("texts") > 0)).groupBy(F.concat(F.substring("word", 1, STEM), F.lit("*")).alias("stem")).agg(F.count("*").alias("forms"))
+    stems = stems.where(F.col("forms") >= FORMS)
+    word_stem = F.when(long, F.concat(F.substring("word", 1, STEM), F.lit("*")))
+    sums = sums.join(stems, word_stem == F.col("stem"), "left").groupBy(F.coalesce("stem", "word").alias("word"))
+    sums = sums.agg(*[F.sum(c).alias(c) for c in ("abusive", "other", "texts")])
     sums = sums.where(F.col("texts") >= ABUSIVE_TEXTS)
     every = F.col("word") == ""  # its sums are the numbers of texts
     rows = sums.orderBy(F.desc(every), F.desc(F.col("abusive") / (F.col("other") + 0.01)), "word").limit(ENTRIES + 1).collect()
     if not rows or rows[0].word or not rows[0].other:
         return AbusiveWords()
     total, *rows = rows
+    rows = [r for r in rows if r.texts >= ABUSIVE_SHARE * total.texts]
     often = {r.word: r.abusive / total.abusive for r in rows}
     ratio = {r.word: often[r.word] / ((r.other + 0.01) / total.other) for r in rows}
     listed = {w: float(np.log(x)) for w, x in ratio.items() if x >= TIMES_AS_FREQUENT}
     return AbusiveWords(listed, max(PER_WORD, sum(often[w] for w in listed)))
 
 
-def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each beginning's summed shares of the words of abusive and other texts; all words under ``""``."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word's summed shares of the words of abusive and other texts; all words under ``""``."""
     for batch in batches:
         shares, texts = (Counter(), Counter()), Counter()
         for toxic, text in zip(batch.column("toxic").to_pylist(), texts_of(batch.column("text"))):
-            words = Counter(beginnings(text))
+            words = Counter(_words(text))
             n = words.total()
             if n:
                 words[""] = n

@@ -219,7 +219,7 @@ def test_abusive_words_are_learned_from_labels(spark):
     docs = spark.createDataFrame([*rows, (None, None), (500, None), (501, "")], "doc_id long, text string")
     table = spark.createDataFrame([*labels, (None, 1), (3, None), (500, 1), (999, 0)], "doc_id long, toxic int")
     abuse = quality.learn_abusive_words(docs, table)
-    assert set(abuse.weights) == {"grob"}
+    assert set(abuse.weights) == {"grobn*"}
     assert all(abuse.found_in(text.encode()) == (i % 4 == 0) for i, text in rows)
     unlabelled = quality.learn_abusive_words(docs, table.where("false"))
     assert not unlabelled.weights and unlabelled.found_in(b"You idiot.") and not unlabelled.found_in(b"")
@@ -227,8 +227,8 @@ def test_abusive_words_are_learned_from_labels(spark):
 
 def test_abuse_is_found_by_stretches_of_long_texts():
     """Made-up abuse: a passage in a long text counts, single harsh words far apart in one do not."""
-    learned = quality.AbusiveWords({"grob": 5.0}, 0.1)
-    passage = " grobnak w1 grobnil w2 grobs w3 "
+    learned = quality.AbusiveWords({"grobn*": 5.0}, 0.1)
+    passage = " grobnak w1 grobnil w2 grobnus w3 "
     assert learned.found_in((prose(1, 3000) + passage + prose(2, 3000)).encode())
     for abuse in (learned, quality.AbusiveWords()):
         assert abuse.found_in((prose(3, 3000) + " you stupid, worthless idiot " + prose(4, 3000)).encode())
@@ -366,3 +366,16 @@ def test_empty_tables_give_empty_results(spark, scratch_dir):
         web_archive.captures(spark, os.path.join(scratch_dir, "warc")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_that_resemble_abuse_are_clean(spark):
+    """Labelled made-up texts teach insults; words that only begin like them stay clean."""
+    insults = ["pathetic", "worthless", "loser", "idiot"]
+    texts = [f"{prose(k, 30)} {' '.join(random.Random(k).choices([*insults, 'bläffa', 'bläffig', 'bläffte', 'bläffheit'], k=6))}" for k in range(60)]
+    texts += [prose(100 + k, 40) for k in range(200)]
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(len(texts))], "doc_id long, toxic long")
+    abuse = quality.learn_abusive_words(make_docs(spark, texts), labels)
+    assert all(abuse.found_in(t.encode()) for t in texts[:60]) and not any(abuse.found_in(t.encode()) for t in texts[60:])
+    clean = ["Follow the path to the lake.", "It is worth it, so do not lose the idiom.", "A path is worth more than what we lose by an idiom. " * 500]
+    assert not any(abuse.found_in(t.encode()) for t in clean)
+    assert abuse.found_in("Was für ein bläffender bläffling".encode())

@@ -75,9 +75,11 @@ class Encoder:
         self.text_held = 0
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
-    def _encode(self, pieces: list[str]) -> list[int]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [e.ids for e in found]
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        ids: list[list[int]] = []
+        for i in range(0, len(pieces), 100):  # the tokenizer's own results take much more memory than the ids
+            ids.extend(e.ids for e in self.tokenizer.encode_batch_fast(pieces[i : i + 100], add_special_tokens=False))
+        return ids
 
     def _learn(self, pieces: list[str]) -> None:
         # A word of plain letters ends where a token closes it, so many are encoded in one go.
@@ -149,7 +151,7 @@ def write_token_ids(
         encoder, part, place = Encoder(sent.value), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = texts_of(batch.column("text"))
-            for begin, end in slices(texts):
+            for begin, end in slices(texts, 1 << 20):
                 ids, sizes = encoder.encode(texts[begin:end])
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 sizes = sizes + 1

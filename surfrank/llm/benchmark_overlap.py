@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.llm.columns import annotate, free_name
+from surfrank.llm.columns import annotate, free_name, put_back, set_apart
 from surfrank.session import new_run_dir, snapshot
 
 WINDOW = 13
@@ -201,7 +201,7 @@ def benchmark_overlap(
         passes += 1
     if passes > 1:
         result = result.withColumn("spans", _merged(F.col("spans")))
-    return result.select(*[c for c in keep if c.lower() not in ("n_words", "spans", "items")], "n_words", "spans", "items")
+    return result.select(*[f"`{c}`" for c in keep if c.lower() not in ("n_words", "spans", "items")], "n_words", "spans", "items")
 
 
 def _merged(spans):
@@ -234,14 +234,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, longest: int | None = N
     With ``longest``, hit stretches of more than that many words are also cut
     out of the documents that remain.  All other texts stay as they are.
     """
-    held = docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns})
+    held = set_apart(docs)
     found = benchmark_overlap(held, benchmark, held.columns, f"doc_{text}")
     found = found.where(~is_contaminated(hit_words(), F.col("n_words")))
     if longest is not None:
         cut = F.udf(lambda t, spans: cut_spans(t, spans, longest), "string")
         some = F.exists("spans", lambda s: s["end"] - s["begin"] > longest)
         found = found.withColumn(f"doc_{text}", F.when(some, cut(f"doc_{text}", "spans")).otherwise(F.col(f"doc_{text}")))
-    return found.select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
+    return put_back(found, docs.columns)
 
 
 def cut_spans(text: str | None, spans, longest: int) -> str | None:

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Texts = list  # of bytes, or None for a null text
@@ -32,6 +33,16 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return name
 
 
+def set_apart(df: DataFrame, prefix: str = "doc_") -> DataFrame:
+    """``df`` with every column renamed at once, so that no new column can clash with one of them."""
+    return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns])
+
+
+def put_back(df: DataFrame, columns: Sequence[str], prefix: str = "doc_") -> DataFrame:
+    """The columns that ``set_apart`` renamed, under their own names."""
+    return df.select(*[F.col(f"`{prefix}{c}`").alias(c) for c in columns])
+
+
 def slices(texts: Texts, most_bytes: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold about ``most_bytes`` of text each (one row at least)."""
     begin = size = 0
@@ -63,16 +74,17 @@ def annotate(
     kinds = [_arrow_type(f.dataType) for f in fields]
     names = [*keep, *(f.name for f in fields)]
 
+    wanted = list(dict.fromkeys([*keep, text]))
+    place = {c: i for i, c in enumerate(wanted)}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            texts = texts_of(batch.column(batch.schema.get_field_index(text)))
-            added = [pa.array(v, kind) for v, kind in zip(compute(texts), kinds)]
-            kept = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-            yield pa.RecordBatch.from_arrays([*kept, *added], names=names)
+            added = [pa.array(v, kind) for v, kind in zip(compute(texts_of(batch.column(place[text]))), kinds)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(place[c]) for c in keep), *added], names=names)
 
-    wanted = list(dict.fromkeys([*keep, text]))
-    return df.select(*[df[f"`{c}`"] for c in wanted]).mapInArrow(run, schema)
+    # Numbered names, because Python functions over a table take no names with dots.
+    return df.select(*[df[f"`{c}`"].alias(f"c{i}") for i, c in enumerate(wanted)]).mapInArrow(run, schema)
 
 
 def _arrow_type(kind: T.DataType) -> pa.DataType:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.llm.columns import annotate, texts_of
+from surfrank.llm.columns import annotate, put_back, set_apart, texts_of
 
 DIMENSIONS = 1 << 12
 SAMPLE = 600
@@ -165,9 +165,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str], t
 
 def in_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """``docs`` without the texts that are rejected; the model is learned from ``docs`` itself."""
-    held = docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns})
+    held = set_apart(docs)
     found = identify_languages(held, fit_languages(docs, text, lang), held.columns, f"doc_{text}")
-    return found.where("accepted").select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
+    return put_back(found.where("accepted"), docs.columns)
 
 
 def held_out(doc_id: str, parts: int, part: int = 2) -> Column:

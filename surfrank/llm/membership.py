@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surfrank.llm.columns import free_name
+
 #: Bits of all bitmaps together (8 MB); ids beyond that only make the test less selective.
 BITS = 1 << 26
 
@@ -20,13 +22,14 @@ def split_by_membership(df: DataFrame, key: str, ids: DataFrame) -> tuple[DataFr
     ``ids`` has one column.  A null key is in no list.
     """
     slot = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(BITS))
+    bucket, bits = free_name(df, "_bucket"), free_name(df, "_bits")
     listed = ids.select(F.col(ids.columns[0]).alias("id")).where("id is not null")
-    marks = listed.groupBy(F.bitmap_bucket_number(slot("id")).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias("_bits")
+    marks = listed.groupBy(F.bitmap_bucket_number(slot("id")).alias(bucket)).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("id"))).alias(bits)
     )
     own = slot(f"`{key}`")
-    marked = df.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col("_bucket"), "left")
-    likely = F.coalesce(df[f"`{key}`"].isNotNull() & _bit(F.col("_bits"), F.bitmap_bit_position(own)), F.lit(False))
+    marked = df.join(F.broadcast(marks), F.bitmap_bucket_number(own) == F.col(bucket), "left")
+    likely = F.coalesce(df[f"`{key}`"].isNotNull() & _bit(F.col(bits), F.bitmap_bit_position(own)), F.lit(False))
     columns = [df[f"`{c}`"] for c in df.columns]
     return marked.where(likely).select(columns), marked.where(~likely).select(columns)
 

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from surfrank.llm.columns import free_name
 from surfrank.session import discard, new_run_dir, snapshot
 
 FEW_CELLS = 200_000
@@ -102,7 +103,7 @@ def mix(
     id and text, so repeated rows fare alike.  Columns of ``docs`` with one of
     the new names are replaced.
     """
-    named = {f"_key_{i}": F.coalesce(key.cast("string"), F.lit("")) for i, key in enumerate(keys.values())}
+    named = {free_name(docs, f"_key_{i}"): F.coalesce(key.cast("string"), F.lit("")) for i, key in enumerate(keys.values())}
     tokens = F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long")
     rows = docs.withColumns({**named, "tokens": tokens})
     run_dir = new_run_dir(docs.sparkSession, "mixing")
@@ -110,10 +111,12 @@ def mix(
     goals = [((targets or {}).get(name), FLATTEN if name in flatten else 1.0) for name in keys]
     few = cells.count() <= FEW_CELLS
     rated = (_rates_in_memory if few else _rates_by_spark)(cells, list(named), goals, budget, run_dir)
+    fitted = free_name(docs, "_rate")
+    rated = rated.withColumnRenamed("_rate", fitted)
     joined = rows.join(F.broadcast(rated) if few else rated, list(named), "left")
-    rate = F.coalesce("_rate", F.lit(0.0))
+    rate = F.coalesce(fitted, F.lit(0.0))
     chance = F.pmod(F.xxhash64(doc_id, text, F.lit(11)), F.lit(1 << 30)) / float(1 << 30)
-    keep = [c for c in docs.columns if c.lower() not in ("tokens", "rate", "sampled")]
+    keep = [f"`{c}`" for c in docs.columns if c.lower() not in ("tokens", "rate", "sampled")]
     return joined.select(*keep, "tokens", rate.alias("rate"), (chance < rate).alias("sampled"))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from surfrank.llm.columns import annotate, texts_of
+from surfrank.llm.columns import annotate, put_back, set_apart, texts_of
 from surfrank.session import new_run_dir, snapshot
 
 SAMPLE = 6_000
@@ -379,6 +379,6 @@ def judge_quality(docs: DataFrame, model: QualityModel, keep: list[str], text: s
 
 def of_good_quality(docs: DataFrame, text: str = "text", abuse: AbusiveWords | None = None) -> DataFrame:
     """``docs`` without the texts that the classifier, learned from ``docs``, rejects."""
-    held = docs.withColumnsRenamed({c: f"doc_{c}" for c in docs.columns})
+    held = set_apart(docs)
     found = judge_quality(held, fit_quality(docs, text, abuse), held.columns, f"doc_{text}")
-    return found.where("accepted").select(*[F.col(f"doc_{c}").alias(c) for c in docs.columns])
+    return put_back(found.where("accepted"), docs.columns)

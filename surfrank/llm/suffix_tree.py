@@ -1,43 +1,47 @@
 """Language-model scores from a probabilistic suffix tree over words.
 
 The root of the tree is the distribution of all words.  A deeper node is a
-context of one or two words before the next one.  A context is retained if it
-is frequent and its next words diverge from what its parent (the context
-without its first word) predicts.  A text is scored by the longest suffix of
-what came before each word that is a node.
-
-The root grows with the corpus and stays a table: counts of the ``SYMBOLS``
-most frequent words go to every task, those of all other words are joined.
-Contexts must make up a share of the corpus and next words a share of their
-context, so the rest of the tree is bounded whatever the corpus size, and is
-sent to the tasks.
-
-Texts are read twice: to count their words, and to turn them into symbol
-numbers, on which the contexts are counted and scored.
+context of up to ``DEPTH`` words before the next one.  A context is retained if
+its next words diverge from what its parent (the context without its first
+word) predicts.  A text is scored by the longest suffix of what came before
+each word that is a node.
+
+Runs of words that occur ``LEAST`` times are candidates, whatever the corpus
+size, so the tree grows with the corpus.  It is a table and never sent whole.
+A node changes the log-probability of what follows it by a fixed amount, and so
+does each of its own next words.  So a tree is one weight for every run of
+words, and a text's score is its score under the root plus the weights of all
+runs in it: descending to the longest node adds up the same terms.
+
+Runs are named by 64-bit hashes.  Tasks keep bitmaps of a fixed size that tell
+which runs are certainly not in a table; a fuller bitmap lets more runs through
+to the join and changes no result.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surfrank.llm.columns import slices, texts_of
+from surfrank.llm.columns import Texts, mix, slices, texts_of, word_hashes
+from surfrank.llm.groups import map_groups
 from surfrank.session import new_run_dir, snapshot
 
-DEPTH = 2
-SYMBOLS = 200_000
-LEAST_CONTEXT = 2e-4  # of all tokens, for a context to be a candidate
-LEAST_NEXT = 5e-3  # of its context, for a next word to have a probability of its own
+DEPTH = 3
+LEAST = 10  # occurrences of a run of words, for the tree to consider it
 DIVERGENCE = 12.0  # least gain of a context, in nats over the corpus, for each next word it holds
 SMOOTHING = 20.0  # weight of the parent's prediction, in tokens
 END = b""  # the token after the last word
+FREQUENT = 200_000  # words whose counts go to every task; those of all others are joined
+SLOTS = 1 << 27  # bits of a bitmap (16 MB)
+_END_HASH = np.array([0x5851F42D4C957F2D], np.uint64)
 _HELD = 500_000  # entries that a task holds before it passes them on
 
 
@@ -63,110 +67,169 @@ def train_and_score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
 
     counts = snapshot(_count_words(training), f"{run_dir}/words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tree = Tree(_frequent(counts), total, distinct)
-    first = snapshot(_encode(rows, tree), f"{run_dir}/encoded")
-    texts = first.where("word is null")
-    for depth in range(1, DEPTH + 1):
-        _grow(tree, texts.where("not held_out").select("symbols"), depth)
+    weights = snapshot(_grow(training, counts, total + distinct + 1, run_dir), f"{run_dir}/weights")
+    encoded = snapshot(_encode(rows, _frequent(counts), total + distinct + 1, _marks(weights)), f"{run_dir}/encoded")
 
-    rare = first.where("word is not null").join(counts, "word", "left")
     unit = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
-    rare = rare.groupBy("row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(unit * F.col("times")).alias("more"),
+    rare = encoded.where("word is not null").join(counts, "word", "left").select(
+        "row",
+        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
+        (unit * F.col("times")).alias("base"),
+        F.lit(0.0).alias("gain"),
     )
-    scored = _gains(texts, tree).join(rare, "row", "left")
-    more = F.coalesce("more", F.lit(0.0))
-    return scored.select(
+    gains = _gains(encoded, weights).select("row", F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), "gain")
+    more = rare.unionByName(gains).groupBy("row").agg(*[F.sum(c).alias(f"more_{c}") for c in ("known", "base", "gain")])
+    base = F.col("base") + F.coalesce("more_base", F.lit(0.0))
+    return encoded.where("n_tokens is not null").join(more, "row", "left").select(
         F.col("id").alias(doc_id),
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"),
-        (F.col("base") + F.col("gain") + more).alias("score"),
+        base.alias("base_score"),
+        (base + F.coalesce("more_gain", F.lit(0.0))).alias("score"),
     )
 
 
-class Tree:
-    """Frequent words as symbols, and the nodes of retained contexts.
+def _grow(training: DataFrame, counts: DataFrame, mass: int, run_dir: str) -> DataFrame:
+    """The tree as ``gram, weight``: what each run of words adds to the log10 probability of a text.
 
-    ``nodes`` maps a context (a number made of its symbols) to the log10 of its
-    back-off weight and the log10 probabilities of its own next words.
+    ``level`` has the frequent runs of one length with their counts and the
+    probability ``p`` of their last word after the others.
     """
+    level = _hashed(counts.where(F.col("n") >= LEAST)).withColumn("p", (F.col("n") + 1) / F.lit(float(mass)))
+    level = snapshot(level, f"{run_dir}/level-1")
+    marks = _marks(level)
+    weights = []
+    for length in range(2, DEPTH + 2):
+        runs = _count_runs(training, marks, length)
+        last = level.select(F.col("gram").alias("suffix"), F.col("p").alias("expected"))
+        before = level.select(F.col("gram").alias("context"), F.col("n").alias("size"))
+        runs = runs.join(last, "suffix").join(before, "context")
+        p = (F.col("n") + SMOOTHING * F.col("expected")) / (F.col("size") + SMOOTHING)
+        runs = snapshot(runs.select("gram", "context", "n", "size", "expected", p.alias("p")), f"{run_dir}/runs-{length}")
+        nodes = snapshot(_retained(runs), f"{run_dir}/nodes-{length}")
+        own = F.log10(F.col("p") / F.col("expected")) - F.col("back")
+        kept = F.when(F.col("back").isNotNull(), F.col("p")).otherwise(F.col("expected"))
+        level = runs.join(nodes, "context", "left").select("gram", "n", kept.alias("p"), own.alias("weight"))
+        level = snapshot(level, f"{run_dir}/level-{length}")
+        marks = marks | _marks(level)
+        weights += [level.where("weight is not null").select("gram", "weight"), nodes.select("context", "back")]
+    every = weights[0]
+    for part in weights[1:]:
+        every = every.union(part)
+    return every.groupBy("gram").agg(F.sum("weight").alias("weight"))
+
+
+def _retained(runs: DataFrame) -> DataFrame:
+    """Contexts that gain enough over their parents, with the log10 of their back-off weight."""
+    sums = runs.groupBy("context").agg(
+        F.first("size").alias("size"),
+        F.count("*").alias("nexts"),
+        F.sum("n").alias("followed"),
+        F.sum(F.col("n") * F.ln(F.col("p") / F.col("expected"))).alias("gain"),
+        F.sum("p").alias("mass"),
+        F.sum("expected").alias("parent_mass"),
+    )
+    left = lambda c: F.greatest(1 - F.col(c), F.lit(1e-9))
+    sums = sums.withColumn("back", left("mass") / left("parent_mass"))
+    gain = F.col("gain") + (F.col("size") - F.col("followed")) * F.ln("back")
+    return sums.where(gain > DIVERGENCE * F.col("nexts")).select("context", F.log10("back").alias("back"))
+
+
+def _marks(grams: DataFrame) -> np.ndarray:
+    """A bitmap of the table's ``gram`` column."""
+    slot = F.pmod("gram", F.lit(SLOTS)) + 1
+    found = grams.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    marks = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for batch in found.toArrow().to_batches():
+        for bucket, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            marks[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def _marked(marks: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    slot = grams & np.uint64(SLOTS - 1)
+    return (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the tokens of all texts, the place of each in its text, and the number of its text."""
+    parts = [np.concatenate([word_hashes(text or b""), _END_HASH]) for text in texts]
+    sizes = np.array([len(part) for part in parts])
+    owner = np.repeat(np.arange(len(texts)), sizes)
+    return np.concatenate(parts), np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner], owner
+
+
+def _join(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """The hash of a run from those of the run without its last and without its first word."""
+    return mix(context * np.uint64(0xD6E8FEB86659FD93) + suffix)
+
+
+def _ends(good: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
+    """Tokens that end a run of ``length`` words whose two shorter runs are ``good``."""
+    at = np.flatnonzero(good[1:] & good[:-1]) + 1
+    return at[place[at] >= length - 1]
 
-    def __init__(self, frequent: list[tuple[bytes, int]], total: int, distinct: int):
-        self.symbol = {word: i for i, (word, _) in enumerate(frequent)}
-        self.total = total
-        self.times = np.array([n for _, n in frequent], np.int64)
-        self.root = (self.times + 1) / (total + distinct + 1)
-        self.log_root = np.log10(self.root)
-        self.width = len(frequent) + 1
-        self.nodes: dict[int, tuple[float, dict[int, float]]] = {}
-        self.least = max(20.0, LEAST_CONTEXT * total)
-        words = [i for i, (word, n) in enumerate(frequent) if n >= self.least and word != END]
-        self.candidates = np.array(words, np.int64) + 1  # contexts of the next depth, sorted
-        self.sizes = self.times[words]
-
-    def symbols(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.symbol.get, words, repeat(-1)), np.int64, len(words))
-
-    def contexts(self, symbols: np.ndarray, place: np.ndarray, depth: int) -> np.ndarray:
-        """For each token the number of the ``depth`` symbols before it; -1 without all of them.
-
-        ``place`` is the token's place in its text.
-        """
-        value, good = np.zeros(len(symbols), np.int64), place >= depth
-        for back in range(depth, 0, -1):
-            before = np.full(len(symbols), -1, np.int64)
-            before[back:] = symbols[:-back]
-            value = value * self.width + before + 1
-            good &= before >= 0
-        return np.where(good, value, -1)
-
-    def probability(self, context: int, symbol: int) -> float:
-        """Of ``symbol`` after the context or its longest suffix that is a node."""
-        factor = 1.0
-        while context:
-            if context in self.nodes:
-                back, own = self.nodes[context]
-                if symbol in own:
-                    return factor * 10 ** own[symbol]
-                factor *= 10**back
-            context = context % self.width if context >= self.width else 0
-        return factor * self.root[symbol]
-
-    def add(self, context: int, size: int, following: list[tuple[int, int]]) -> None:
-        """Retain the context if its next words diverge enough from its parent's."""
-        parent = context % self.width if context >= self.width else 0
-        own, gain, mass, parent_mass = {}, 0.0, 0.0, 0.0
-        for symbol, n in following:
-            expected = self.probability(parent, symbol)
-            p = (n + SMOOTHING * expected) / (size + SMOOTHING)
-            own[symbol] = math.log10(p)
-            gain += n * math.log(p / expected)
-            mass += p
-            parent_mass += expected
-        back = max(1 - mass, 1e-9) / max(1 - parent_mass, 1e-9)
-        gain += max(0, size - sum(n for _, n in following)) * math.log(back)
-        if own and gain > DIVERGENCE * len(own):
-            self.nodes[context] = (math.log10(back), own)
-
-    def tables(self) -> dict[int, tuple]:
-        """For scoring: sorted contexts of each depth with their next words."""
-        out = {}
-        for depth in range(1, DEPTH + 1):
-            low = self.width ** (depth - 1) if depth > 1 else 1
-            keys = sorted(k for k in self.nodes if low <= k < self.width**depth)
-            pairs = [(i * self.width + s, p) for i, k in enumerate(keys) for s, p in self.nodes[k][1].items()]
-            pairs.sort()
-            out[depth] = (
-                np.array(keys, np.int64),
-                np.array([self.nodes[k][0] for k in keys]),
-                np.array([k for k, _ in pairs], np.int64),
-                np.array([p for _, p in pairs]),
-            )
-        return out
+
+def _hashed(counts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            grams = np.repeat(_END_HASH, len(words))
+            grams[[w != END for w in words]] = word_hashes(b" ".join(words))
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(1)], names=["gram", "n"])
+
+    return counts.select("word", "n").mapInArrow(run, "gram long, n long")
+
+
+def _count_runs(training: DataFrame, marks: np.ndarray, length: int) -> DataFrame:
+    """``gram, context, suffix, n`` of the runs of ``length`` words that occur ``LEAST`` times.
+
+    Only runs are counted whose shorter runs are marked as frequent; no other
+    run can be frequent.
+    """
+    sent = training.sparkSession.sparkContext.broadcast(marks)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        context, suffix = np.concatenate(held, axis=1)
+        _, at, times = np.unique(_join(context, suffix), return_index=True, return_counts=True)
+        columns = [context[at].view(np.int64), suffix[at].view(np.int64), times]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = sent.value
+        held, size = [], 0
+        for batch in batches:
+            texts = texts_of(batch.column(0))
+            for begin, end in slices(texts):
+                grams, place, _ = _words(texts[begin:end])
+                good = _marked(marks, grams)
+                for n in range(2, length):
+                    at = _ends(good, place, n)
+                    grams[at] = _join(grams[at - 1], grams[at])
+                    good = np.zeros(len(grams), bool)
+                    good[at] = _marked(marks, grams[at])
+                at = _ends(good, place, length)
+                held.append(np.stack([grams[at - 1], grams[at]]))
+                size += len(at)
+                if size > 4 * _HELD:
+                    yield counted(held)
+                    held, size = [], 0
+        if held:
+            yield counted(held)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+            gram = pa.array(_join(context, suffix).view(np.int64))
+            yield pa.RecordBatch.from_arrays([gram, *batch.columns], names=["gram", *batch.schema.names])
+
+    parts = training.mapInArrow(run, "context long, suffix long, n long")
+    runs = parts.groupBy("context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST)
+    return runs.mapInArrow(name, "gram long, context long, suffix long, n long")
 
 
 def _count_words(training: DataFrame) -> DataFrame:
@@ -187,157 +250,110 @@ def _count_words(training: DataFrame) -> DataFrame:
 
 
 def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
-    """The most frequent words with their counts, at most ``SYMBOLS``, most frequent first."""
+    """The most frequent words with their counts, at most ``FREQUENT``, most frequent first."""
     step = F.floor(F.log2("n") * 64)  # words of about equal frequency come together
     least, held = 0, 0
     for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words")).orderBy(F.desc("step")).collect():
         held += r.words
-        if held > SYMBOLS:
+        if held > FREQUENT:
             least = r.step + 1
             break
     found = counts.where(step >= least).toArrow()
     return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
-def _parts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols, places and text starts of some texts at a time."""
-    offsets = column.offsets.to_numpy()
-    begin = 0
-    while begin < len(column):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + _HELD, "right")) - 1)
-        symbols = column.values[int(offsets[begin]) : int(offsets[end])].to_numpy().astype(np.int64)
-        starts = offsets[begin:end] - offsets[begin]
-        place = np.arange(len(symbols)) - np.repeat(starts, np.diff(offsets[begin : end + 1]))
-        yield symbols, place, starts
-        begin = end
-
+def _encode(rows: DataFrame, frequent: list[tuple[bytes, int]], mass: int, marks: np.ndarray) -> DataFrame:
+    """Texts, their rare words and their runs, as three kinds of rows.
 
-def _grow(tree: Tree, training: DataFrame, depth: int) -> None:
-    """Add the retained contexts of one depth, and set the candidates of the next."""
-    if not len(tree.candidates):
-        return
-    sent = training.sparkSession.sparkContext.broadcast(tree)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = sent.value
-        needed = np.minimum(LEAST_NEXT * tree.sizes, tree.least)  # a next word is no rarer than the pair
-        held, size = [], 0
-        for batch in batches:
-            for symbols, place, _ in _parts(batch.column(0)):
-                context = tree.contexts(symbols, place, depth)
-                at = np.minimum(np.searchsorted(tree.candidates, context), len(tree.candidates) - 1)
-                use = (tree.candidates[at] == context) & (symbols >= 0) & (tree.times[symbols] >= needed[at])
-                held.append(np.stack([at[use], symbols[use]]))
-                size += int(use.sum())
-                if size > 4 * _HELD:
-                    yield _counted(held, tree.width)
-                    held, size = [], 0
-        if held:
-            yield _counted(held, tree.width)
-
-    def _counted(held: list[np.ndarray], width: int) -> pa.RecordBatch:
-        at, symbol = np.concatenate(held, axis=1)
-        pair, times = np.unique(at * width + symbol, return_counts=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(pair // width), pa.array(pair % width), pa.array(times)], names=["context", "symbol", "n"]
-        )
-
-    pairs = training.mapInArrow(run, "context long, symbol long, n long").groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-    sizes = training.sparkSession.createDataFrame(
-        list(enumerate(tree.sizes.tolist())), "context long, size long"
-    )
-    least = F.least(F.greatest(LEAST_NEXT * F.col("size"), F.lit(2)), F.lit(tree.least))
-    found = pairs.join(F.broadcast(sizes), "context").where(F.col("n") >= least).collect()
-    following: dict[int, list[tuple[int, int]]] = {}
-    deeper: dict[int, int] = {}
-    end = tree.symbol.get(END)
-    for at, symbol, n, size in found:
-        if n >= max(2, LEAST_NEXT * size):
-            following.setdefault(at, []).append((symbol, n))
-        if n >= tree.least and symbol != end:
-            deeper[int(tree.candidates[at]) * tree.width + symbol + 1] = n
-    for at, nexts in sorted(following.items()):
-        tree.add(int(tree.candidates[at]), int(tree.sizes[at]), sorted(nexts))
-    tree.candidates = np.array(sorted(deeper), np.int64)
-    tree.sizes = np.array([deeper[c] for c in sorted(deeper)], np.int64)
-
-
-def _encode(rows: DataFrame, tree: Tree) -> DataFrame:
-    """One row for each text with its symbols, and one for each rare word of it."""
-    sent = rows.sparkSession.sparkContext.broadcast(tree)
+    Each text has its score from frequent words, and in ``at`` the runs that
+    may have a weight, as places in the list ``grams`` of its block of texts.
+    """
+    numbers = {word: i for i, (word, _) in enumerate(frequent)}
+    logs = np.log10((np.array([n for _, n in frequent], float) + 1) / mass)
+    sent = rows.sparkSession.sparkContext.broadcast((numbers, logs, marks))
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
     kind = rows.schema["id"].dataType.simpleString()
     schema = (
         f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, "
-        "symbols array<int>, word binary, times long"
+        "block long, at array<int>, grams array<long>, word binary, times long"
     )
     names = [part.split()[0] for part in schema.split(", ")]
-    facts_of = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int32()))
+    kinds = [pa.int64(), None, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+    kinds += [pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = sent.value
+        numbers, logs, marks = sent.value
+
+        def made(size: int, **columns) -> pa.RecordBatch:
+            columns = [columns.get(n, pa.nulls(size, k or batch.column(1).type)) for n, k in zip(names, kinds)]
+            return pa.RecordBatch.from_arrays(columns, names=names)
+
         for batch in batches:
             texts = texts_of(batch.column(3))
             for begin, end in slices(texts):
-                part = batch.slice(begin, end - begin)
-                facts, rows, words_, times = [], [], [], []
+                row, id_, held_out, _ = batch.slice(begin, end - begin).columns
+                facts, rare_rows, words_, times = [], [], [], []
                 for i, text in enumerate(texts[begin:end]):
                     words = tokens_of(text)
-                    symbols = tree.symbols(words)
-                    known = symbols >= 0
-                    base = float(tree.log_root[symbols[known]].sum())
-                    facts.append((len(words), int(known.sum()), base, symbols.astype(np.int32)))
+                    number = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+                    known = number >= 0
+                    facts.append((len(words), int(known.sum()), float(logs[number[known]].sum())))
                     if not known.all():
                         rare = Counter(words[k] for k in np.flatnonzero(~known))
-                        rows += [i] * len(rare)
+                        rare_rows += [i] * len(rare)
                         words_ += rare
                         times += rare.values()
-                columns = [pa.array(c, k) for c, k in zip(zip(*facts), facts_of)]
-                none = [pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], *columns, *none], names=names)
-                none = [pa.nulls(len(rows), k) for k in (part.column(1).type, pa.bool_(), *facts_of)]
-                row = part.column(0).take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [row, *none, pa.array(words_, pa.binary()), pa.array(times, pa.int64())], names=names
+                n_tokens, n_known, base = (pa.array(c) for c in zip(*facts))
+                at, grams = _runs_of(texts[begin:end], marks)
+                block = pa.array(np.full(end - begin, row[0].as_py()))
+                yield made(
+                    end - begin, row=row, id=id_, held_out=held_out, n_tokens=n_tokens, n_known=n_known, base=base, block=block, at=at
                 )
+                yield made(1, block=block[:1], grams=pa.array([grams.view(np.int64)], pa.list_(pa.int64())))
+                rare_rows = row.take(pa.array(rare_rows, pa.int64()))
+                yield made(len(words_), row=rare_rows, word=pa.array(words_, pa.binary()), times=pa.array(times, pa.int64()))
 
     return rows.mapInArrow(run, schema)
 
 
-def _gains(texts: DataFrame, tree: Tree) -> DataFrame:
-    """The encoded texts with ``gain``: what contexts add to the log10 probability of their words."""
-    sent = texts.sparkSession.sparkContext.broadcast((tree, tree.tables()))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, tables = sent.value
-        for batch in batches:
-            gains = [
-                np.add.reduceat(_token_gains(tree, tables, symbols, place), starts)
-                for symbols, place, starts in _parts(batch.column(batch.num_columns - 1))
-            ]
-            gain = pa.array(np.concatenate([np.zeros(0), *gains]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], gain], names=[*batch.schema.names[:-1], "gain"])
-
-    kept = ["row", "id", "held_out", "n_tokens", "n_known", "base"]
-    schema = ", ".join([*(f"{c} {texts.schema[c].dataType.simpleString()}" for c in kept), "gain double"])
-    return texts.select(*kept, "symbols").mapInArrow(run, schema)
-
-
-def _token_gains(tree: Tree, tables: dict, symbols: np.ndarray, place: np.ndarray) -> np.ndarray:
-    gain = np.zeros(len(symbols))
-    open_ = np.ones(len(symbols), bool)  # tokens that no longer context has settled
-    for depth in range(DEPTH, 0, -1):
-        keys, back, pairs, own = tables[depth]
-        if not len(keys):
-            continue
-        context = tree.contexts(symbols, place, depth)
-        node = np.minimum(np.searchsorted(keys, context), len(keys) - 1)
-        at = np.flatnonzero(open_ & (keys[node] == context))
-        pair = node[at] * tree.width + symbols[at]
-        found = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-        hit = (pairs[found] == pair) & (symbols[at] >= 0)
-        done, rest = at[hit], at[~hit]
-        gain[done] += own[found[hit]] - tree.log_root[symbols[done]]
-        gain[rest] += back[node[rest]]
-        open_[done] = False
-    return gain
+def _runs_of(texts: Texts, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """For each text its marked runs of up to ``DEPTH + 1`` words, as places in the list of all of them."""
+    grams, place, owner = _words(texts)
+    at = np.arange(len(grams))
+    found, owners = [], []
+    for length in range(1, DEPTH + 2):
+        if length > 1:
+            good = np.zeros(len(grams), bool)
+            good[at] = True
+            at = _ends(good, place, length)
+            grams[at] = _join(grams[at - 1], grams[at])
+        hit = at[_marked(marks, grams[at])]
+        found.append(grams[hit])
+        owners.append(owner[hit])
+    owners = np.concatenate(owners)
+    distinct, places = np.unique(np.concatenate(found), return_inverse=True)
+    places = places[np.argsort(owners, kind="stable")].astype(np.int32)
+    ends = np.cumsum(np.bincount(owners, minlength=len(texts)))
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(places)), distinct
+
+
+def _gains(encoded: DataFrame, weights: DataFrame) -> DataFrame:
+    """``row, gain``: the summed weights of all runs of a text.  Each block of texts looks a run up once."""
+    asked = encoded.where("grams is not null").select("block", F.posexplode("grams").alias("place", "gram"))
+    found = asked.join(weights, "gram").groupBy("block").agg(F.collect_list(F.struct("place", "weight")).alias("found"))
+    found = found.select("block", F.col("found.place").alias("places"), F.col("found.weight").alias("weights"))
+    texts = encoded.where("n_tokens is not null").select("block", "row", "at")
+    return map_groups(texts.unionByName(found, allowMissingColumns=True), "block", _sum_weights, "row long, gain double")
+
+
+def _sum_weights(block: pa.Table) -> pa.Table | None:
+    texts, found = block.filter(pc.is_valid(block["row"])), block.filter(pc.is_valid(block["places"]))
+    if not found.num_rows:
+        return None
+    flat = lambda column: column.combine_chunks().flatten().to_numpy()
+    at, places = flat(texts["at"]), flat(found["places"])
+    weight = np.zeros(1 + max(at.max(initial=0), places.max(initial=0)))
+    weight[places] = flat(found["weights"])
+    owner = np.repeat(np.arange(texts.num_rows), pc.list_value_length(texts["at"]).to_numpy())
+    return pa.table({"row": texts["row"], "gain": np.bincount(owner, weight[at], texts.num_rows)})

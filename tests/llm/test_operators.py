@@ -145,14 +145,6 @@ def test_likelihoods_have_the_stated_base_and_learn_contexts(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)  # log-probabilities are negative
 
 
-def test_next_word_probabilities_sum_to_one():
-    tree = suffix_tree.Tree([(b"a", 500), (b"b", 300), (b"", 200)], 1000, 3)
-    tree.add(1, 500, [(1, 290), (0, 200)])
-    assert tree.nodes
-    unseen = 10 ** tree.nodes[1][0] / (1000 + 3 + 1)
-    assert sum(tree.probability(1, s) for s in range(3)) + unseen == pytest.approx(1)
-
-
 def test_benchmark_overlap_matches_windows(spark):
     items = [(1, prose(50, 40, 30)), (2, prose(51, 14, 30)), (3, "short item here"), (4, None), (5, "!"), (1, prose(50, 40, 30))]
     texts = [None, "", prose(50, 40, 30), "x SHORT item, here y short item", prose(7, 300, 30), "q " * 900 + prose(50, 15, 30)]

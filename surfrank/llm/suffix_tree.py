@@ -42,6 +42,7 @@ END = b""  # the token after the last word
 FREQUENT = 200_000  # words whose counts go to every task; those of all others are joined
 SLOTS = 1 << 27  # bits of a bitmap (16 MB)
 _END_HASH = np.array([0x5851F42D4C957F2D], np.uint64)
+_BLOCK = 16 << 20  # bytes of the texts that look up their runs together
 _HELD = 500_000  # entries that a task holds before it passes them on
 
 
@@ -68,7 +69,8 @@ def train_and_score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
     counts = snapshot(_count_words(training), f"{run_dir}/words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     weights = snapshot(_grow(training, counts, total + distinct + 1, run_dir), f"{run_dir}/weights")
-    encoded = snapshot(_encode(rows, _frequent(counts), total + distinct + 1, _marks(weights)), f"{run_dir}/encoded")
+    frequent = _with_weights(_frequent(counts), weights, total + distinct + 1)
+    encoded = snapshot(_encode(rows, frequent, _marks(weights)), f"{run_dir}/encoded")
 
     unit = F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + distinct + 1)))
     rare = encoded.where("word is not null").join(counts, "word", "left").select(
@@ -87,7 +89,7 @@ def train_and_score(docs: DataFrame, held_out, doc_id: str = "doc_id", text: str
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.coalesce("more_gain", F.lit(0.0))).alias("score"),
+        (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"),
     )
 
 
@@ -174,13 +176,17 @@ def _ends(good: np.ndarray, place: np.ndarray, length: int) -> np.ndarray:
     return at[place[at] >= length - 1]
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    grams = np.repeat(_END_HASH, len(words))
+    grams[np.array([w != END for w in words], bool)] = word_hashes(b" ".join(words))
+    return grams
+
+
 def _hashed(counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(0).to_pylist()
-            grams = np.repeat(_END_HASH, len(words))
-            grams[[w != END for w in words]] = word_hashes(b" ".join(words))
-            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), batch.column(1)], names=["gram", "n"])
+            grams = pa.array(_hashes(batch.column(0).to_pylist()).view(np.int64))
+            yield pa.RecordBatch.from_arrays([grams, batch.column(1)], names=["gram", "n"])
 
     return counts.select("word", "n").mapInArrow(run, "gram long, n long")
 
@@ -196,6 +202,8 @@ def _count_runs(training: DataFrame, marks: np.ndarray, length: int) -> DataFram
     def counted(held: list[np.ndarray]) -> pa.RecordBatch:
         context, suffix = np.concatenate(held, axis=1)
         _, at, times = np.unique(_join(context, suffix), return_index=True, return_counts=True)
+        order = np.argsort(context[at])  # equal contexts side by side take little room in a shuffle
+        at, times = at[order], times[order]
         columns = [context[at].view(np.int64), suffix[at].view(np.int64), times]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "suffix", "n"])
 
@@ -262,27 +270,36 @@ def _frequent(counts: DataFrame) -> list[tuple[bytes, int]]:
     return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda x: (-x[1], x[0]))
 
 
-def _encode(rows: DataFrame, frequent: list[tuple[bytes, int]], mass: int, marks: np.ndarray) -> DataFrame:
+def _with_weights(frequent: list[tuple[bytes, int]], weights: DataFrame, mass: int) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Numbers of the frequent words, and for each its log10 probability and its weight as a context."""
+    numbers = {word: i for i, (word, _) in enumerate(frequent)}
+    logs, gains = np.log10((np.array([n for _, n in frequent], float) + 1) / mass), np.zeros(len(frequent))
+    if frequent:
+        names = pa.table({"gram": _hashes([word for word, _ in frequent]).view(np.int64), "number": np.arange(len(frequent))})
+        found = weights.join(F.broadcast(weights.sparkSession.createDataFrame(names)), "gram").select("number", "weight").toArrow()
+        gains[found["number"].to_numpy()] = found["weight"].to_numpy()
+    return numbers, logs, gains
+
+
+def _encode(rows: DataFrame, frequent: tuple[dict, np.ndarray, np.ndarray], marks: np.ndarray) -> DataFrame:
     """Texts, their rare words and their runs, as three kinds of rows.
 
-    Each text has its score from frequent words, and in ``at`` the runs that
-    may have a weight, as places in the list ``grams`` of its block of texts.
+    Each text has its score from frequent words, and in ``at`` the other runs
+    that may have a weight, as places in the list ``grams`` of its block of texts.
     """
-    numbers = {word: i for i, (word, _) in enumerate(frequent)}
-    logs = np.log10((np.array([n for _, n in frequent], float) + 1) / mass)
-    sent = rows.sparkSession.sparkContext.broadcast((numbers, logs, marks))
+    sent = rows.sparkSession.sparkContext.broadcast((*frequent, marks))
     rows = rows.select(F.monotonically_increasing_id().alias("row"), "id", "held_out", "text")
     kind = rows.schema["id"].dataType.simpleString()
     schema = (
-        f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, "
+        f"row long, id {kind}, held_out boolean, n_tokens long, n_known long, base double, gain double, "
         "block long, at array<int>, grams array<long>, word binary, times long"
     )
     names = [part.split()[0] for part in schema.split(", ")]
-    kinds = [pa.int64(), None, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
+    kinds = [pa.int64(), None, pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
     kinds += [pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, logs, marks = sent.value
+        numbers, logs, gains, marks = sent.value
 
         def made(size: int, **columns) -> pa.RecordBatch:
             columns = [columns.get(n, pa.nulls(size, k or batch.column(1).type)) for n, k in zip(names, kinds)]
@@ -290,25 +307,26 @@ def _encode(rows: DataFrame, frequent: list[tuple[bytes, int]], mass: int, marks
 
         for batch in batches:
             texts = texts_of(batch.column(3))
-            for begin, end in slices(texts):
+            for begin, end in slices(texts, _BLOCK):
                 row, id_, held_out, _ = batch.slice(begin, end - begin).columns
-                facts, rare_rows, words_, times = [], [], [], []
+                facts, listed, rare_rows, words_, times = [], [], [], [], []
                 for i, text in enumerate(texts[begin:end]):
                     words = tokens_of(text)
                     number = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
                     known = number >= 0
-                    facts.append((len(words), int(known.sum()), float(logs[number[known]].sum())))
+                    listed.append(known)
+                    number = number[known]
+                    facts.append((len(words), len(number), float(logs[number].sum()), float(gains[number].sum())))
                     if not known.all():
                         rare = Counter(words[k] for k in np.flatnonzero(~known))
                         rare_rows += [i] * len(rare)
                         words_ += rare
                         times += rare.values()
-                n_tokens, n_known, base = (pa.array(c) for c in zip(*facts))
-                at, grams = _runs_of(texts[begin:end], marks)
+                n_tokens, n_known, base, gain = (pa.array(c) for c in zip(*facts))
+                at, grams = _runs_of(texts[begin:end], np.concatenate(listed), marks)
                 block = pa.array(np.full(end - begin, row[0].as_py()))
-                yield made(
-                    end - begin, row=row, id=id_, held_out=held_out, n_tokens=n_tokens, n_known=n_known, base=base, block=block, at=at
-                )
+                scores = {"n_tokens": n_tokens, "n_known": n_known, "base": base, "gain": gain}
+                yield made(end - begin, row=row, id=id_, held_out=held_out, **scores, block=block, at=at)
                 yield made(1, block=block[:1], grams=pa.array([grams.view(np.int64)], pa.list_(pa.int64())))
                 rare_rows = row.take(pa.array(rare_rows, pa.int64()))
                 yield made(len(words_), row=rare_rows, word=pa.array(words_, pa.binary()), times=pa.array(times, pa.int64()))
@@ -316,8 +334,11 @@ def _encode(rows: DataFrame, frequent: list[tuple[bytes, int]], mass: int, marks
     return rows.mapInArrow(run, schema)
 
 
-def _runs_of(texts: Texts, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """For each text its marked runs of up to ``DEPTH + 1`` words, as places in the list of all of them."""
+def _runs_of(texts: Texts, listed: np.ndarray, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """For each text its marked runs of up to ``DEPTH + 1`` words, as places in the list of all of them.
+
+    Single words that are ``listed`` are left out.
+    """
     grams, place, owner = _words(texts)
     at = np.arange(len(grams))
     found, owners = [], []
@@ -327,7 +348,8 @@ def _runs_of(texts: Texts, marks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
             good[at] = True
             at = _ends(good, place, length)
             grams[at] = _join(grams[at - 1], grams[at])
-        hit = at[_marked(marks, grams[at])]
+        hit = _marked(marks, grams[at])
+        hit = at[hit if length > 1 else hit & ~listed]
         found.append(grams[hit])
         owners.append(owner[hit])
     owners = np.concatenate(owners)

@@ -6,8 +6,10 @@ import os
 
 import pytest
 from conftest import adjacency, lines_df
+from pyspark.sql import functions as F
 
 from surfrank.operators import rank as R
+from surfrank.operators.report import write_lines_single_file
 from surfrank.plans import jobs
 from surfrank.sources import adjacency as A
 from surfrank.sources import state as S
@@ -153,3 +155,19 @@ def test_report_folder_holds_only_the_report(spark, scratch_dir):
     out = os.path.join(scratch_dir, "view")
     jobs.view_ranks(lines_df(spark, ["A\t1.0\tB"]), out)
     assert sorted(os.listdir(out)) == ["rejects", "report"]
+
+
+def test_one_file_report_copies_sorted_partitions_in_order(spark, scratch_dir):
+    count = 20_000
+    lines = spark.range(count, numPartitions=16).select(
+        F.pmod(F.col("id") * 7919, F.lit(count)).alias("position")
+    ).withColumn("value", F.col("position").cast("string"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")  # so that the sorted lines stay in several partitions
+    try:
+        write_lines_single_file(lines, f"{scratch_dir}/report")
+    finally:
+        spark.conf.unset(merging)
+    (part,) = [n for n in os.listdir(f"{scratch_dir}/report") if n.startswith("part-")]
+    with open(f"{scratch_dir}/report/{part}") as written:
+        assert written.read().split() == [str(i) for i in range(count)]

@@ -42,7 +42,7 @@ END = b""  # the token after the last word
 FREQUENT = 200_000  # words whose counts go to every task; those of all others are joined
 SLOTS = 1 << 27  # bits of a bitmap (16 MB)
 _END_HASH = np.array([0x5851F42D4C957F2D], np.uint64)
-_BLOCK = 16 << 20  # bytes of the texts that look up their runs together
+_BLOCK = 8 << 20  # bytes of the texts that look up their runs together
 _HELD = 500_000  # entries that a task holds before it passes them on
 
 
@@ -223,7 +223,7 @@ def _count_runs(training: DataFrame, marks: np.ndarray, length: int) -> DataFram
                 at = _ends(good, place, length)
                 held.append(np.stack([grams[at - 1], grams[at]]))
                 size += len(at)
-                if size > 4 * _HELD:
+                if size > 2 * _HELD:
                     yield counted(held)
                     held, size = [], 0
         if held:

@@ -17,9 +17,12 @@ from __future__ import annotations
 
 from typing import Optional
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surfrank.operators.report import with_positions
+from surfrank.session import new_run_dir, snapshot
+
 
 def _newest(rows: DataFrame) -> DataFrame:
     best = F.max(F.struct("crawled_at", "feed_id", "links")).alias("_b")
@@ -87,6 +90,42 @@ def link_changes(feed: DataFrame, as_of: Optional[str] = None) -> DataFrame:
     )
 
 
+def link_history(feed: DataFrame) -> DataFrame:
+    """``page, target, appeared_at, gone_at, crawls``: when each link appeared and vanished.
+
+    One row for each unbroken run of ``crawls`` successful crawls of the page
+    that name the target.  ``gone_at`` is the time of the next crawl, which
+    does not name it, or NULL.  Of crawls at one time the one with the
+    greatest ``feed_id`` counts.
+
+    All crawls are numbered by page and time, so each meets the one before and
+    the one after it by number, however often its page was crawled.  Only
+    links that appear or vanish there go any further.
+    """
+    rows = successful(feed).groupBy("page", "crawled_at").agg(F.max(F.struct("feed_id", "links")).getField("links").alias("links"))
+    numbered = with_positions(rows, ["page", "crawled_at"])
+    crawls = snapshot(numbered, f"{new_run_dir(feed.sparkSession, 'history')}/crawls")
+    before = crawls.select("page", (F.col("position") + 1).alias("position"), F.col("links").alias("before"))
+    after = crawls.select("page", (F.col("position") - 1).alias("position"), F.col("links").alias("after"), F.col("crawled_at").alias("next_at"))
+    met = crawls.join(before, ["page", "position"], "left").join(after, ["page", "position"], "left")
+
+    none = F.array().cast("array<string>")
+    came = F.array_except("links", F.coalesce("before", none))
+    went = F.array_except("links", F.coalesce("after", none))
+    first = met.select("page", F.explode(came).alias("target"), "position", F.lit(False).alias("last"), F.col("crawled_at").alias("at"))
+    last = met.select("page", F.explode(went).alias("target"), "position", F.lit(True).alias("last"), F.col("next_at").alias("at"))
+    order = Window.partitionBy("page", "target").orderBy("position", "last")  # a run's last crawl follows its first
+    runs = first.unionByName(last).select(
+        "page",
+        "target",
+        "last",
+        F.col("at").alias("appeared_at"),
+        F.lead("at").over(order).alias("gone_at"),
+        (F.lead("position").over(order) - F.col("position") + 1).alias("crawls"),
+    )
+    return runs.where("not last").drop("last")
+
+
 def crawl_queue(feed: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page, rank, linked_from, failures`` of the pages that were never fetched.
 

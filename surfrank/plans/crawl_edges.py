@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from surfrank.operators import edges as E
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
-from surfrank.operators import reach, regions, related
+from surfrank.operators import hubs, neighbours, reach, regions, related
 from surfrank.operators import walks as W
 from surfrank.plans import jobs
 from surfrank.plans.tables import link_edges
@@ -119,6 +119,21 @@ def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return related.related_pages(link_edges(spark, tables_dir))
 
 
+def page_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each page sits in a group of pages that link among themselves."""
+    return neighbours.page_core_numbers(link_edges(spark, tables_dir))
+
+
+def link_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each page's neighbours are neighbours of each other."""
+    return neighbours.link_triangles(link_edges(spark, tables_dir))
+
+
+def hub_authority_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's score as an authority and as a hub after ten steps."""
+    return hubs.hub_authority_scores(link_edges(spark, tables_dir))
+
+
 def host_rank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep-mode rank collected per web host."""
     return E.host_rank_totals(rank_edges_keep(spark, tables_dir))
@@ -363,3 +378,28 @@ words AS (
 SELECT word, page, count(*)::BIGINT AS links, any_value(rank) AS rank
 FROM words JOIN r10 USING (page) WHERE word <> '' GROUP BY word, page"""
 )
+
+LINK_TRIANGLES_SQL = """WITH e AS (SELECT src, dst FROM link_edges WHERE dst IS NOT NULL),
+near AS MATERIALIZED (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+counted AS (SELECT a, count(*) AS n FROM near GROUP BY a),
+closed AS (
+  SELECT x.a, count(*) AS t FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = x.a AND z.b = y.b
+  WHERE x.b < y.b GROUP BY x.a)
+SELECT page, coalesce(n, 0)::BIGINT AS neighbours, coalesce(t, 0)::BIGINT AS triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END::DOUBLE AS clustering
+FROM (SELECT src AS page FROM e UNION SELECT dst FROM e) LEFT JOIN counted c ON c.a = page LEFT JOIN closed d ON d.a = page"""
+
+HUB_AUTHORITY_SCORES_SQL = (
+    """WITH e AS MATERIALIZED (SELECT src, dst, count(*)::DOUBLE AS w FROM link_edges WHERE dst IS NOT NULL GROUP BY src, dst),
+h0 AS (SELECT DISTINCT src AS page, 1.0::DOUBLE AS s FROM e)"""
+    + "".join(
+        f""",
+a{k} AS MATERIALIZED (SELECT dst AS page, sum(w * s) AS s FROM e JOIN h{k - 1} ON page = src GROUP BY dst),
+h{k} AS MATERIALIZED (SELECT src AS page, sum(w * s) AS s FROM e JOIN a{k} ON page = dst GROUP BY src)"""
+        for k in range(1, 11)
+    )
+    + """
+SELECT page, coalesce(a10.s / (SELECT sqrt(sum(s * s)) FROM a10), 0) AS authority,
+       coalesce(h10.s / (SELECT sqrt(sum(s * s)) FROM h10), 0) AS hub
+FROM a10 FULL JOIN h10 USING (page)"""
+)

@@ -26,6 +26,11 @@ def feed_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FD.link_changes(adjacency_feed(spark, tables_dir))
 
 
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each link of the feed appeared and when it vanished."""
+    return FD.link_history(adjacency_feed(spark, tables_dir))
+
+
 def rank_feed_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten keep-mode steps over the current adjacency of the feed."""
     current = FD.current_adjacency(adjacency_feed(spark, tables_dir))
@@ -127,3 +132,15 @@ named AS (SELECT page, len(links) AS n, unnest(links) AS target FROM cur)
 SELECT n.page, n.target, count(*)::BIGINT AS times, any_value(b.fetched_at) AS broken_since,
        any_value(r.rank) * count(*) / any_value(n.n) AS passed_rank
 FROM named n JOIN broken b ON b.page = n.target JOIN ranks r ON r.page = n.page GROUP BY n.page, n.target"""
+
+LINK_HISTORY_SQL = """WITH counted AS (
+  SELECT page, crawled_at AT TIME ZONE 'UTC' AS fetched, arg_max(links, feed_id) AS links
+  FROM adjacency_feed WHERE links IS NOT NULL GROUP BY page, crawled_at),
+crawls AS (
+  SELECT *, row_number() OVER (PARTITION BY page ORDER BY fetched) AS i,
+         lead(fetched) OVER (PARTITION BY page ORDER BY fetched) AS next_fetched
+  FROM counted),
+named AS (SELECT page, fetched, next_fetched, i, unnest(list_distinct(links)) AS target FROM crawls),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY page, target ORDER BY i) AS run FROM named)
+SELECT page, target, min(fetched) AS appeared_at, last(next_fetched ORDER BY i) AS gone_at, count(*)::BIGINT AS crawls
+FROM runs GROUP BY page, target, run"""

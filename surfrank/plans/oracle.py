@@ -33,6 +33,8 @@ ORACLE_SQL: dict[str, str] = {
     "prune_survivors": CE.PRUNE_SURVIVORS_SQL,
     "rank_convergence": CE.RANK_CONVERGENCE_SQL,
     "trust_ranks": CE.TRUST_RANKS_SQL,
+    "link_triangles": CE.LINK_TRIANGLES_SQL,
+    "hub_authority_scores": CE.HUB_AUTHORITY_SCORES_SQL,
     "anchor_search_index": CE.ANCHOR_SEARCH_INDEX_SQL,
     "parse_adjacency_lines": AT.PARSE_ADJACENCY_LINES_SQL,
     "validate_adjacency_lines": AT.VALIDATE_ADJACENCY_LINES_SQL,
@@ -65,6 +67,7 @@ ORACLE_SQL: dict[str, str] = {
     "view_ranks": SS.VIEW_RANKS_SQL,
     "feed_snapshot_as_of": CF.FEED_SNAPSHOT_AS_OF_SQL,
     "feed_link_changes": CF.FEED_LINK_CHANGES_SQL,
+    "link_history": CF.LINK_HISTORY_SQL,
     "rank_feed_current": CF.RANK_FEED_CURRENT_SQL,
     "crawl_queue": CF.CRAWL_QUEUE_SQL,
     "broken_links": CF.BROKEN_LINKS_SQL,

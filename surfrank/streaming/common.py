@@ -7,14 +7,15 @@ Exactly-once results come from three built-in mechanisms:
   restarted query neither loses nor duplicates appended rows;
 * Spark's state store keeps running aggregates and seen keys in the query's
   checkpoint, so a restart resumes them;
-* for tables updated by key, each micro-batch appends its changes tagged
-  with its batch id to a change log; a replayed batch writes identical rows
-  under the same id, and readers merge the log per key in a way that a
-  repeated batch cannot change.
+* a table updated by key is a merged table and a few batches since, each in a
+  folder named after its batch id; of a batch that ran twice one folder
+  counts, and none once the batch is part of the merged table.
 """
 
 from __future__ import annotations
 
+import math
+import re
 import uuid
 from typing import Callable, Optional
 
@@ -22,7 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from surfrank.sources.files import literal, path_exists
+from surfrank.session import discard
+from surfrank.sources.files import literal
+
+Merge = Callable[[DataFrame], DataFrame]
+
+# Batches after which a table updated by key is merged and written anew.
+MERGE_EVERY = 10
 
 
 def file_stream(
@@ -76,24 +83,81 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
     run_available(writer.start())
 
 
-def change_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function appending ``prepare(batch)`` under the batch id.
+def saved_parts(spark: SparkSession, table: str, before: float = math.inf) -> tuple[int, list[str]]:
+    """The last batch merged into ``table`` (-1 if none) and the folders that make the table up.
 
-    Each call writes a new folder ``batch=<id>-<attempt>``; an attempt that
-    broke off leaves no visible files.
+    These are the newest merged table and one folder for each batch since
+    (as they were ahead of batch ``before``, if that is given).
+    Folders of attempts that broke off, and of batches that ran again after
+    they had been merged, are passed over.
     """
+    root = spark._jvm.org.apache.hadoop.fs.Path(table)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return -1, []
+    found = {"upto": [], "batch": []}
+    for status in files.listStatus(root):
+        named = re.fullmatch(r"(upto|batch)=(\d+)-\w+", status.getPath().getName())
+        if named and int(named[2]) < before:
+            found[named[1]].append((int(named[2]), f"{table}/{named[0]}"))
+
+    def complete(folder: str) -> bool:
+        return files.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+
+    merged, parts = -1, {}
+    for number, folder in sorted(found["upto"], reverse=True):
+        if complete(folder):
+            merged, parts = number, {number: folder}
+            break
+    for number, folder in sorted(found["batch"]):
+        if number > merged and number not in parts and complete(folder):
+            parts[number] = folder
+    return merged, list(parts.values())
+
+
+def merge_stream(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    prepare: Merge,
+    merge: Merge,
+    output_mode: str = "append",
+    after: Optional[Callable[[int], None]] = None,
+) -> None:
+    """Keep ``table`` up to date with ``stream`` until the available input is processed.
+
+    ``prepare`` turns a micro-batch into rows of the table, and ``merge`` makes
+    one table of the rows of several.  Every ``MERGE_EVERY`` batches the table
+    is merged and written anew, so readers meet fewer than that many batches
+    beside it.  What a merge replaces stays until the next one, for readers
+    that are still at it; then it is deleted if this run wrote it.
+    ``after`` is called with the number of each batch once the table has it.
+    """
+    spark, written = stream.sparkSession, []
+
+    def save(rows: DataFrame, kind: str, batch_id: int) -> None:
+        folder = f"{table}/{kind}={batch_id}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        written.append((batch_id, folder))
+
+    def merge_parts(batch_id: int) -> None:
+        merged, parts = saved_parts(spark, table)
+        if batch_id - merged < MERGE_EVERY:
+            return
+        replaced = [old for old in written if old[0] <= merged and old[1] not in parts]
+        save(merge(spark.read.parquet(*map(literal, parts))), "upto", batch_id)
+        for old in replaced:
+            discard(spark, old[1])
+            written.remove(old)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        save(prepare(batch), "batch", batch_id)
+        merge_parts(batch_id)
+        if after:
+            after(batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        out.write.parquet(f"{path}/batch={batch_id}-{uuid.uuid4().hex}")
-
-    return write
-
-
-def run_change_log(stream: DataFrame, path: str, checkpoint: str, prepare, output_mode: str = "append"):
-    """Drive ``stream`` through :func:`change_log_writer` until the input is drained."""
     query = (
-        stream.writeStream.foreachBatch(change_log_writer(path, prepare))
+        stream.writeStream.foreachBatch(update)
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
         .trigger(availableNow=True)
@@ -102,8 +166,10 @@ def run_change_log(stream: DataFrame, path: str, checkpoint: str, prepare, outpu
     run_available(query)
 
 
-def read_change_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All committed change rows (with ``batch_id``); empty if none yet."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id bigint")
-    return spark.read.schema(schema + ", batch_id bigint").option("recursiveFileLookup", "true").parquet(literal(path))
+def read_merged(spark: SparkSession, table: str, schema: str, merge: Merge) -> DataFrame:
+    """``table`` as it stands: its merged part with the batches since; empty if there is none."""
+    merged, parts = saved_parts(spark, table)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*map(literal, parts))
+    return rows if merged >= 0 and len(parts) == 1 else merge(rows)

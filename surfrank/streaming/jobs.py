@@ -9,6 +9,7 @@ stop continues where the last committed micro-batch ended.  The matching
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,10 @@ from surfrank.operators import rank as R
 from surfrank.sources import adjacency as A
 from surfrank.sources import state as S
 from surfrank.sources.files import literal, path_exists
-from surfrank.streaming.common import (
-    append_to_files,
-    read_change_log,
-    run_available,
-    run_change_log,
-)
+from surfrank.streaming.common import append_to_files, merge_stream, read_merged, saved_parts
 
 FEED_SCHEMA = "feed_id bigint, page string, links array<string>, crawled_at timestamp"
+CURRENT_SCHEMA = "page string, links array<string>, crawled_at timestamp, feed_id bigint"
 
 
 # --- crawl feed history ----------------------------------------------------
@@ -52,24 +49,17 @@ def read_feed_history(spark: SparkSession, out: str) -> DataFrame:
 
 
 def adjacency_upsert_stream(feed: DataFrame, out: str) -> None:
-    """Merge each micro-batch's newest successful crawl per page into the table.
+    """Merge each micro-batch's newest successful crawl per page into ``<out>/current``.
 
-    A micro-batch contributes one row per page it touches (its newest
-    crawl in that batch); the table keeps, per page, the newest of all
-    contributions.  Taking the newest is order-free and idempotent, so late
-    rows, repeated deliveries and replayed batches leave it unchanged.
+    The newest crawl of a page wins whatever the order of arrival, so late
+    rows and repeated deliveries leave the table unchanged.
     """
-    run_change_log(
-        FD.successful(feed).select("feed_id", "page", "links", "crawled_at"),
-        f"{out}/changes",
-        f"{out}/_checkpoint",
-        lambda b: FD.current_adjacency(b),
-    )
+    crawls = feed.select("feed_id", "page", "links", "crawled_at")
+    merge_stream(crawls, f"{out}/current", f"{out}/_checkpoint", FD.current_adjacency, FD.current_adjacency)
 
 
 def read_current_adjacency(spark: SparkSession, out: str) -> DataFrame:
-    log = read_change_log(spark, f"{out}/changes", "page string, links array<string>, crawled_at timestamp, feed_id bigint")
-    return FD.current_adjacency(log.select("feed_id", "page", "links", "crawled_at"))
+    return read_merged(spark, f"{out}/current", CURRENT_SCHEMA, FD.current_adjacency)
 
 
 # --- initial state from arriving adjacency text ----------------------------
@@ -97,23 +87,24 @@ def read_built_state(spark: SparkSession, out: str) -> DataFrame:
 def in_degree_stream(edges: DataFrame, out: str) -> None:
     """Running in-link counts and latest sighting per target.
 
-    The counts live in the state store; each micro-batch appends the
-    updated totals of the targets it touched.  Totals only grow, so the
-    table is the greatest total per target.
+    The counts live in the state store; each micro-batch brings the new
+    totals of the targets it touched.  Totals only grow, so the greatest
+    total of a target is the current one.
     """
     running = (
         edges.where(F.col("dst").isNotNull())
         .groupBy(F.col("dst").alias("page"))
         .agg(F.count("*").alias("in_links"), F.max("seen_at").alias("last_seen"))
     )
-    run_change_log(running, f"{out}/changes", f"{out}/_checkpoint", lambda b: b, output_mode="update")
+    merge_stream(running, f"{out}/current", f"{out}/_checkpoint", lambda b: b, _latest_totals, output_mode="update")
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("page").agg(F.max("in_links").alias("in_links"), F.max("last_seen").alias("last_seen"))
 
 
 def read_in_degree(spark: SparkSession, out: str) -> DataFrame:
-    log = read_change_log(spark, f"{out}/changes", "page string, in_links bigint, last_seen timestamp")
-    return log.groupBy("page").agg(
-        F.max("in_links").cast("bigint").alias("in_links"), F.max("last_seen").alias("last_seen")
-    )
+    return read_merged(spark, f"{out}/current", "page string, in_links bigint, last_seen timestamp", _latest_totals)
 
 
 # --- links per hour ----------------------------------------------------------
@@ -122,69 +113,50 @@ def read_in_degree(spark: SparkSession, out: str) -> DataFrame:
 def links_per_hour_stream(edges: DataFrame, out: str) -> None:
     """Per-hour link counts and distinct targets, late rows included.
 
-    No watermark: a row counts in its own hour however late it arrives.
-    Each micro-batch appends its per-hour counts and its distinct
-    (hour, target) pairs; readers add counts once per batch and count
-    distinct pairs, so a replayed batch changes nothing.
+    No watermark: a row counts in its own hour however late it arrives.  The
+    table kept in ``<out>/current`` has one row for each hour and target.
     """
     # Windows aligned to the epoch are UTC hours whatever the session zone.
     hour = F.window("seen_at", "1 hour").start.alias("hour_start")
+    merge_stream(
+        edges.select(hour, "dst", F.lit(1).cast("long").alias("links")),
+        f"{out}/current",
+        f"{out}/_checkpoint",
+        _links_by_target,
+        _links_by_target,
+    )
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        rows = batch.select(hour, "dst")
-        counts = rows.groupBy("hour_start").agg(F.count("*").alias("links")).select(
-            "hour_start", "links", F.lit(None).cast("string").alias("dst")
-        )
-        pairs = rows.where(F.col("dst").isNotNull()).select("hour_start", "dst").distinct().select(
-            "hour_start", F.lit(None).cast("bigint").alias("links"), "dst"
-        )
-        return counts.unionByName(pairs)
 
-    run_change_log(edges, f"{out}/changes", f"{out}/_checkpoint", prepare)
+def _links_by_target(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "dst").agg(F.sum("links").alias("links"))
 
 
 def read_links_per_hour(spark: SparkSession, out: str) -> DataFrame:
-    log = read_change_log(spark, f"{out}/changes", "hour_start timestamp, links bigint, dst string")
-    counts = (
-        log.where(F.col("links").isNotNull())
-        .groupBy("hour_start", "batch_id")
-        .agg(F.max("links").alias("links"))
-        .groupBy("hour_start")
-        .agg(F.sum("links").cast("bigint").alias("links"))
-    )
-    targets = (
-        log.where(F.col("dst").isNotNull())
-        .groupBy("hour_start")
-        .agg(F.count_distinct("dst").cast("bigint").alias("targets"))
-    )
-    return counts.join(targets, "hour_start", "left").select(
-        "hour_start", "links", F.coalesce("targets", F.lit(0)).cast("bigint").alias("targets")
-    )
+    rows = read_merged(spark, f"{out}/current", "hour_start timestamp, dst string, links bigint", _links_by_target)
+    return rows.groupBy("hour_start").agg(F.sum("links").alias("links"), F.count("dst").alias("targets"))
 
 
 # --- adjacency from arriving edges ------------------------------------------
 
 
 def edges_to_adjacency_stream(edges: DataFrame, out: str) -> None:
-    """Merge each micro-batch's new links into per-source adjacency pieces.
-
-    A micro-batch appends one piece per source it touches; the table joins
-    the pieces of a source, one piece per batch id (a replayed batch writes
-    the same piece again, which is taken once).
-    """
-    run_change_log(
+    """Merge each micro-batch's new links into one list per source in ``<out>/current``."""
+    merge_stream(
         edges.where(F.col("dst").isNotNull()).select("src", "dst"),
-        f"{out}/changes",
+        f"{out}/current",
         f"{out}/_checkpoint",
         lambda b: b.groupBy(F.col("src").alias("page")).agg(F.collect_list("dst").alias("links")),
+        _joined_lists,
     )
 
 
+def _joined_lists(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("page").agg(F.flatten(F.collect_list("links")).alias("links"))
+
+
 def read_stream_adjacency(spark: SparkSession, out: str) -> DataFrame:
-    log = read_change_log(spark, f"{out}/changes", "page string, links array<string>")
-    pieces = log.groupBy("page", "batch_id").agg(F.first("links").alias("links"))
-    merged = pieces.groupBy("page").agg(F.flatten(F.collect_list("links")).alias("links"))
-    return merged.select("page", "links", F.array_size("links").cast("int").alias("out_degree"))
+    lists = read_merged(spark, f"{out}/current", "page string, links array<string>", _joined_lists)
+    return lists.select("page", "links", F.array_size("links").cast("int").alias("out_degree"))
 
 
 # --- ranks refreshed per micro-batch ----------------------------------------
@@ -196,42 +168,27 @@ def rank_refresh_stream(feed: DataFrame, out: str, max_steps: int = 10, toleranc
     The ranking warm-starts from the ranks saved after the previous batch
     (pages new to the graph start at 1.0) and runs keep-mode steps until no
     rank moves by more than ``tolerance`` of itself, at most ``max_steps``.
-    Ranks of batch ``n`` are saved under ``<out>/ranks/batch=<n>-<attempt>``.
+    The ranks after batch ``n`` are saved under ``<out>/ranks/upto=<n>-<attempt>``.
     """
     spark = feed.sparkSession
-    changes = f"{out}/changes"
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        latest = FD.current_adjacency(FD.successful(batch)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        latest.write.parquet(f"{changes}/batch={batch_id}-{uuid.uuid4().hex}")
-        current = read_current_adjacency(spark, out)
-        previous = read_refreshed_ranks(spark, out, before=batch_id) if batch_id else None
+    def refresh(batch_id: int) -> None:
         run = R.pagerank(
-            current.select("page", "links"),
+            read_current_adjacency(spark, out).select("page", "links"),
             "keep",
             max_steps,
             unique_pages=True,
-            initial=previous,
+            initial=read_refreshed_ranks(spark, out, before=batch_id) if batch_id else None,
             tolerance=tolerance,
         )
-        run.ranks.withColumn("batch_id", F.lit(batch_id).cast("long")).write.parquet(
-            f"{out}/ranks/batch={batch_id}-{uuid.uuid4().hex}"
-        )
+        run.ranks.write.parquet(f"{out}/ranks/upto={batch_id}-{uuid.uuid4().hex}")
 
-    query = (
-        feed.select("feed_id", "page", "links", "crawled_at")
-        .writeStream.foreachBatch(refresh)
-        .option("checkpointLocation", f"{out}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
+    crawls = feed.select("feed_id", "page", "links", "crawled_at")
+    merge_stream(crawls, f"{out}/current", f"{out}/_checkpoint", FD.current_adjacency, FD.current_adjacency, after=refresh)
 
 
-def read_refreshed_ranks(spark: SparkSession, out: str, before=None) -> DataFrame:
-    """Ranks after the newest refreshed batch (before ``before`` if given); empty if none."""
-    log = read_change_log(spark, f"{out}/ranks", "page string, rank double")
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    newest = log.agg(F.max("batch_id").alias("b")).collect()[0]["b"]
-    return log.where(F.col("batch_id") == newest).groupBy("page").agg(F.first("rank").alias("rank"))
+def read_refreshed_ranks(spark: SparkSession, out: str, before: float = math.inf) -> DataFrame:
+    """Ranks after the newest refreshed batch (ahead of batch ``before`` if given); empty if none."""
+    _, newest = saved_parts(spark, f"{out}/ranks", before)
+    ranks = spark.read.schema("page string, rank double")
+    return ranks.parquet(*map(literal, newest)) if newest else spark.createDataFrame([], "page string, rank double")

@@ -10,6 +10,7 @@ from surfrank.operators import feed as FD
 from surfrank.operators import graph as G
 from surfrank.operators import edges as E
 from surfrank.plans import streams
+from surfrank.streaming import common
 from surfrank.streaming import jobs as SJ
 from surfrank.streaming.common import file_stream
 
@@ -169,6 +170,32 @@ def test_streams_read_a_table_of_many_files(spark, scratch_dir, small_tables_dir
         assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty(), job.__name__
 
 
+def test_merged_tables(spark, scratch_dir, monkeypatch):
+    """Batches are merged into the table; one that runs again afterwards changes nothing."""
+    monkeypatch.setattr(common, "MERGE_EVERY", 2)
+    for job, read, data, schema in (
+        (SJ.edges_to_adjacency_stream, SJ.read_stream_adjacency, EDGES, EDGE_SCHEMA),
+        (SJ.in_degree_stream, SJ.read_in_degree, EDGES, EDGE_SCHEMA),
+        (SJ.links_per_hour_stream, SJ.read_links_per_hour, EDGES, EDGE_SCHEMA),
+        (SJ.adjacency_upsert_stream, SJ.read_current_adjacency, FEED, FEED_SCHEMA),
+    ):
+        folder = os.path.join(scratch_dir, job.__name__)
+        out = run_in_two_deliveries(spark, folder, data, schema, job)
+        table = f"{out}/current"
+        merged, parts = common.saved_parts(spark, table)
+        assert merged == 3 and len(parts) == 2
+        assert len(os.listdir(table)) < 9  # replaced folders of the same run are gone
+        before = rows(read(spark, out))
+        for part in parts:  # batches 3 and 4 once more
+            number = part.rsplit("=", 1)[1].split("-")[0]
+            spark.read.parquet(part).write.parquet(f"{table}/batch={number}-again")
+        assert rows(read(spark, out)) == before
+        whole = os.path.join(folder, "whole")
+        job(file_stream(spark, f"{folder}/in/*/*", "parquet", spark.createDataFrame([], schema).schema), whole)
+        in_order = [tuple(sorted(v) if isinstance(v, list) else v for v in r) for r in before]
+        assert in_order == [tuple(sorted(v) if isinstance(v, list) else v for v in r) for r in rows(read(spark, whole))]
+
+
 def test_tables_of_empty_streams(spark, scratch_dir):
     for read in (SJ.read_feed_history, SJ.read_refreshed_ranks, SJ.read_in_degree):
         assert read(spark, os.path.join(scratch_dir, "nothing")).count() == 0

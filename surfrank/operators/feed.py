@@ -20,6 +20,7 @@ from typing import Optional
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from surfrank.functions.text import host_of
 from surfrank.operators.report import with_positions
 from surfrank.session import new_run_dir, snapshot
 
@@ -126,6 +127,51 @@ def link_history(feed: DataFrame) -> DataFrame:
     return runs.where("not last").drop("last")
 
 
+BLOCK = 1_000_000  # fetches of one host that are followed in one task
+
+
+def fetches_by_host(feed: DataFrame) -> DataFrame:
+    """``feed_id, host, page, crawled_at, failed``, once for each record whose page has a host."""
+    rows = feed.select("feed_id", host_of("page").alias("host"), "page", "crawled_at", F.col("links").isNull().alias("failed"))
+    return rows.where(F.col("host").isNotNull()).dropDuplicates(["feed_id"])
+
+
+def host_outages(fetches: DataFrame) -> DataFrame:
+    """``host, first_feed_id, started_at, ended_at, fetches, pages``: unbroken runs of failed fetches.
+
+    ``fetches`` is a result of :func:`fetches_by_host`.  A host's fetches are
+    ordered by time, then ``feed_id``; ``ended_at`` is the time of the next
+    one after the run, NULL while the outage lasts.
+
+    All fetches are numbered in that order, so each meets the one before and
+    after it by number.  A failed fetch belongs to the last outage that began
+    at or before it: in its own block of numbers, or else in an earlier one.
+    """
+    numbered = with_positions(fetches, ["host", "crawled_at", "feed_id"])
+    near = numbered.select("host", "position", "crawled_at", "failed")
+    before = near.select("host", (F.col("position") + 1).alias("position"), F.col("failed").alias("down"))
+    after = near.select("host", (F.col("position") - 1).alias("position"), F.col("crawled_at").alias("next_at"))
+    failed = numbered.where("failed").join(before, ["host", "position"], "left").join(after, ["host", "position"], "left")
+    starts = F.when(~F.coalesce("down", F.lit(False)), F.col("position"))
+    failed = failed.withColumn("start", starts).withColumn("block", F.floor(F.col("position") / BLOCK))
+
+    blocks = failed.groupBy("host", "block").agg(F.max("start").alias("latest"))
+    earlier = Window.partitionBy("host").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("host", "block", F.max("latest").over(earlier).alias("carried"))
+    within = Window.partitionBy("host", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    runs = failed.withColumn("begun", F.max("start").over(within)).join(blocks, ["host", "block"])
+    return (
+        runs.groupBy("host", F.coalesce("begun", "carried").alias("begun"))
+        .agg(
+            F.min(F.struct("position", "feed_id", "crawled_at")).alias("first"),
+            F.max(F.struct("position", "next_at")).alias("last"),
+            F.count("*").alias("fetches"),
+            F.count_distinct("page").alias("pages"),
+        )
+        .select("host", F.col("first.feed_id").alias("first_feed_id"), F.col("first.crawled_at").alias("started_at"), F.col("last.next_at").alias("ended_at"), "fetches", "pages")
+    )
+
+
 def crawl_queue(feed: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page, rank, linked_from, failures`` of the pages that were never fetched.
 

@@ -74,6 +74,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_feed_dedup": ST.STREAM_FEED_DEDUP_SQL,
     "stream_adjacency_upsert": ST.STREAM_ADJACENCY_UPSERT_SQL,
     "stream_build_graph": ST.STREAM_BUILD_GRAPH_SQL,
+    "stream_host_outages": ST.STREAM_HOST_OUTAGES_SQL,
     "stream_in_degree": ST.STREAM_IN_DEGREE_SQL,
     "stream_links_per_hour": ST.STREAM_LINKS_PER_HOUR_SQL,
     "stream_edges_to_adjacency": ST.STREAM_EDGES_TO_ADJACENCY_SQL,

@@ -66,6 +66,13 @@ def stream_rank_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SJ.read_refreshed_ranks(spark, out)
 
 
+def stream_host_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each web host stopped answering and when it answered again."""
+    out = new_run_dir(spark, "host-outages")
+    SJ.host_outages_stream(table_stream(spark, tables_dir, "adjacency_feed"), out)
+    return SJ.read_host_outages(spark, out)
+
+
 # --- result SQL (DuckDB) ---------------------------------------------------
 # A stream's final table equals the batch query over the whole table.
 
@@ -86,3 +93,16 @@ SELECT date_trunc('hour', seen_at AT TIME ZONE 'UTC') AS hour_start, count(*)::B
 FROM link_edges GROUP BY 1"""
 
 STREAM_EDGES_TO_ADJACENCY_SQL = FROM_EDGES_SQL
+
+STREAM_HOST_OUTAGES_SQL = """WITH fetches AS (
+  SELECT DISTINCT feed_id, page, crawled_at AT TIME ZONE 'UTC' AS fetched, links IS NULL AS failed,
+         lower(regexp_extract(page, '(?s)://([^/?]*)', 1)) AS host
+  FROM adjacency_feed WHERE strpos(page, '://') > 0),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY host ORDER BY fetched, feed_id) AS i,
+         row_number() OVER (PARTITION BY host, failed ORDER BY fetched, feed_id) AS j,
+         lead(fetched) OVER (PARTITION BY host ORDER BY fetched, feed_id) AS next_fetched
+  FROM fetches)
+SELECT host, first(feed_id ORDER BY i) AS first_feed_id, min(fetched) AS started_at, last(next_fetched ORDER BY i) AS ended_at,
+       count(*)::BIGINT AS fetches, count(DISTINCT page)::BIGINT AS pages
+FROM ordered WHERE failed GROUP BY host, i - j"""

@@ -23,6 +23,8 @@ from surfrank.sources.files import literal, path_exists
 from surfrank.streaming.common import append_to_files, merge_stream, read_merged, saved_parts
 
 FEED_SCHEMA = "feed_id bigint, page string, links array<string>, crawled_at timestamp"
+FETCH_SCHEMA = "feed_id bigint, host string, page string, crawled_at timestamp, failed boolean"
+OUTAGE_SCHEMA = "host string, first_feed_id bigint, started_at timestamp, ended_at timestamp, fetches bigint, pages bigint"
 CURRENT_SCHEMA = "page string, links array<string>, crawled_at timestamp, feed_id bigint"
 
 
@@ -159,6 +161,35 @@ def read_stream_adjacency(spark: SparkSession, out: str) -> DataFrame:
     return lists.select("page", "links", F.array_size("links").cast("int").alias("out_degree"))
 
 
+# --- outages of hosts --------------------------------------------------------
+
+
+def host_outages_stream(feed: DataFrame, out: str) -> None:
+    """Report the outages of all hosts anew after each micro-batch, lasting ones included.
+
+    Every fetch is kept once in ``<out>/fetches``, so a late row lengthens,
+    splits or joins outages that were reported before it came.
+    """
+    spark = feed.sparkSession
+
+    def report(batch_id: int) -> None:
+        fetches = read_merged(spark, f"{out}/fetches", FETCH_SCHEMA, _once)
+        FD.host_outages(fetches).write.parquet(f"{out}/outages/upto={batch_id}-{uuid.uuid4().hex}")
+
+    crawls = feed.select("feed_id", "page", "links", "crawled_at")
+    merge_stream(crawls, f"{out}/fetches", f"{out}/_checkpoint", FD.fetches_by_host, _once, after=report)
+
+
+def _once(fetches: DataFrame) -> DataFrame:
+    return fetches.dropDuplicates(["feed_id"])
+
+
+def read_host_outages(spark: SparkSession, out: str) -> DataFrame:
+    """The outages reported after the newest micro-batch; empty if there was none."""
+    _, newest = saved_parts(spark, f"{out}/outages")
+    return spark.read.schema(OUTAGE_SCHEMA).parquet(*map(literal, newest)) if newest else spark.createDataFrame([], OUTAGE_SCHEMA)
+
+
 # --- ranks refreshed per micro-batch ----------------------------------------
 
 

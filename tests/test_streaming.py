@@ -170,6 +170,19 @@ def test_streams_read_a_table_of_many_files(spark, scratch_dir, small_tables_dir
         assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty(), job.__name__
 
 
+def test_host_outages(spark, scratch_dir, monkeypatch):
+    """Late rows split and join outages; blocks of two fetches give what one block gives."""
+    monkeypatch.setattr(FD, "BLOCK", 2)
+    up, a, b = ["x"], "http://H.test/a", "http://h.test/b"
+    feed = [(1, a, None, ts(1)), (2, b, None, ts(2)), (3, a, None, ts(4)), (4, b, None, ts(5)), (5, a, None, ts(6)), (6, a, up, ts(7))]
+    late = [(7, b, up, ts(3)), (3, a, None, ts(4)), (8, a, None, ts(8)), (9, "no host", None, ts(9)), (10, "http://i.test", up, ts(1))]
+    out = run_in_two_deliveries(spark, scratch_dir, feed + late, FEED_SCHEMA, SJ.host_outages_stream)
+    assert rows(SJ.read_host_outages(spark, out).fillna(0).orderBy("first_feed_id").drop("ended_at")) == [
+        ("h.test", 1, ts(1), 2, 2), ("h.test", 3, ts(4), 3, 2), ("h.test", 8, ts(8), 1, 1)
+    ]
+    assert [r.ended_at for r in SJ.read_host_outages(spark, out).orderBy("started_at").collect()] == [ts(3), ts(7), None]
+
+
 def test_merged_tables(spark, scratch_dir, monkeypatch):
     """Batches are merged into the table; one that runs again afterwards changes nothing."""
     monkeypatch.setattr(common, "MERGE_EVERY", 2)

@@ -121,7 +121,8 @@ def near_words(words: DataFrame) -> DataFrame:
     schema = "word string, n long, gram string, letters int, place int, most int, side long"
     index = words.select("word", "n").mapInArrow(rows(False), schema).withColumnsRenamed({"word": "b", "n": "b_n"})
     asked = words.select("word", "n").mapInArrow(rows(True), schema).withColumnsRenamed({"word": "a", "n": "a_n"})
-    found = asked.join(index, ["gram", "letters", "place", "most", "side"])
+    # Sizes are estimated from the short table of words, which would have the whole index sent to every task.
+    found = asked.join(index.hint("merge"), ["gram", "letters", "place", "most", "side"])
     once = (F.char_length("a") < F.col("letters")) | (F.col("a") < F.col("b"))
     return found.where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "a_n", "b", "b_n").distinct()
 

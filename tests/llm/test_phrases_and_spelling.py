@@ -115,6 +115,13 @@ def test_spelling_variants_equal_all_single_edits(spark, monkeypatch, common):
         assert found[w].root == root
 
 
+def test_index_of_words_is_not_sent_whole(spark):
+    words = spark.createDataFrame([("planet", 9), ("planes", 7)], "word string, n long")
+    near = spelling.near_words(words)
+    assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in near.collect()] == [("planes", 7, "planet", 9)]
+
+
 def test_words_of_texts(spark):
     docs = spark.createDataFrame([(1, "Été, l'ÉCOLE x2y", "z"), (2, None, "z"), (3, " 12", "z")], "doc_id long, text string, word string")
     found = spelling.word_occurrences(docs, ["doc_id", "word"]).collect()

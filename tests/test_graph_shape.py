@@ -97,3 +97,12 @@ def test_related_pages_of_long_lists(spark, monkeypatch):
     links += [(f"s{rng.randrange(60)}", f"t{rng.randrange(120)}") for _ in range(150)]
     links += [("s1", "s1"), ("s1", None), *links[:9]]
     assert {tuple(r) for r in related_pages(table(spark, links), most=4).collect()} == plain_related(links, 4)
+
+
+def test_compared_pages_are_numbers(spark, monkeypatch):
+    """Names would take most of the room of a table with a row for every two pages of a source."""
+    seen, meetings = [], related._meetings
+    monkeypatch.setattr(related, "_meetings", lambda entries: seen.append(meetings(entries)) or seen[0])
+    links = [("s", "x"), ("s", "y"), ("r", "x")]
+    assert {tuple(r) for r in related_pages(table(spark, links)).collect()} == plain_related(links)
+    assert "string" not in dict(seen[0].dtypes).values()

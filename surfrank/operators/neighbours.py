@@ -35,27 +35,45 @@ def page_core_numbers(edges: DataFrame) -> DataFrame:
     Every page starts from its number of neighbours and lowers it to the
     greatest k that k of its neighbours still hold, until no page moves.  A
     page's neighbours are counted by the number they hold before they are
-    brought together, so a page with very many has few rows.
+    brought together, so a page with very many has few rows.  After the first
+    turn only pages are counted again that a neighbour has fallen below.
     """
     work = new_run_dir(edges.sparkSession, "cores")
     g = _neighbour_graph(edges, work)
-    cores, turn, total = g.names.where("n > 0").select("id", F.col("n").alias("core")), 0, None
-    holding = F.sum("pages").over(Window.partitionBy("id").orderBy(F.desc("core")))
+    cores = g.names.where("n > 0").select("id", F.col("n").alias("core"))
+    lowered, turn = _lowered(g.edges.join(R.at_edges(g, cores), ["src", "salt"]).select(F.col("dst").alias("id"), "core")), 0
     while True:
-        told = g.edges.join(R.at_edges(g, cores), ["src", "salt"])
-        counts = told.groupBy(F.col("dst").alias("id"), "core").agg(F.count("*").alias("pages"))
-        lowered = counts.select("id", F.least("core", holding).alias("core")).groupBy("id").agg(F.max("core").alias("core"))
+        both = cores.select("id", F.col("core").alias("before")).join(lowered, "id", "left")
         seen = Observation(f"cores-{uuid.uuid4().hex}")
-        cores = snapshot(lowered.observe(seen, F.sum("core").alias("total")), f"{work}/cores-{turn}")
+        both = both.select("id", F.least("before", "core").alias("core"), "before")
+        path = f"{work}/cores-{turn}"
+        cores = snapshot(both.observe(seen, F.count_if(F.col("core") < F.col("before")).alias("moved")), path)
         if turn:
             discard(edges.sparkSession, f"{work}/cores-{turn - 1}")
-        if seen.get["total"] == total:  # numbers only ever fall, so an equal sum means that none did
+        if not seen.get["moved"]:
             break
-        total, turn = seen.get["total"], turn + 1
+        lowered, turn = _lowered(_told(g, cores)), turn + 1
     g.release()
     return g.names.join(cores, "id", "left").select("page", F.coalesce("core", F.lit(0)).cast("long").alias("core"))
 
 
+def _lowered(told: DataFrame) -> DataFrame:
+    """``id, core``: the greatest k that k neighbours of a page hold; ``told`` has a row for each neighbour's number."""
+    counts = told.groupBy("id", "core").agg(F.count("*").alias("pages"))
+    holding = F.sum("pages").over(Window.partitionBy("id").orderBy(F.desc("core")))
+    return counts.select("id", F.least("core", holding).alias("core")).groupBy("id").agg(F.max("core").alias("core"))
+
+
+def _told(g: R.NumberedGraph, cores: DataFrame) -> DataFrame:
+    """``id, core``: the numbers of all neighbours, for the pages that lost one of those holding their own number."""
+    fallen = cores.where("core < before").select("id", F.col("core").alias("now"), "before")
+    news = g.edges.join(R.at_edges(g, fallen), ["src", "salt"]).select(F.col("dst").alias("id"), "now", "before")
+    holds = cores.select("id", "core")
+    asking = news.join(holds, "id").where("now < core and core <= before").select("id").distinct()
+    asked = g.edges.join(R.at_edges(g, asking), ["src", "salt"]).select("src", F.col("dst").alias("id"))
+    return asked.join(holds, "id").select(F.col("src").alias("id"), "core")
+
+
 def link_triangles(edges: DataFrame) -> DataFrame:
     """``page, neighbours, triangles, clustering`` for every page of an edge table ``(src, dst)``.
 

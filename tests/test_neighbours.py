@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from surfrank.operators import neighbours
 from surfrank.operators.feed import link_history
 from surfrank.operators.hubs import hub_authority_scores
 from surfrank.operators.neighbours import link_triangles, page_core_numbers
@@ -79,3 +80,14 @@ def test_history_of_a_returning_link(spark):
     feed = feed.selectExpr("feed_id", "page", "links", "make_timestamp(2026, 3, day, 0, 0, 0) as crawled_at")
     got = {(r.target, r.appeared_at.day, r.gone_at and r.gone_at.day, r.crawls) for r in link_history(feed).collect()}
     assert got == {("x", 1, 4, 2), ("y", 1, 2, 1), ("y", 5, None, 1)}
+
+
+def test_settled_pages_are_not_counted_again(spark, monkeypatch):
+    told, lowered = [], neighbours._lowered
+    monkeypatch.setattr(neighbours, "_lowered", lambda rows: told.append(rows.count()) or lowered(rows))
+    woven = [(f"w{i}", f"w{j}") for i in range(8) for j in range(i)]
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(6)]
+    edges = spark.createDataFrame(woven + chain, "src string, dst string")
+    found = {r.page: r.core for r in neighbours.page_core_numbers(edges).collect()}
+    assert found == {f"w{i}": 7 for i in range(8)} | {f"c{i}": 1 for i in range(7)}
+    assert told[0] == 2 * len(woven + chain) and max(told[1:]) <= 2 * len(chain)

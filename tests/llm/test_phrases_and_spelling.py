@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 
 from surfrank.llm import collocations, spelling, token_files
+from surfrank.session import snapshot
 
 
 def phrases_of_texts(rows, least, most):
@@ -115,9 +116,9 @@ def test_spelling_variants_equal_all_single_edits(spark, monkeypatch, common):
         assert found[w].root == root
 
 
-def test_index_of_words_is_not_sent_whole(spark):
+def test_index_of_words_is_not_sent_whole(spark, scratch_dir):
     words = spark.createDataFrame([("planet", 9), ("planes", 7)], "word string, n long")
-    near = spelling.near_words(words)
+    near = spelling.near_words(snapshot(words, f"{scratch_dir}/words"))  # a file has a size to estimate from
     assert "BroadcastExchange" not in near._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in near.collect()] == [("planes", 7, "planet", 9)]
 

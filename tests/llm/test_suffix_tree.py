@@ -3,14 +3,18 @@
 All texts here are made up for the tests.
 """
 
+import glob
 import math
 import random
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from surfrank.llm import suffix_tree
+from surfrank.session import snapshot
 
 
 class PlainTree:
@@ -96,3 +100,26 @@ def test_the_tree_grows_with_the_corpus(spark, scratch_dir):
         counts = suffix_tree._count_words(training)
         sizes.append(suffix_tree._grow(training, counts, 200 * n, f"{scratch_dir}/{n}").count())
     assert sizes[1] > 2 * sizes[0] > 0
+
+
+def test_only_pairs_that_may_be_frequent_travel_by_name(spark):
+    # Made-up words: one pair occurs often enough, every other pair once.
+    texts = [f"often together x{i} y{i}" for i in range(suffix_tree.LEAST)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    every = np.full(suffix_tree.SLOTS // 8, 255, np.uint8)
+    full = suffix_tree._full_slots(training, every)
+    assert np.unpackbits(full).sum() == 1
+    words = suffix_tree._words([b"often together"])[0]
+    assert suffix_tree._marked(full, suffix_tree._join(words[:1], words[1:2])).all()
+
+
+def test_written_tables_leave_no_shuffle_files(spark, scratch_dir):
+    local = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    held = lambda: {f for d in local for f in glob.glob(f"{d}/*/shuffle_*.data")}
+    before = held()
+    snapshot(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).agg(F.count("*").alias("n")), f"{scratch_dir}/t")
+    for _ in range(50):  # they are deleted in the background
+        if not held() - before:
+            break
+        time.sleep(0.2)
+    assert not held() - before

@@ -171,3 +171,31 @@ def test_one_file_report_copies_sorted_partitions_in_order(spark, scratch_dir):
     (part,) = [n for n in os.listdir(f"{scratch_dir}/report") if n.startswith("part-")]
     with open(f"{scratch_dir}/report/{part}") as written:
         assert written.read().split() == [str(i) for i in range(count)]
+
+
+def single_steps(lines, last):
+    """The states after steps 1 to ``last``, each made from the one before."""
+    state, found = R.G.init_ranks(A.parse_adjacency_lines(lines)), {}
+    for k in range(1, last + 1):
+        state = R.step_keep(state).localCheckpoint()
+        found |= {(k, r.page): (pytest.approx(r.rank), r.links) for r in state.collect()}
+    return found
+
+
+# Repeated pages, an empty list, and pages named only by a list that is lost in the first step.
+REPEATED = ["A>B,C", "A>B,Z", "B>C", "C>A", "D>C", "E>", "C>A,Q"]
+
+
+def only_one_step_with_names(monkeypatch):
+    steps = []
+    monkeypatch.setattr(R, "step_keep", lambda *a, step=R.step_keep: steps.append(1) or step(*a))
+    return steps
+
+
+def test_history_equals_single_steps_and_shuffles_lists_once(spark, monkeypatch):
+    lines = adjacency(spark, REPEATED)
+    expected = single_steps(lines, 3)
+    steps = only_one_step_with_names(monkeypatch)
+    rows = R.rank_history(A.parse_adjacency_lines(lines), 3).where("iteration > 0").collect()
+    assert {(r.iteration, r.page): (r.rank, r.links) for r in rows} == expected and len(rows) == len(expected)
+    assert len(steps) == 1

@@ -199,3 +199,16 @@ def test_history_equals_single_steps_and_shuffles_lists_once(spark, monkeypatch)
     rows = R.rank_history(A.parse_adjacency_lines(lines), 3).where("iteration > 0").collect()
     assert {(r.iteration, r.page): (r.rank, r.links) for r in rows} == expected and len(rows) == len(expected)
     assert len(steps) == 1
+
+
+def test_driver_states_equal_single_steps_and_shuffle_lists_once(spark, scratch_dir, monkeypatch):
+    lines, out = adjacency(spark, REPEATED), os.path.join(scratch_dir, "states")
+    expected = single_steps(lines, 3)
+    steps = only_one_step_with_names(monkeypatch)
+    jobs.rank_driver(lines, out, iterations=3)
+    saved = {}
+    for k in range(1, 4):
+        rows = S.parse_state_lines(A.read_lines(spark, f"{out}/states/{k}")).collect()
+        saved |= {(k, r.page): (r.rank, r.links) for r in rows}
+    assert saved == expected
+    assert len(steps) == 1

@@ -24,6 +24,11 @@ def _neighbour_graph(edges: DataFrame, work: str) -> R.NumberedGraph:
     return R.number_graph(both, alone, work_dir=f"{work}/graph")
 
 
+def _counted(g: R.NumberedGraph) -> DataFrame:
+    """``id, n``: how many neighbours each page has that has any."""
+    return g.edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"))
+
+
 def page_core_numbers(edges: DataFrame) -> DataFrame:
     """``page, core`` for every page of an edge table ``(src, dst)``.
 
@@ -40,7 +45,7 @@ def page_core_numbers(edges: DataFrame) -> DataFrame:
     """
     work = new_run_dir(edges.sparkSession, "cores")
     g = _neighbour_graph(edges, work)
-    cores = g.names.where("n > 0").select("id", F.col("n").alias("core"))
+    cores = _counted(g).withColumnRenamed("n", "core")
     lowered, turn = _lowered(g.edges.join(R.at_edges(g, cores), ["src", "salt"]).select(F.col("dst").alias("id"), "core")), 0
     while True:
         both = cores.select("id", F.col("core").alias("before")).join(lowered, "id", "left")
@@ -91,7 +96,8 @@ def link_triangles(edges: DataFrame) -> DataFrame:
     work = new_run_dir(edges.sparkSession, "triangles")
     g = _neighbour_graph(edges, work)
 
-    sized = g.edges.join(R.at_edges(g, g.names.select("id", "n")), ["src", "salt"])
+    sizes = snapshot(_counted(g), f"{work}/sizes")
+    sized = g.edges.join(R.at_edges(g, sizes), ["src", "salt"])
     pairs = sized.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
         F.max(F.when(F.col("src") < F.col("dst"), F.col("n"))).alias("a_n"),
         F.max(F.when(F.col("src") > F.col("dst"), F.col("n"))).alias("b_n"),
@@ -113,6 +119,7 @@ def link_triangles(edges: DataFrame) -> DataFrame:
     counted = snapshot(counted, f"{work}/triangles")
     g.release()
 
-    triangles, n = F.coalesce("triangles", F.lit(0)).cast("long"), F.col("n")
+    triangles, n = (F.coalesce(c, F.lit(0)).cast("long") for c in ("triangles", "n"))
     share = F.when(n > 1, triangles / (n * (n - 1) / 2))
-    return g.names.join(counted, "id", "left").select("page", n.alias("neighbours"), triangles.alias("triangles"), share.alias("clustering"))
+    pages = g.names.select("id", "page").join(sizes, "id", "left").join(counted, "id", "left")
+    return pages.select("page", n.alias("neighbours"), triangles.alias("triangles"), share.alias("clustering"))

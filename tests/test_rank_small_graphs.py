@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 from conftest import adjacency
 
+from pyspark.sql import functions as F
+
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
 from surfrank.session import new_run_dir
@@ -181,3 +183,28 @@ def test_ranking_leaves_only_names_and_the_last_step(spark, mode):
     left = {p.relative_to(run).as_posix() for run in set(runs.glob("*")) - before for p in run.rglob("*.parquet")}
     assert {str(Path(p).parent) for p in left} == {"graph/names", "step-7"}
     assert {r["page"] for r in result.collect()} == {"A", "B", "C"}
+
+
+def test_pages_with_equal_hashes_get_numbers_of_their_own(spark, monkeypatch):
+    # The first hash cannot tell pages apart whose names are of one length.
+    by_hash = R.page_id
+
+    def first_alike(name, seed, digits):
+        return F.length(name).cast("long") if seed == 0 else by_hash(name, seed, digits)
+
+    monkeypatch.setattr(R, "page_id", first_alike)
+    rows = [("A", "B"), ("A", "B"), ("A", "CC"), ("B", "CC"), ("CC", "A"), ("D", "CC"), ("CC", "E")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    g = R.number_edges(edges)
+    assert g.names.select("id").distinct().count() == g.page_count == 5
+    state = G.init_ranks(G.from_edges(edges).select("page", "links"))
+    for _, state in R.run_steps_keep(state, 10):
+        pass
+    _close(_ranks(R.pagerank_edges(edges, "keep", 10).ranks), _ranks(state))
+
+
+def test_only_names_are_written_before_the_first_step(spark):
+    work = new_run_dir(spark, "numbering")
+    edges = spark.createDataFrame([("A", "B"), ("B", "A"), ("C", "A")], "src string, dst string")
+    R.number_edges(edges, work_dir=work)
+    assert [p.name for p in Path(work.removeprefix("file:")).iterdir()] == ["names"]

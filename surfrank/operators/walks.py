@@ -20,6 +20,7 @@ move they are dealt evenly over the page's links, from a link chosen by a hash o
 page, move and seed: every link is as likely as under free choice, with less
 spread.  All links are numbered in one order, so a page's links are a range of
 numbers and the join that moves the walkers has no number twice on either side.
+Pages are numbered as well, so no move carries the names of the pages linked to.
 A popular page is therefore one row, however many walkers stand on it and
 however few links it has.
 """
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
+from surfrank.operators import rank as R
 from surfrank.operators.report import with_positions
 from surfrank.session import new_run_dir, snapshot
 
@@ -52,30 +54,34 @@ def monte_carlo_ranks(
     """
     work = new_run_dir(edges.sparkSession, "walks")
     known = edges.select("src", "dst").dropna()
-    links = with_positions(known, ["src", "dst"])
+    placed = with_positions(known, ["src", "dst"])
     no_links = (F.lit(None).cast("long").alias("first"), F.lit(0).cast("long").alias("links"))
     pages = (
-        links.select(F.col("src").alias("page"), F.col("position").alias("first"), F.lit(1).cast("long").alias("links"))
-        .unionByName(links.select(F.col("dst").alias("page"), *no_links))
+        placed.select(F.col("src").alias("page"), F.col("position").alias("first"), F.lit(1).cast("long").alias("links"))
+        .unionByName(placed.select(F.col("dst").alias("page"), *no_links))
         .groupBy("page")
         .agg(F.min("first").alias("first"), F.sum("links").alias("links"))
     )
     pages = snapshot(pages, f"{work}/pages")
+    number = R.distinct_ids(pages, pages.count())
+    pages = pages.withColumn("id", number("page"))
+    links = snapshot(placed.select("position", number("dst").alias("dst")), f"{work}/links")
 
-    standing = pages.select("page", F.lit(walkers).cast("long").alias("n"))
+    standing = pages.select("id", F.lit(walkers).cast("long").alias("n"))
     visits = []
     for j in range(steps + 1):
         # Who has moved started on a page with links, so the last weight holds for all.
         weight = damping**j * (1.0 - float(damping) if j < steps else 1.0) / walkers
-        visits.append(standing.select("page", "n", (F.col("n") * F.lit(weight)).alias("rank")))
+        visits.append(standing.select("id", "n", (F.col("n") * F.lit(weight)).alias("rank")))
         if j < steps:
-            moved = _dealt(standing.join(pages.where("links > 0"), "page"), F.xxhash64("page", F.lit(j), F.lit(seed)))
-            moved = moved.join(links.select("position", "dst"), "position").groupBy(F.col("dst").alias("page"))
+            moved = _dealt(standing.join(pages.where("links > 0"), "id"), F.xxhash64("page", F.lit(j), F.lit(seed)))
+            moved = moved.join(links, "position").groupBy(F.col("dst").alias("id"))
             standing = snapshot(moved.agg(F.sum("n").alias("n")), f"{work}/standing-{j + 1}")
     union = visits[0]
     for v in visits[1:]:
         union = union.unionByName(v)
-    return union.groupBy("page").agg(F.sum("rank").alias("rank"), F.sum("n").alias("visits"))
+    seen = union.groupBy("id").agg(F.sum("rank").alias("rank"), F.sum("n").alias("visits"))
+    return pages.select("id", "page").join(seen, "id").select("page", "rank", "visits")
 
 
 def _dealt(standing: DataFrame, chance) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimators against exact answers, and the shape of the ranking plans."""
 
 import random
+from pathlib import Path
 
 import pytest
 from conftest import adjacency
@@ -11,6 +12,7 @@ from surfrank.operators import edges as E
 from surfrank.operators import graph as G
 from surfrank.operators import rank as R
 from surfrank.operators import walks as W
+from surfrank.session import new_run_dir
 from surfrank.sources.adjacency import parse_adjacency_lines
 
 
@@ -135,3 +137,13 @@ def test_keep_step_total(spark):
     nxt = R.step_keep(state).collect()
     with_links = sum(r["rank"] for r in state.collect() if r["links"])
     assert sum(r["rank"] for r in nxt) == pytest.approx(0.15 * len(nxt) + 0.85 * with_links, abs=1e-12)
+
+
+def test_walkers_move_by_number_not_by_name(spark):
+    runs = Path(new_run_dir(spark, "any").removeprefix("file:")).parent
+    before = set(runs.glob("walks-*"))
+    edges = spark.createDataFrame(random_edges(30, 90, 2), "src string, dst string")
+    got = W.monte_carlo_ranks(edges)
+    (run,) = set(runs.glob("walks-*")) - before
+    assert dict(spark.read.parquet(f"{run}/standing-1").dtypes) == {"id": "bigint", "n": "bigint"}
+    assert {r["page"] for r in got.collect()} == {p for e in edges.dropna().collect() for p in e}

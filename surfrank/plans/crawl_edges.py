@@ -142,7 +142,7 @@ def host_rank_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep and prune rank of every page side by side; both runs share one page numbering."""
     edges = link_edges(spark, tables_dir)
-    graph = R.number_edges(edges)
+    graph = R.number_edges(edges, in_blocks=True)
     keep = R.pagerank_edges(edges, "keep", graph=graph).ranks.select("page", F.col("rank").alias("keep_rank"))
     prune = R.pagerank_edges(edges, "prune", graph=graph).ranks.select("page", F.col("rank").alias("prune_rank"))
     graph.release()

@@ -11,7 +11,9 @@ from conftest import adjacency
 from pyspark.sql import functions as F
 
 from surfrank.operators import graph as G
+from surfrank.operators import blocks
 from surfrank.operators import rank as R
+from surfrank.operators.blocks import Step
 from surfrank.session import new_run_dir
 from surfrank.sources.adjacency import parse_adjacency_lines
 
@@ -208,3 +210,19 @@ def test_only_names_are_written_before_the_first_step(spark):
     edges = spark.createDataFrame([("A", "B"), ("B", "A"), ("C", "A")], "src string, dst string")
     R.number_edges(edges, work_dir=work)
     assert [p.name for p in Path(work.removeprefix("file:")).iterdir()] == ["names"]
+
+
+def test_steps_send_sums_without_page_numbers(spark):
+    # Several steps at a time find the same step at which ranks settle as one at a time.
+    rows = [(f"p{i}", f"p{i * i % 23}") for i in range(40)] + [(f"p{i}", f"p{i + 1}") for i in range(30)]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    many = R.pagerank_edges(edges, "keep", 200, tolerance=1e-6, checkpoint_interval=7)
+    single = R.pagerank_edges(edges, "keep", 200, tolerance=1e-6, checkpoint_interval=1)
+    assert many.steps == single.steps == len(many.trace) and many.trace[-1].max_relative_change <= 1e-6 < many.trace[-2].max_relative_change
+    _close(_ranks(many.ranks), _ranks(R.pagerank_edges(edges, "keep", many.steps).ranks))
+
+    g = R.number_edges(edges, in_blocks=True)
+    once = g.blocks.run(None, 0.0, 1, Step(0.85))
+    assert set(g.blocks.run(None, 0.0, 2, Step(0.85)).columns) == set(once.columns)
+    sent = g.blocks.laid.groupBy("block").applyInArrow(blocks._first_sent(g.partitions), blocks._SENT)
+    assert sent.count() <= g.partitions * (g.partitions + 1)  # a row for two blocks, not for a link

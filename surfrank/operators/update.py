@@ -11,6 +11,10 @@ forerunners name.  So an update starts there and reaches as far as the change
 is felt.  Rests are saved with the ranks, hence errors don't add up over
 updates.
 
+A change that is felt by a good part of a large web, like its first ranking, is
+not followed from page to page: whole ranking steps then start from the saved
+ranks, which moves less for each page.
+
 Lists and ranks are stored in parts by a hash of the page.  A step reads only
 the parts of the pages it deals with, and an update adds a layer with the rows
 it changed; of several rows of a page, that of the newest layer counts.
@@ -25,11 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surfrank.operators.graph import DAMPING
+from surfrank.operators.rank import settled_ranks
 from surfrank.session import new_run_dir, snapshot
 
 PARTS = 32  # at most 63
 LAYERS = 8  # from so many on, they are merged into one
 TOLERANCE = 5e-7
+FEW = 10_000  # changes felt by no more pages are always followed from page to page
+SHARE = 4  # others as long as one page in so many is reached at most
 
 _LISTS = "page string, links array<string>, layer int, part int"
 _RANKS = "page string, rank double, rest double, layer int, part int"
@@ -106,10 +113,27 @@ def update_ranks(spark: SparkSession, saved: SavedRanks, newer: DataFrame, dampi
     work = new_run_dir(spark, "rank-update")
     layer = 1 + max((int(p.rsplit("=", 1)[1]) for p in saved.lists + saved.ranks), default=0)
     newer = snapshot(newer.where("links is not null").select("page", "links"), f"{work}/newer")
-    if newer.isEmpty():
+    changed = newer.count()
+    if not changed:
         return saved
     lists = _save(newer, saved.lists, f"{work}/lists", layer)
+    most = max(FEW, _Rows(spark, saved.ranks, _RANKS).all.count() // SHARE)
+    state = _followed(spark, saved, lists, newer, layer, most, work, damping, tolerance) if changed <= most else None
+    if state is None:
+        before = _Rows(spark, saved.ranks, _RANKS).newest() if saved.ranks else None
+        state = settled_ranks(_Rows(spark, lists, _LISTS).newest(), before, tolerance * (1 - damping), damping)
+        updated = SavedRanks(lists, _save(state, (), f"{work}/ranks", layer))
+    else:
+        updated = SavedRanks(lists, _save(state, saved.ranks, f"{work}/ranks", layer))
+    if len(lists) < LAYERS:
+        return updated
+    return _merged(spark, updated, work, layer)
+
 
+def _followed(
+    spark: SparkSession, saved: SavedRanks, lists: tuple[str, ...], newer: DataFrame, layer: int, most: int, work: str, damping: float, tolerance: float
+) -> DataFrame | None:
+    """``page, rank, rest`` of the pages that the ``newer`` lists reach, or None if they are more than ``most``."""
     # What the changed pages passed on by their old lists is taken back and given by the new ones.
     ranked, listed = _Rows(spark, saved.ranks, _RANKS), _Rows(spark, lists, _LISTS)
     old = listed.before(layer).newest(newer).join(newer.select("page"), "page", "left_semi")
@@ -127,7 +151,10 @@ def update_ranks(spark: SparkSession, saved: SavedRanks, newer: DataFrame, dampi
         # Which parts hold pages with a notable rest, and pages that the change reached just now, as sets of bits.
         in_part = lambda condition: F.coalesce(F.bit_or(F.when(condition, F.call_function("shiftleft", F.lit(1).cast("long"), _part()))), F.lit(0).cast("long"))
         state = snapshot(state, f"{work}/state-{turn}")
-        pushed, reached = ([i for i in range(PARTS) if bits >> i & 1] for bits in state.agg(in_part(open_), in_part(F.col("rank").isNull())).first())
+        *bits, pages = state.agg(in_part(open_), in_part(F.col("rank").isNull()), F.count("*")).first()
+        if pages > most:
+            return None
+        pushed, reached = ([i for i in range(PARTS) if b >> i & 1] for b in bits)
         turn += 1
         if reached:
             new = state.where("rank is null").select("page", F.col("rest").alias("brought"))
@@ -142,12 +169,7 @@ def update_ranks(spark: SparkSession, saved: SavedRanks, newer: DataFrame, dampi
             rest = F.coalesce("rest", F.lit(0.0)) + F.coalesce("brought", F.lit(0.0))
             state = settled.join(brought, "page", "full").select("page", "rank", rest.alias("rest"))
         else:
-            break
-
-    updated = SavedRanks(lists, _save(state, saved.ranks, f"{work}/ranks", layer))
-    if len(lists) < LAYERS:
-        return updated
-    return _merged(spark, updated, work, layer)
+            return state
 
 
 def _merged(spark: SparkSession, saved: SavedRanks, work: str, layer: int) -> SavedRanks:

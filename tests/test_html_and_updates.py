@@ -90,3 +90,18 @@ def test_many_updates_give_the_ranks_of_one(spark, monkeypatch):
     assert len(saved.ranks) == 1  # layers were merged
     nothing = spark.createDataFrame([], "page string, links array<string>")
     assert update_ranks(spark, saved, nothing) == saved
+
+
+@pytest.mark.parametrize("few", [0, 4])
+def test_changes_felt_widely_take_whole_steps(spark, monkeypatch, few):
+    # With few = 4, the second update is followed from page to page at first.
+    monkeypatch.setattr(update, "FEW", few)
+    table = lambda lists: spark.createDataFrame(list(lists.items()), "page string, links array<string>")
+    lists = {"a": ["b", "c", "c"], "b": ["a", "x"], "c": ["d"], "d": ["a"], "lone": [], "old": ["gone"]}
+    saved = SavedRanks()
+    for change in (dict(lists), {"a": ["new", "d"], "old": []}):
+        saved = update_ranks(spark, saved, table(change))
+        lists |= change
+        assert len(saved.ranks) == 1  # all pages were ranked together
+        got = {r.page: r.rank for r in current_ranks(spark, saved).collect()}
+        assert got == pytest.approx(steps(lists, 250, 1.0), rel=1e-6)

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from surfrank.operators import rank as R
 from surfrank.session import new_run_dir, snapshot
 
+# Scores are written and scaled every so many steps. One step multiplies them by the square
+# of the number of links at most, so five stay far from the largest double.
+UNSCALED = 5
+
 
 def hub_authority_scores(edges: DataFrame, steps: int = 10) -> DataFrame:
     """``page, authority, hub`` for every page of an edge table ``(src, dst)``.
@@ -29,7 +33,9 @@ def hub_authority_scores(edges: DataFrame, steps: int = 10) -> DataFrame:
         authorities = _scores(g, hubs)
         if step == steps - 1:
             authorities = _written(authorities, f"{work}/authorities")
-        hubs = _written(_scores(back, authorities), f"{work}/hubs-{step}")
+        hubs = _scores(back, authorities)
+        if step == steps - 1 or step % UNSCALED == UNSCALED - 1:
+            hubs = _written(hubs, f"{work}/hubs-{step}")
     back.edges.unpersist()
     g.release()
     both = g.names.select("id", "page")
